@@ -38,10 +38,24 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def _filesystem(spark: SparkSession, hpath):
-    conf = spark._jsc.hadoopConfiguration()
+    """File system of ``hpath``; local paths get the raw (checksum-free) one,
+    which lists side files as entries and accepts ':' in names."""
+    jvm = spark._jvm
+    conf = jvm.org.apache.hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
+    scheme = hpath.toUri().getScheme()
+    default = conf.get("fs.defaultFS", "file:///")
+    if scheme == "file" or (scheme is None and default.startswith("file:")):
+        for k, v in LOCAL_FS_OPTIONS.items():
+            conf.set(k, v)
     return hpath.getFileSystem(conf)
 
 
+def filesystem(spark: SparkSession, path: str):
+    """``(hadoop Path, FileSystem)`` for ``path``."""
+    hp = _hadoop_path(spark, path)
+    return hp, _filesystem(spark, hp)
+
+
 def folder_exists(spark: SparkSession, path: str) -> bool:
     hp = _hadoop_path(spark, path)
     fs = _filesystem(spark, hp)
