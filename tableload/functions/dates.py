@@ -63,6 +63,8 @@ def pattern_regex(pattern: str) -> str:
                 raise ValueError(
                     f"pattern letter {letter!r} in {pattern!r} is not a numeric field"
                 )
+            if letter in "ML" and len(text) >= 3:
+                raise ValueError(f"month names ({text!r}) are not numeric fields")
             if letter == "Y":
                 raise ValueError("week-based year 'Y' is not supported; use 'y'")
             parts.append(f"[0-9]{{{len(text)}}}")

@@ -76,6 +76,11 @@ def compare_schemas(incoming, reference, ignore: tuple[str, ...] = ()) -> list[t
     """
     src = [(f.name, f.dataType.simpleString()) for f in incoming.fields if f.name not in ignore]
     tgt = [(f.name, f.dataType.simpleString()) for f in reference.fields if f.name not in ignore]
+    return compare_layout_lists(src, tgt)
+
+
+def compare_layout_lists(src: list, tgt: list) -> list[tuple[str, str, str | None, str | None]]:
+    """Compare two ``[(name, type), ...]`` layouts by the drift rules."""
     src_types = dict(src)
     tgt_types = dict(tgt)
     shared_src = [n for n, _ in src if n in tgt_types]

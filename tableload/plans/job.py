@@ -32,7 +32,7 @@ from tableload.errors import (
     ColumnDropped,
     TableExists,
 )
-from tableload.operators.layouts import compare_schemas
+from tableload.operators.layouts import compare_layout_lists, compare_schemas
 from tableload.operators.marks import table_mark
 from tableload.operators.transforms import apply_transforms
 from tableload.plans.sinks import (
@@ -44,7 +44,8 @@ from tableload.plans.sinks import (
     write_verified,
 )
 from tableload.sources.listing import is_hidden, list_folder, loadable
-from tableload.sources.scans import SELF_DESCRIBING, file_schema, read_deliveries
+from tableload.sources.footers import file_layouts
+from tableload.sources.scans import SELF_DESCRIBING, read_deliveries
 
 
 @dataclass
@@ -138,14 +139,17 @@ def select_entries(
 
 
 def audit_files(spark: SparkSession, cfg: JobConfig, names: list[str]) -> None:
-    """Each file's stored layout against the batch's first file."""
+    """Each file's stored layout against the batch's first file.
+
+    All footers are read in one distributed job; only the layouts (a few
+    names and types per file) come back to the driver.
+    """
     if cfg.src_format not in SELF_DESCRIBING or len(names) < 2:
         return
-    base = cfg.src_path.rstrip("/")
-    first = file_schema(spark, cfg.src_format, f"{base}/{names[0]}", cfg.read_options)
+    layouts = file_layouts(spark, cfg.src_format, cfg.src_path, names)
+    first = layouts[names[0]]
     for n in names[1:]:
-        other = file_schema(spark, cfg.src_format, f"{base}/{n}", cfg.read_options)
-        raise_drift(compare_schemas(other, first), f"file {n} against {names[0]}")
+        raise_drift(compare_layout_lists(layouts[n], first), f"file {n} against {names[0]}")
 
 
 def append_log(
