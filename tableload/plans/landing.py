@@ -6,12 +6,11 @@ where a row count is needed; row counts are pre-aggregated per file.
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableload.functions.names import default_mark, is_conforming, stamp_seconds
+from tableload.operators.dominance import count_dominating
 from tableload.operators.entries import utc_day
 from tableload.plans.common import CONFIG_CTES, Inputs
 
@@ -161,47 +160,19 @@ FROM ent WHERE source_file NOT IN (SELECT source_file FROM rd)
 """
 
 
-def _count_overtaken(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For each entry, how many entries with a greater name arrived earlier.
-
-    Entries are walked in descending name order while a Fenwick tree over
-    arrival ranks counts the earlier arrivals seen so far: O(n log n) for the
-    group's listing rows (names and times only).
-    """
-    pdf = pdf.sort_values("name", ascending=False, kind="mergesort").reset_index(drop=True)
-    times = pdf["modified_at"].to_numpy()
-    ranks = np.searchsorted(np.sort(times), times, side="left") + 1
-    size = len(pdf)
-    tree = np.zeros(size + 1, dtype=np.int64)
-    out = np.zeros(size, dtype=np.int64)
-    for i in range(size):
-        r = ranks[i] - 1  # entries with arrival rank <= r are strictly earlier
-        total = 0
-        while r > 0:
-            total += tree[r]
-            r -= r & -r
-        out[i] = total
-        r = ranks[i]
-        while r <= size:
-            tree[r] += 1
-            r += r & -r
-    pdf["n_overtaken"] = out
-    return pdf[pdf["n_overtaken"] > 0][["config_id", "name", "modified_at", "n_overtaken"]]
-
-
 def out_of_order_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Readable entries that arrived after a later-named one had arrived.
 
-    The count is a dominance count over one config's listing (name order
-    against arrival order), done per config with a Fenwick tree over only
-    names and times.
+    ``n_overtaken`` is a dominance count per config (greater name, earlier
+    arrival), computed without pairs and without gathering a config's
+    listing into one task (see ``operators.dominance``).
     """
     e = Inputs(spark, root).entries.where(F.col("readable")).select(
         "config_id", "name", "modified_at"
     )
-    return e.groupBy("config_id").applyInPandas(
-        _count_overtaken,
-        "config_id bigint, name string, modified_at timestamp, n_overtaken bigint",
+    counted = count_dominating(e, ["config_id"], "name", "modified_at")
+    return counted.where(F.col("n_dominating") > 0).select(
+        "config_id", "name", "modified_at", F.col("n_dominating").alias("n_overtaken")
     )
 
 
