@@ -17,6 +17,7 @@ from tableload.config import TransformStep, parse_config_column
 from tableload.functions.dates import strict_date, standardize_date
 from tableload.functions.text import has_other_whitespace, remove_spaces
 from tableload.operators.entries import file_config_map
+from tableload.operators.joins import join_lookup
 from tableload.operators.transforms import apply_transforms_by_group
 from tableload.plans.common import CONFIG_CTES, Inputs
 from tableload.sources.metadata import LOADED_COLUMNS, RECORD_COLUMNS
@@ -62,7 +63,7 @@ def redelivered_documents(spark: SparkSession, root: str) -> DataFrame:
         .select("source_file", "doc_no", "doc_line")
         .distinct()
     )
-    owned = lines.join(file_config_map(inp.entries), "source_file")
+    owned = join_lookup(lines, file_config_map(inp.entries), "source_file")
     return (
         owned.groupBy("config_id", "doc_no", "doc_line")
         .agg(
@@ -393,7 +394,7 @@ def apply_configured_transforms(spark: SparkSession, root: str) -> DataFrame:
     """
     inp = Inputs(spark, root)
     recs = inp.tables.delivered_records.select("source_file", *LOADED_COLUMNS)
-    tagged = recs.join(file_config_map(inp.entries), "source_file")
+    tagged = join_lookup(recs, file_config_map(inp.entries), "source_file")
     chains = configured_chains(spark, root)
     out = apply_transforms_by_group(tagged, "config_id", chains)
     return out.select("config_id", "source_file", *LOADED_COLUMNS)

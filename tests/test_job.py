@@ -209,3 +209,28 @@ def test_stream_restart_loads_each_file_once(spark, workdir):
     stream_once(spark, doc, schema, ckpt)
     assert stream_once(spark, doc, schema, ckpt)["rows"] == 0
     assert target_rows(spark, doc) == [(1, "aa", "2024-01-01"), (2, "b", "2024-01-02")]
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.integers(1, 3), min_size=1, max_size=4))
+def test_incremental_runs_equal_one_full_load(spark, run_sizes):
+    """Deliveries split into runs in name order load the same rows as one load."""
+    import tempfile
+
+    workdir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land, doc = make_job(workdir, spark)
+    day = 1
+    all_rows = []
+    for size in run_sizes:
+        for _ in range(size):
+            rows = [(day * 10 + i, f" c{i} ", f"202401{day:02d}") for i in range(day % 3)]
+            write(land, f"t_2024-01-{day:02d}T00:00:00.0000000Z.parquet", rows)
+            all_rows += [(r[0], r[1].replace(" ", ""), f"2024-01-{day:02d}") for r in rows]
+            day += 1
+        run_job(spark, doc)
+    assert target_rows(spark, doc) == sorted(all_rows)
+    assert len(log_rows(spark, doc)) == day - 1
