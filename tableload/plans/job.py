@@ -44,7 +44,7 @@ from tableload.plans.sinks import (
     write_verified,
 )
 from tableload.sources.listing import is_hidden, list_folder, loadable
-from tableload.sources.footers import file_layouts
+from tableload.sources.footers import file_footers
 from tableload.sources.scans import SELF_DESCRIBING, read_deliveries
 
 
@@ -138,18 +138,20 @@ def select_entries(
     return chosen.select("name", "path", "size").orderBy("name").collect()
 
 
-def audit_files(spark: SparkSession, cfg: JobConfig, names: list[str]) -> None:
+def audit_files(spark: SparkSession, cfg: JobConfig, names: list[str]) -> dict[str, int] | None:
     """Each file's stored layout against the batch's first file.
 
     All footers are read in one distributed job; only the layouts (a few
-    names and types per file) come back to the driver.
+    names and types per file) and row counts come back to the driver.
+    Returns the per-file row counts, or None for formats without footers.
     """
-    if cfg.src_format not in SELF_DESCRIBING or len(names) < 2:
-        return
-    layouts = file_layouts(spark, cfg.src_format, cfg.src_path, names)
-    first = layouts[names[0]]
+    if cfg.src_format not in SELF_DESCRIBING:
+        return None
+    footers = file_footers(spark, cfg.src_format, cfg.src_path, names)
+    first = footers[names[0]][0]
     for n in names[1:]:
-        raise_drift(compare_layout_lists(layouts[n], first), f"file {n} against {names[0]}")
+        raise_drift(compare_layout_lists(footers[n][0], first), f"file {n} against {names[0]}")
+    return {_stripped(n): rows for n, (_, rows) in footers.items()}
 
 
 def append_log(
@@ -231,7 +233,7 @@ def run_job(
     if not names:
         return result
 
-    audit_files(spark, cfg, names)
+    footer_counts = audit_files(spark, cfg, names)
     schema = read_schema
     if schema is None and cfg.src_format not in SELF_DESCRIBING and existed:
         if cfg.src_format == "json":
@@ -257,11 +259,16 @@ def run_job(
         # overwriteSchema the batch as a whole replaces the table.
         to_write = [to_write[-1]]
 
-    counts_df = read_deliveries(spark, cfg.src_format, cfg.src_path, names, cfg.read_options, schema)
-    per_file = {
-        r["source_file"]: int(r["n"])
-        for r in counts_df.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
+    if footer_counts is not None:
+        per_file = footer_counts
+    else:
+        counts_df = read_deliveries(
+            spark, cfg.src_format, cfg.src_path, names, cfg.read_options, schema
+        )
+        per_file = {
+            r["source_file"]: int(r["n"])
+            for r in counts_df.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()
+        }
 
     before = spark.table(target.name).count() if existed else 0
     pre = 0

@@ -68,54 +68,73 @@ def _open(uri: str):
     return fs, path
 
 
-def _first_data_file(fs, path: str) -> str:
+def _data_files(fs, path: str) -> list[str]:
     import pyarrow.fs as pafs
 
     info = fs.get_file_info(path)
     if info.type != pafs.FileType.Directory:
-        return path
+        return [path]
     files = sorted(
         i.path
         for i in fs.get_file_info(pafs.FileSelector(path))
-        if i.type == pafs.FileType.File and not i.base_name.startswith(("_", "."))
+        if i.type == pafs.FileType.File
+        and i.size > 0
+        and not i.base_name.startswith(("_", "."))
     )
     if not files:
         raise FileNotFoundError(f"no data file in {path}")
-    return files[0]
+    return files
 
 
-def _layout(uri: str, fmt: str) -> list:
-    fs, path = _open(uri)
-    target = _first_data_file(fs, path)
-    with fs.open_input_file(target) as fh:
+def _schema_and_rows(fs, path: str, fmt: str):
+    with fs.open_input_file(path) as fh:
         if fmt == "orc":
             import pyarrow.orc as orc
 
-            schema = orc.ORCFile(fh).schema
-        else:
-            import pyarrow.parquet as pq
+            f = orc.ORCFile(fh)
+            return f.schema, f.nrows
+        import pyarrow.parquet as pq
+
+        meta = pq.read_metadata(fh)
+        return meta.schema.to_arrow_schema(), meta.num_rows
+
 
-            schema = pq.read_schema(fh)
+def _footer(uri: str, fmt: str) -> tuple[list, int]:
+    """Layout of the entry's first data file and rows over all its files."""
+    fs, path = _open(uri)
+    files = _data_files(fs, path)
+    schema, rows = _schema_and_rows(fs, files[0], fmt)
+    for other in files[1:]:
+        rows += _schema_and_rows(fs, other, fmt)[1]
     meta = schema.metadata or {}
     if SPARK_SCHEMA_KEY in meta:
         from pyspark.sql.types import StructType
 
         st = StructType.fromJson(json.loads(meta[SPARK_SCHEMA_KEY]))
-        return [[f.name, f.dataType.simpleString()] for f in st.fields]
-    return [[f.name, _arrow_type_name(f.type)] for f in schema]
+        return [[f.name, f.dataType.simpleString()] for f in st.fields], rows
+    return [[f.name, _arrow_type_name(f.type)] for f in schema], rows
 
 
-def _read_layouts(fmt: str):
+def _read_footers(fmt: str):
     def run(batches):
         for pdf in batches:
-            rows = [(p, json.dumps(_layout(p, fmt))) for p in pdf["path"]]
-            yield pd.DataFrame(rows, columns=["path", "layout"])
+            out = []
+            for p in pdf["path"]:
+                layout, rows = _footer(p, fmt)
+                out.append((p, json.dumps(layout), rows))
+            yield pd.DataFrame(out, columns=["path", "layout", "num_rows"])
 
     return run
 
 
-def file_layouts(spark: SparkSession, fmt: str, folder: str, names: list[str]) -> dict[str, list]:
-    """``{entry name: [(column, type), ...]}`` for entries of ``folder``."""
+def file_footers(
+    spark: SparkSession, fmt: str, folder: str, names: list[str]
+) -> dict[str, tuple[list, int]]:
+    """``{entry name: ([(column, type), ...], rows)}`` for entries of ``folder``.
+
+    Footers hold each file's row count, so the per-file counts of a batch
+    come with its layouts, without scanning any column.
+    """
     base = qualified(spark, folder.rstrip("/"))
     uris = [(n, f"{base}/{n.rstrip('/')}") for n in names]
     df = spark.createDataFrame(uris, "name string, path string")
@@ -123,8 +142,15 @@ def file_layouts(spark: SparkSession, fmt: str, folder: str, names: list[str]) -
     out = (
         df.repartition(parts)
         .select("path")
-        .mapInPandas(_read_layouts(fmt), "path string, layout string")
+        .mapInPandas(_read_footers(fmt), "path string, layout string, num_rows bigint")
         .collect()
     )
-    by_path = {r["path"]: [tuple(x) for x in json.loads(r["layout"])] for r in out}
+    by_path = {
+        r["path"]: ([tuple(x) for x in json.loads(r["layout"])], int(r["num_rows"])) for r in out
+    }
     return {n: by_path[u] for n, u in uris}
+
+
+def file_layouts(spark: SparkSession, fmt: str, folder: str, names: list[str]) -> dict[str, list]:
+    """``{entry name: [(column, type), ...]}`` for entries of ``folder``."""
+    return {n: v[0] for n, v in file_footers(spark, fmt, folder, names).items()}

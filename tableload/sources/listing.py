@@ -37,17 +37,27 @@ def _hadoop_path(spark: SparkSession, path: str):
     return jvm.org.apache.hadoop.fs.Path(path)
 
 
+_FS_CACHE: dict = {}
+
+
 def _filesystem(spark: SparkSession, hpath):
     """File system of ``hpath``; local paths get the raw (checksum-free) one,
-    which lists side files as entries and accepts ':' in names."""
-    jvm = spark._jvm
-    conf = jvm.org.apache.hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
-    scheme = hpath.toUri().getScheme()
-    default = conf.get("fs.defaultFS", "file:///")
-    if scheme == "file" or (scheme is None and default.startswith("file:")):
-        for k, v in LOCAL_FS_OPTIONS.items():
-            conf.set(k, v)
-    return hpath.getFileSystem(conf)
+    which lists side files as entries and accepts ':' in names.  One
+    instance per session and file-system root is kept."""
+    uri = hpath.toUri()
+    key = (id(spark._jsc), uri.getScheme(), uri.getAuthority())
+    fs = _FS_CACHE.get(key)
+    if fs is None:
+        jvm = spark._jvm
+        conf = jvm.org.apache.hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
+        scheme = uri.getScheme()
+        default = conf.get("fs.defaultFS", "file:///")
+        if scheme == "file" or (scheme is None and default.startswith("file:")):
+            for k, v in LOCAL_FS_OPTIONS.items():
+                conf.set(k, v)
+        fs = hpath.getFileSystem(conf)
+        _FS_CACHE[key] = fs
+    return fs
 
 
 def filesystem(spark: SparkSession, path: str):
