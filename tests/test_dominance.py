@@ -15,9 +15,16 @@ def brute(rows):
     return out
 
 
-def run(spark, rows, width):
+def run(spark, rows, width, local=False):
+    import tableload.operators.dominance as dom
+
     df = spark.createDataFrame(rows, "g int, x string, y int")
-    got = count_dominating(df, ["g"], "x", "y", partitions=3, width=width).collect()
+    saved = dom.LOCAL_GROUP_MAX
+    dom.LOCAL_GROUP_MAX = 10**9 if local else 0
+    try:
+        got = count_dominating(df, ["g"], "x", "y", partitions=3, width=width).collect()
+    finally:
+        dom.LOCAL_GROUP_MAX = saved
     return {(r["g"], r["x"]): r["n_dominating"] for r in got}
 
 
@@ -30,6 +37,7 @@ def test_random_groups_small_buckets(spark):
         for v in names:
             rows.append((g, f"f{v:05d}", rng.randint(0, 40)))  # many ties in y
     assert run(spark, rows, width=4) == brute(rows)
+    assert run(spark, rows, width=4, local=True) == brute(rows)
 
 
 @settings(max_examples=5, deadline=None)
@@ -44,3 +52,4 @@ def test_property_matches_brute_force(spark, triples):
     if not rows:
         return
     assert run(spark, rows, width=3) == brute(rows)
+    assert run(spark, rows, width=3, local=True) == brute(rows)
