@@ -43,7 +43,7 @@ from tableload.plans.sinks import (
     table_exists,
     write_verified,
 )
-from tableload.sources.listing import is_hidden, list_folder, loadable
+from tableload.sources.listing import list_folder, loadable
 from tableload.sources.footers import file_footers
 from tableload.sources.scans import SELF_DESCRIBING, read_deliveries
 
@@ -112,17 +112,29 @@ def select_entries(
     mark: str | None,
     repair: bool = False,
 ) -> list:
-    """Entries to load, as ``(name, path, size)`` rows in name order."""
+    """Entries to load, as ``(name, path, size)`` rows in name order.
+
+    Each mode reads the listing in a single action, so the selection is
+    taken from one consistent view of the folder.
+    """
     name, size = F.col("name"), F.col("size")
     mode = cfg.read_mode
-    if mode in ("snapshot", "latest") and listing.isEmpty():
-        raise BadSourcePath(f"source path {cfg.src_path!r} is empty or missing")
     if mode == "snapshot":
-        chosen = listing.where(loadable(name, size))
-    elif mode == "latest":
-        top = listing.agg(F.max("path").alias("p")).first()["p"]
-        chosen = listing.where((F.col("path") == top) & loadable(name, size))
-    elif repair:
+        rows = listing.select("name", "path", "size", loadable(name, size).alias("ok")).collect()
+        if not rows:
+            raise BadSourcePath(f"source path {cfg.src_path!r} is empty or missing")
+        return sorted((r for r in rows if r["ok"]), key=lambda r: r["name"])
+    if mode == "latest":
+        top = listing.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.max_by(
+                F.struct("name", "path", "size", loadable(name, size).alias("ok")), F.col("path")
+            ).alias("top"),
+        ).first()
+        if not top["n"]:
+            raise BadSourcePath(f"source path {cfg.src_path!r} is empty or missing")
+        return [top["top"]] if top["top"]["ok"] else []
+    if repair:
         logged = (
             spark.table(log_ref(cfg).name)
             .where(F.col(cfg.log_file_field).isNotNull())
@@ -244,10 +256,11 @@ def run_job(
     # Files already landed by an interrupted run are logged, not rewritten.
     landed = set()
     if keep_source_file and existed:
+        batch = spark.createDataFrame([(_stripped(n),) for n in names], "source_file string")
         present = (
             spark.table(target.name)
-            .where(F.col("source_file").isin([_stripped(n) for n in names]))
             .select("source_file")
+            .join(batch, "source_file", "left_semi")
             .distinct()
             .collect()
         )
@@ -331,15 +344,12 @@ def deep_clone(
     if table_exists(spark, clone):
         raise TableExists(f"clone target {clone.name} already exists")
     listing = list_folder(spark, cfg.src_path)
-    if listing.isEmpty():
+    rows = listing.select(
+        "name", loadable(F.col("name"), F.col("size")).alias("ok")
+    ).collect()
+    if not rows:
         raise BadSourcePath(f"source path {cfg.src_path!r} is empty or missing")
-    names = [
-        r["name"]
-        for r in listing.where(loadable(F.col("name"), F.col("size")))
-        .select("name")
-        .orderBy("name")
-        .collect()
-    ]
+    names = sorted(r["name"] for r in rows if r["ok"])
     fmt = "parquet" if cfg.src_format == "delta" else cfg.src_format
     raw = read_deliveries(spark, fmt, cfg.src_path, names, cfg.read_options).drop("source_file")
     res = write_verified(spark, raw, clone, "append", cfg.write_format or "parquet")

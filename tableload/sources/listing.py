@@ -79,12 +79,32 @@ def qualified(spark: SparkSession, path: str) -> str:
     return hp.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
 
 
-def list_folder(spark: SparkSession, path: str) -> DataFrame:
-    """List ``path`` one level deep.  A missing folder lists as empty.
-
-    ``path`` in the output is ``<path as given>/<name>`` so that it compares
-    with configured source paths as text.
-    """
+def _list_with_arrow(batches):
+    """Task body: list each folder of the batch with Arrow's file systems."""
+    import pandas as pd
+    import pyarrow.fs as pafs
+
+    for pdf in batches:
+        out = []
+        for base, uri in zip(pdf["base"], pdf["uri"]):
+            if uri.startswith("file:"):
+                fs, root = pafs.LocalFileSystem(), uri[len("file:"):]
+                while root.startswith("//"):
+                    root = root[1:]
+            else:
+                fs, root = pafs.FileSystem.from_uri(uri)
+            info = fs.get_file_info(root)
+            if info.type != pafs.FileType.Directory:
+                continue
+            for e in fs.get_file_info(pafs.FileSelector(root)):
+                is_dir = e.type == pafs.FileType.Directory
+                name = e.base_name + ("/" if is_dir else "")
+                size = 0 if is_dir else int(e.size or 0)
+                out.append((f"{base}/{name}", name, size, pd.Timestamp(e.mtime).tz_convert("UTC")))
+        yield pd.DataFrame(out, columns=["path", "name", "size", "modified_at"])
+
+
+def _list_with_hadoop(spark: SparkSession, path: str) -> DataFrame:
     hp = _hadoop_path(spark, path)
     fs = _filesystem(spark, hp)
     rows = []
@@ -104,6 +124,34 @@ def list_folder(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, LISTING_SCHEMA)
 
 
+def _arrow_can_open(uri: str) -> bool:
+    if uri.startswith("file:"):
+        return True
+    try:
+        import pyarrow.fs as pafs
+
+        pafs.FileSystem.from_uri(uri)
+        return True
+    except Exception:
+        return False
+
+
+def list_folder(spark: SparkSession, path: str) -> DataFrame:
+    """List ``path`` one level deep.  A missing folder lists as empty.
+
+    ``path`` in the output is ``<path as given>/<name>`` so that it compares
+    with configured source paths as text.  The listing runs inside a task
+    with Arrow's file systems, so entries never cross to the driver one by
+    one; storage Arrow cannot open is listed through Hadoop on the driver.
+    """
+    base = path.rstrip("/")
+    uri = qualified(spark, base)
+    if not _arrow_can_open(uri):
+        return _list_with_hadoop(spark, path)
+    seed = spark.createDataFrame([(base, uri)], "base string, uri string")
+    return seed.mapInPandas(_list_with_arrow, LISTING_SCHEMA)
+
+
 def is_hidden(name: Column) -> Column:
     return name.startswith("_") | name.startswith(".")
 
