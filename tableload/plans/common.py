@@ -76,7 +76,7 @@ class Inputs:
         ).join(names, entries["path"] == names["file_name"], "left_anti")
 
 
-# DuckDB text shared by the reference SQL of the reports: strict-JSON
+# DuckDB text shared by the SQL statements of the reports: strict-JSON
 # configs (DuckDB's validator accepts trailing commas, hence the regex),
 # their entries, readable files, rows per file and marks.
 CONFIG_CTES = r"""
