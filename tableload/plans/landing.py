@@ -370,3 +370,46 @@ def incremental_replay(
         F.sum("n_rows").alias("rows_loaded"),
         F.first("mark_after").alias("mark_after"),
     )
+
+
+def load_latency_by_table(spark: SparkSession, root: str) -> DataFrame:
+    """How long deliveries waited in the landing zone before being loaded.
+
+    Per config: readable entries that the log names (by entry name or full
+    path), and the median and 95th percentile, in hours, of the time from
+    arrival to the entry's first log row.  Percentiles are exact
+    (interpolated), computed over per-entry latencies.
+    """
+    inp = Inputs(spark, root)
+    log = inp.tables.ingestion_log.where(F.col("file_name").isNotNull()).groupBy("file_name").agg(
+        F.min("loaded_at").alias("first_loaded_at")
+    )
+    e = inp.entries.where(F.col("readable")).select("config_id", "name", "path", "modified_at")
+    by_name = e.join(log, e["name"] == log["file_name"]).select(
+        "config_id", "path", "modified_at", "first_loaded_at"
+    )
+    by_path = e.join(log, e["path"] == log["file_name"]).select(
+        "config_id", "path", "modified_at", "first_loaded_at"
+    )
+    first = by_name.unionByName(by_path).groupBy("config_id", "path").agg(
+        F.min("first_loaded_at").alias("loaded_at"), F.first("modified_at").alias("arrived_at")
+    )
+    hours = (F.unix_micros("loaded_at") - F.unix_micros("arrived_at")) / F.lit(3.6e9)
+    return first.groupBy("config_id").agg(
+        F.count(F.lit(1)).alias("n_loaded"),
+        F.percentile(hours, 0.5).alias("p50_hours"),
+        F.percentile(hours, 0.95).alias("p95_hours"),
+    )
+
+
+LOAD_LATENCY_BY_TABLE_SQL = CONFIG_CTES + """
+, lg AS (SELECT file_name, min(loaded_at) AS t FROM ingestion_log
+         WHERE file_name IS NOT NULL GROUP BY 1),
+m AS (SELECT r.config_id, r.path, any_value(r.modified_at) AS arrived_at, min(lg.t) AS loaded_at
+      FROM rent r JOIN lg ON lg.file_name = r.name OR lg.file_name = r.path
+      GROUP BY 1, 2)
+SELECT config_id, count(*) AS n_loaded,
+       quantile_cont((epoch_us(loaded_at) - epoch_us(arrived_at)) / 3.6e9, 0.5) AS p50_hours,
+       quantile_cont((epoch_us(loaded_at) - epoch_us(arrived_at)) / 3.6e9, 0.95) AS p95_hours
+FROM m GROUP BY 1
+"""
