@@ -18,6 +18,7 @@ in the target are logged without being written again.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +45,14 @@ from tableload.plans.sinks import (
     write_verified,
 )
 from tableload.sources.listing import list_folder, loadable
-from tableload.sources.footers import file_footers
-from tableload.sources.scans import SELF_DESCRIBING, read_deliveries
+from tableload.sources.footers import footer_frame
+from tableload.sources.listing import qualified
+from tableload.sources.scans import (
+    SELF_DESCRIBING,
+    entry_name_from_file_path,
+    read_deliveries,
+    read_source,
+)
 
 
 @dataclass
@@ -111,89 +118,87 @@ def select_entries(
     listing: DataFrame,
     mark: str | None,
     repair: bool = False,
-) -> list:
-    """Entries to load, as ``(name, path, size)`` rows in name order.
+) -> DataFrame:
+    """Entries to load (``name, path, size``), as a DataFrame.
 
-    Each mode reads the listing in a single action, so the selection is
-    taken from one consistent view of the folder.
+    Snapshot and latest modes fail on an empty folder, as one small action;
+    nothing else is collected here.
     """
     name, size = F.col("name"), F.col("size")
     mode = cfg.read_mode
-    if mode == "snapshot":
-        rows = listing.select("name", "path", "size", loadable(name, size).alias("ok")).collect()
-        if not rows:
-            raise BadSourcePath(f"source path {cfg.src_path!r} is empty or missing")
-        return sorted((r for r in rows if r["ok"]), key=lambda r: r["name"])
-    if mode == "latest":
-        top = listing.agg(
-            F.count(F.lit(1)).alias("n"),
-            F.max_by(
-                F.struct("name", "path", "size", loadable(name, size).alias("ok")), F.col("path")
-            ).alias("top"),
-        ).first()
-        if not top["n"]:
+    ok = loadable(name, size)
+    if mode in ("snapshot", "latest"):
+        stats = listing.agg(F.count(F.lit(1)).alias("n"), F.max("path").alias("top")).first()
+        if not stats["n"]:
             raise BadSourcePath(f"source path {cfg.src_path!r} is empty or missing")
-        return [top["top"]] if top["top"]["ok"] else []
-    if repair:
+        if mode == "snapshot":
+            chosen = listing.where(ok)
+        else:
+            chosen = listing.where((F.col("path") == F.lit(stats["top"])) & ok)
+    elif repair:
         logged = (
             spark.table(log_ref(cfg).name)
             .where(F.col(cfg.log_file_field).isNotNull())
             .select(F.col(cfg.log_file_field).alias("f"))
             .distinct()
         )
-        below = listing.where(loadable(name, size) & (name <= F.lit(mark)))
+        below = listing.where(ok & (name <= F.lit(mark)))
         chosen = below.join(logged, below["name"] == logged["f"], "left_anti").join(
             logged, below["path"] == logged["f"], "left_anti"
         )
     else:
-        chosen = listing.where(loadable(name, size) & (name > F.lit(mark)))
-    return chosen.select("name", "path", "size").orderBy("name").collect()
+        chosen = listing.where(ok & (name > F.lit(mark)))
+    return chosen.select("name", "path", "size")
 
 
-def audit_files(spark: SparkSession, cfg: JobConfig, names: list[str]) -> dict[str, int] | None:
-    """Each file's stored layout against the batch's first file.
+def audit_layouts(footers: DataFrame) -> None:
+    """Every file's stored layout against the batch's first file.
 
-    All footers are read in one distributed job; only the layouts (a few
-    names and types per file) and row counts come back to the driver.
-    Returns the per-file row counts, or None for formats without footers.
+    Only the distinct layouts of the batch (usually one) reach the driver,
+    each with the least file name using it.
     """
-    if cfg.src_format not in SELF_DESCRIBING:
-        return None
-    footers = file_footers(spark, cfg.src_format, cfg.src_path, names)
-    first = footers[names[0]][0]
-    for n in names[1:]:
-        raise_drift(compare_layout_lists(footers[n][0], first), f"file {n} against {names[0]}")
-    return {_stripped(n): rows for n, (_, rows) in footers.items()}
+    groups = (
+        footers.groupBy("layout").agg(F.min("name").alias("first_name")).collect()
+    )
+    if len(groups) <= 1:
+        return
+    groups = sorted(groups, key=lambda g: g["first_name"])
+    reference = [tuple(x) for x in json.loads(groups[0]["layout"])]
+    for g in groups[1:]:
+        layout = [tuple(x) for x in json.loads(g["layout"])]
+        raise_drift(
+            compare_layout_lists(layout, reference),
+            f"file {g['first_name']} against {groups[0]['first_name']}",
+        )
 
 
 def append_log(
     spark: SparkSession,
     cfg: JobConfig,
-    rows: list[tuple[str, int]],
+    counts: DataFrame,
     run_id: int | None = None,
 ) -> None:
-    """Append one row per loaded file; creates the log table when absent."""
-    if not rows:
-        return
+    """Append one row per loaded file (``counts``: ``name, n``).
+
+    Creates the log table when absent.  The rows are written as a
+    DataFrame; they never pass through the driver.
+    """
     now = dt.datetime.now(dt.timezone.utc)
-    schema = T.StructType(
-        [
-            T.StructField(cfg.log_table_field, T.StringType()),
-            T.StructField(cfg.log_file_field, T.StringType()),
-            T.StructField("row_count", T.LongType()),
-            T.StructField("loaded_at", T.TimestampType()),
-            T.StructField("run_id", T.LongType()),
-        ]
+    rows = counts.select(
+        F.lit(cfg.log_key).alias(cfg.log_table_field),
+        F.col("name").alias(cfg.log_file_field),
+        F.col("n").cast("bigint").alias("row_count"),
+        F.lit(now).cast("timestamp").alias("loaded_at"),
+        F.lit(run_id).cast("bigint").alias("run_id"),
     )
-    data = [(cfg.log_key, name, int(n), now, run_id) for name, n in rows]
-    df = spark.createDataFrame(data, schema)
     ref = log_ref(cfg)
     if table_exists(spark, ref):
         existing = spark.table(ref.name).columns
-        df = df.select(*[c for c in existing if c in df.columns])
-        df.write.mode("append").saveAsTable(ref.name)
+        rows.select(*[c for c in existing if c in rows.columns]).write.mode("append").saveAsTable(
+            ref.name
+        )
     else:
-        df.write.format("parquet").saveAsTable(ref.name)
+        rows.write.format("parquet").saveAsTable(ref.name)
 
 
 def _stripped(name: str) -> str:
@@ -239,93 +244,144 @@ def run_job(
             initial_mark,
         )
     result.mark = mark
-    listing = list_folder(spark, cfg.src_path)
-    selected = select_entries(spark, cfg, listing, mark, repair=repair_skipped)
-    names = [r["name"] for r in selected]
-    if not names:
-        return result
+    listing = list_folder(spark, cfg.src_path).persist()
+    try:
+        return _load(spark, cfg, target, existed, mark, listing, result,
+                     keep_source_file, repair_skipped, read_schema, run_id)
+    finally:
+        listing.unpersist()
+
 
-    footer_counts = audit_files(spark, cfg, names)
-    schema = read_schema
-    if schema is None and cfg.src_format not in SELF_DESCRIBING and existed:
-        if cfg.src_format == "json":
+def _load(spark, cfg, target, existed, mark, listing, result,
+          keep_source_file, repair_skipped, read_schema, run_id) -> JobResult:
+    mode = cfg.save_mode
+    selected = select_entries(spark, cfg, listing, mark, repair=repair_skipped)
+    whole_folder = cfg.read_mode == "snapshot" and not keep_source_file and mode != "overwrite"
+    footers = None
+    if cfg.src_format in SELF_DESCRIBING:
+        footers = footer_frame(spark, cfg.src_format, cfg.src_path, selected).persist()
+    try:
+        if footers is not None:
+            summary = footers.agg(
+                F.count(F.lit(1)).alias("files"), F.max("name").alias("last")
+            ).first()
+        else:
+            summary = selected.agg(
+                F.count(F.lit(1)).alias("files"), F.max("name").alias("last")
+            ).first()
+        if not summary["files"]:
+            return result
+        if footers is not None:
+            audit_layouts(footers)
+
+        schema = read_schema
+        if schema is None and cfg.src_format == "json" and existed:
             schema = T.StructType(
                 [f for f in spark.table(target.name).schema.fields if f.name != "source_file"]
             )
 
-    # Files already landed by an interrupted run are logged, not rewritten.
-    landed = set()
-    if keep_source_file and existed:
-        batch = spark.createDataFrame([(_stripped(n),) for n in names], "source_file string")
-        present = (
-            spark.table(target.name)
-            .select("source_file")
-            .join(batch, "source_file", "left_semi")
-            .distinct()
-            .collect()
-        )
-        landed = {r["source_file"] for r in present}
-    to_write = [n for n in names if _stripped(n) not in landed]
-    if mode == "overwrite" and to_write and not cfg.overwrite_schema:
-        # Each delivery of an overwrite replaces the one before: only the
-        # greatest name survives, so only that one is read.  With
-        # overwriteSchema the batch as a whole replaces the table.
-        to_write = [to_write[-1]]
-
-    if footer_counts is not None:
-        per_file = footer_counts
-    else:
-        counts_df = read_deliveries(
-            spark, cfg.src_format, cfg.src_path, names, cfg.read_options, schema
-        )
-        per_file = {
-            r["source_file"]: int(r["n"])
-            for r in counts_df.groupBy("source_file").agg(F.count(F.lit(1)).alias("n")).collect()
-        }
+        # Names are gathered only when the reader needs them as paths (a
+        # batch of new, repaired or latest entries); a snapshot reads the
+        # folder itself.
+        names = None if whole_folder else [r["name"] for r in selected.orderBy("name").collect()]
+        to_write = names
+        if keep_source_file and existed:
+            batch = selected.select(F.regexp_replace("name", "/$", "").alias("source_file"))
+            present = (
+                spark.table(target.name)
+                .select("source_file")
+                .join(batch, "source_file", "left_semi")
+                .distinct()
+                .collect()
+            )
+            landed = {r["source_file"] for r in present}
+            to_write = [n for n in names if _stripped(n) not in landed]
+        if mode == "overwrite" and not cfg.overwrite_schema:
+            # Each delivery of an overwrite replaces the one before: only the
+            # greatest name survives, so only that one is read.  With
+            # overwriteSchema the batch as a whole replaces the table.
+            to_write = [summary["last"]] if to_write else to_write
+
+        if footers is not None:
+            counts = footers.select("name", F.col("num_rows").alias("n"))
+        else:
+            scanned = (
+                read_source(spark, cfg.src_format, cfg.src_path, _recursive(cfg.read_options), schema)
+                if whole_folder
+                else read_deliveries(spark, cfg.src_format, cfg.src_path, names, cfg.read_options, schema)
+            )
+            if whole_folder:
+                scanned = scanned.withColumn(
+                    "source_file", entry_name_from_file_path(qualified(spark, cfg.src_path.rstrip("/")))
+                )
+            per_file = scanned.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
+            counts = (
+                selected.select("name", F.regexp_replace("name", "/$", "").alias("source_file"))
+                .join(per_file, "source_file", "left")
+                .select("name", F.coalesce("n", F.lit(0)).alias("n"))
+            )
 
-    before = spark.table(target.name).count() if existed else 0
-    pre = 0
-    if to_write:
-        raw = read_deliveries(spark, cfg.src_format, cfg.src_path, to_write, cfg.read_options, schema)
-        counted, obs = count_reads(raw)
-        data_cols = [c for c in raw.columns if c != "source_file"]
-        shaped = counted.select(*data_cols, "source_file") if keep_source_file else counted.select(*data_cols)
-        transformed = apply_transforms(shaped, cfg.transforms)
-        if existed and not cfg.overwrite_schema:
-            raise_drift(
-                compare_schemas(transformed.schema, spark.table(target.name).schema),
-                f"batch against {target.name}",
+        before = spark.table(target.name).count() if existed else 0
+        pre = 0
+        if whole_folder or to_write:
+            if whole_folder:
+                raw = read_source(
+                    spark, cfg.src_format, cfg.src_path, _recursive(cfg.read_options), schema
+                ).withColumn(
+                    "source_file", entry_name_from_file_path(qualified(spark, cfg.src_path.rstrip("/")))
+                )
+            else:
+                raw = read_deliveries(
+                    spark, cfg.src_format, cfg.src_path, to_write, cfg.read_options, schema
+                )
+            counted, obs = count_reads(raw)
+            data_cols = [c for c in raw.columns if c != "source_file"]
+            shaped = (
+                counted.select(*data_cols, "source_file")
+                if keep_source_file
+                else counted.select(*data_cols)
             )
-        write_mode = "overwrite" if mode == "overwrite" else "append"
-        external = cfg.tgt_location if cfg.tgt_table_type == "external" else None
-        res = write_verified(
-            spark,
-            transformed,
-            target,
-            write_mode,
-            cfg.write_format or "parquet",
-            external_location=external,
-            options=cfg.write_options or None,
-            observation=obs,
-        )
-        pre = res.rows_read
-        result.written = True
-    after = spark.table(target.name).count() if table_exists(spark, target) else 0
-    post = after if mode == "overwrite" else after - before
-    if to_write:
-        counts = reconcile(pre, post)
-        result.pre_load_cnt = counts["pre_load_cnt"]
-        result.post_load_cnt = counts["post_load_cnt"]
-        result.difference = counts["difference"]
-
-    log_rows = [(n, per_file.get(_stripped(n), 0)) for n in names]
-    append_log(spark, cfg, log_rows, run_id)
-    result.files_loaded = len(names)
-    result.rows_loaded = pre
-    result.loaded_files = names
-    if cfg.read_mode == "incremental" and not repair_skipped:
-        result.mark = max([mark or ""] + names)
-    return result
+            transformed = apply_transforms(shaped, cfg.transforms)
+            if existed and not cfg.overwrite_schema:
+                raise_drift(
+                    compare_schemas(transformed.schema, spark.table(target.name).schema),
+                    f"batch against {target.name}",
+                )
+            write_mode = "overwrite" if mode == "overwrite" else "append"
+            external = cfg.tgt_location if cfg.tgt_table_type == "external" else None
+            res = write_verified(
+                spark,
+                transformed,
+                target,
+                write_mode,
+                cfg.write_format or "parquet",
+                external_location=external,
+                options=cfg.write_options or None,
+                observation=obs,
+            )
+            pre = res.rows_read
+            result.written = True
+            after = spark.table(target.name).count()
+            post = after if mode == "overwrite" else after - before
+            rec = reconcile(pre, post)
+            result.pre_load_cnt = rec["pre_load_cnt"]
+            result.post_load_cnt = rec["post_load_cnt"]
+            result.difference = rec["difference"]
+
+        append_log(spark, cfg, counts, run_id)
+        result.files_loaded = int(summary["files"])
+        result.rows_loaded = pre
+        result.loaded_files = names or []
+        if cfg.read_mode == "incremental" and not repair_skipped:
+            result.mark = max(mark or "", summary["last"])
+        return result
+    finally:
+        if footers is not None:
+            footers.unpersist()
+
+
+def _recursive(options: dict) -> dict:
+    return {**(options or {}), "recursiveFileLookup": "true"}
 
 
 def deep_clone(

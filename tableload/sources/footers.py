@@ -127,6 +127,38 @@ def _read_footers(fmt: str):
     return run
 
 
+def _read_named_footers(fmt: str):
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for name, p in zip(pdf["name"], pdf["path"]):
+                layout, rows = _footer(p, fmt)
+                out.append((name, json.dumps(layout), rows))
+            yield pd.DataFrame(out, columns=["name", "layout", "num_rows"])
+
+    return run
+
+
+def footer_frame(spark: SparkSession, fmt: str, folder: str, entries) -> "DataFrame":
+    """``name, layout, num_rows`` for the entries (a DataFrame with ``name``).
+
+    The entries never leave the executors: footers are read where the
+    entry rows are, and the result stays a DataFrame.  ``layout`` is a JSON
+    list of ``[column, type]`` pairs, so equal layouts compare equal.
+    """
+    from pyspark.sql import functions as F
+
+    base = qualified(spark, folder.rstrip("/"))
+    paths = entries.select(
+        "name",
+        F.concat(F.lit(base + "/"), F.regexp_replace("name", "/$", "")).alias("path"),
+    )
+    parts = max(1, spark.sparkContext.defaultParallelism * 2)
+    return paths.repartition(parts).mapInPandas(
+        _read_named_footers(fmt), "name string, layout string, num_rows bigint"
+    )
+
+
 def file_footers(
     spark: SparkSession, fmt: str, folder: str, names: list[str]
 ) -> dict[str, tuple[list, int]]:
