@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tableload.functions.names import default_mark, is_conforming, stamp_seconds
 from tableload.operators.dominance import count_dominating
 from tableload.operators.entries import utc_day
+from tableload.operators.quantiles import exact_percentiles
 from tableload.plans.common import CONFIG_CTES, Inputs
 
 # ---------------------------------------------------------------- marks
@@ -395,11 +396,10 @@ def load_latency_by_table(spark: SparkSession, root: str) -> DataFrame:
         F.min("first_loaded_at").alias("loaded_at"), F.first("modified_at").alias("arrived_at")
     )
     hours = (F.unix_micros("loaded_at") - F.unix_micros("arrived_at")) / F.lit(3.6e9)
-    return first.groupBy("config_id").agg(
-        F.count(F.lit(1)).alias("n_loaded"),
-        F.percentile(hours, 0.5).alias("p50_hours"),
-        F.percentile(hours, 0.95).alias("p95_hours"),
-    )
+    latency = first.select("config_id", hours.alias("hours"))
+    return exact_percentiles(
+        latency, ["config_id"], "hours", {"p50_hours": 0.5, "p95_hours": 0.95}
+    ).withColumnRenamed("n", "n_loaded")
 
 
 LOAD_LATENCY_BY_TABLE_SQL = CONFIG_CTES + """

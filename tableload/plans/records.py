@@ -18,6 +18,7 @@ from tableload.functions.dates import strict_date, standardize_date
 from tableload.functions.text import has_other_whitespace, remove_spaces
 from tableload.operators.entries import file_config_map
 from tableload.operators.joins import join_lookup
+from tableload.operators.quantiles import exact_percentiles
 from tableload.operators.transforms import apply_transforms_by_group
 from tableload.plans.common import CONFIG_CTES, Inputs
 from tableload.sources.metadata import LOADED_COLUMNS, RECORD_COLUMNS
@@ -140,7 +141,7 @@ def row_count_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Readable deliveries that are empty, or far from the table's median size."""
     inp = Inputs(spark, root)
     e = inp.counted(inp.entries.where(F.col("readable")))
-    med = e.groupBy("config_id").agg(F.median("n_rows").alias("median_rows"))
+    med = exact_percentiles(e, ["config_id"], "n_rows", {"median_rows": 0.5}).drop("n")
     j = e.join(med, "config_id")
     reason = (
         F.when(F.col("n_rows") == 0, F.lit("empty"))
