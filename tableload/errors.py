@@ -83,3 +83,9 @@ class TableExists(LoadError):
 
 class BadSaveMode(LoadError):
     kind = "bad_mode"
+
+
+class FormatUnavailable(LoadError):
+    """No reader is installed for the configured source format."""
+
+    kind = "format_unavailable"

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +40,10 @@ from tableload.operators.transforms import apply_transforms
 from tableload.plans.sinks import (
     TableRef,
     count_reads,
+    publish,
     reconcile,
     require_database,
+    stage_batch,
     table_exists,
     write_verified,
 )
@@ -192,13 +195,19 @@ def append_log(
         F.lit(run_id).cast("bigint").alias("run_id"),
     )
     ref = log_ref(cfg)
-    if table_exists(spark, ref):
-        existing = spark.table(ref.name).columns
-        rows.select(*[c for c in existing if c in rows.columns]).write.mode("append").saveAsTable(
-            ref.name
-        )
-    else:
-        rows.write.format("parquet").saveAsTable(ref.name)
+    # Rows are staged in their own table and their files moved into the
+    # log's folder, so concurrent jobs appending to one log never share a
+    # write directory.  Creating the log is serialised within the process.
+    with _LOG_CREATE:
+        if not table_exists(spark, ref):
+            spark.createDataFrame([], rows.schema).write.format("parquet").saveAsTable(ref.name)
+    existing = spark.table(ref.name).columns
+    shaped = rows.select(*[c for c in existing if c in rows.columns])
+    staging, _ = stage_batch(spark, shaped, ref, "parquet")
+    publish(spark, staging, ref, "append", "parquet")
+
+
+_LOG_CREATE = threading.Lock()
 
 
 def _stripped(name: str) -> str:

@@ -17,6 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
+
+from tableload.errors import FormatUnavailable
 from tableload.sources.listing import LOCAL_FS_OPTIONS, glob_escape, qualified
 
 # Formats whose files carry their own schema.
@@ -47,7 +51,12 @@ def read_source(
     r = spark.read.format(fmt).options(**reader_options(spark, first, options))
     if schema is not None:
         r = r.schema(schema)
-    return r.load(path)
+    try:
+        return r.load(path)
+    except (AnalysisException, Py4JJavaError) as exc:
+        if "DATA_SOURCE_NOT_FOUND" in str(exc):
+            raise FormatUnavailable(f"no reader for format {fmt!r}") from exc
+        raise
 
 
 def entry_name_from_file_path(root_uri: str) -> Column:
