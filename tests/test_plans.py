@@ -50,3 +50,32 @@ def test_loader_transforms_stay_in_codegen(spark, workdir):
     assert [tuple(r) for r in apply_transforms(raw, steps).select("code", "day").collect()] == [
         ("ab", "2024-01-01")
     ]
+
+
+def test_hot_delivery_is_counted_before_the_shuffle(spark, workdir):
+    """One delivery holds a third of the rows; per-file reports aggregate
+    partially on the map side, so the hot file never forms a hot partition."""
+    from tableload.plans import records
+
+    rows = [("hot.parquet", f"d{i}", i % 7) for i in range(3000)]
+    rows += [(f"f{i % 50}.parquet", f"d{i}", i % 7) for i in range(6000)]
+    # Made-up deliveries for the test.
+    df = spark.createDataFrame(rows, "source_file string, doc_no string, doc_line int")
+    cols = ["company_code", "account_code", "posting_date", "value_date", "entry_date",
+            "amount", "currency", "description", "ext_batch_ref", "note", "changed_at"]
+    from pyspark.sql import functions as F
+
+    full = df.select("*", *[F.lit(None).cast("string").alias(c) for c in cols])
+    full = full.withColumn("amount", F.col("amount").cast("double")).withColumn(
+        "changed_at", F.col("changed_at").cast("timestamp")
+    )
+    root = os.path.join(workdir, "meta")
+    full.write.parquet(os.path.join(root, "delivered_records.parquet"))
+    for report in (records.null_profile_by_delivery, records.duplicate_rows_in_delivery):
+        text = plan(report(spark, root))
+        assert "partial_count" in text
+        exchange = text.index("Exchange")
+        assert text.index("HashAggregate") < exchange or "partial_" in text[exchange:]
+    out = {r["column_name"]: r for r in records.null_profile_by_delivery(spark, root).collect()
+           if r["source_file"] == "hot.parquet"}
+    assert out["doc_no"]["n_rows"] == 3000 and out["note"]["n_null"] == 3000
