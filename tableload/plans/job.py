@@ -265,7 +265,8 @@ def _load(spark, cfg, target, existed, mark, listing, result,
           keep_source_file, repair_skipped, read_schema, run_id) -> JobResult:
     mode = cfg.save_mode
     selected = select_entries(spark, cfg, listing, mark, repair=repair_skipped)
-    whole_folder = cfg.read_mode == "snapshot" and not keep_source_file and mode != "overwrite"
+    # A snapshot is one unit (the folder), written once whatever the mode.
+    whole_folder = cfg.read_mode == "snapshot" and not keep_source_file
     footers = None
     if cfg.src_format in SELF_DESCRIBING:
         footers = footer_frame(spark, cfg.src_format, cfg.src_path, selected).persist()
@@ -305,7 +306,7 @@ def _load(spark, cfg, target, existed, mark, listing, result,
             )
             landed = {r["source_file"] for r in present}
             to_write = [n for n in names if _stripped(n) not in landed]
-        if mode == "overwrite" and not cfg.overwrite_schema:
+        if mode == "overwrite" and not cfg.overwrite_schema and not whole_folder:
             # Each delivery of an overwrite replaces the one before: only the
             # greatest name survives, so only that one is read.  With
             # overwriteSchema the batch as a whole replaces the table.

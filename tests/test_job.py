@@ -234,3 +234,16 @@ def test_incremental_runs_equal_one_full_load(spark, run_sizes):
         run_job(spark, doc)
     assert target_rows(spark, doc) == sorted(all_rows)
     assert len(log_rows(spark, doc)) == day - 1
+
+
+def test_snapshot_overwrite_replaces_with_the_whole_folder(spark, workdir):
+    land, doc = make_job(workdir, spark, load_params={"mode": "overwrite", "format": "parquet"})
+    doc["extracts"]["read_after_checkpoint"] = "false"
+    write(land, "t_2024-01-01T00:00:00Z.parquet", [(1, "a", "20240101")])
+    write(land, "t_2024-01-02T00:00:00Z/", [(2, "b", "20240102")])
+    run_job(spark, doc)
+    run_job(spark, doc)
+    assert target_rows(spark, doc) == [(1, "a", "2024-01-01"), (2, "b", "2024-01-02")]
+    doc["loads"]["load_params"]["mode"] = "append"
+    run_job(spark, doc)
+    assert len(target_rows(spark, doc)) == 4
