@@ -247,3 +247,21 @@ def test_snapshot_overwrite_replaces_with_the_whole_folder(spark, workdir):
     doc["loads"]["load_params"]["mode"] = "append"
     run_job(spark, doc)
     assert len(target_rows(spark, doc)) == 4
+
+
+def test_command_line(spark, workdir, capsys):
+    import json
+
+    from tableload.__main__ import main
+
+    land, doc = make_job(workdir, spark)
+    write(land, "t_2024-01-01T00:00:00Z.parquet", [(1, "a", "20240101")])
+    path = os.path.join(workdir, "t.json")
+    with open(path, "w") as fh:
+        json.dump(doc, fh)
+    assert main([path]) == 0
+    line = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert line["status"] == "succeeded" and line["files_loaded"] == 1
+    assert main([os.path.join(workdir, "absent.json")]) == 1
+    line = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert line["error"] == "config_missing"
