@@ -134,11 +134,6 @@ def valid_configs(configs: DataFrame) -> DataFrame:
     return parse_config_column(configs).where(F.col("valid"))
 
 
-def transform_spec(spec_json: Column) -> Column:
-    """Parse one transform's JSON value into its struct."""
-    return F.from_json(spec_json, _TRANSFORM_SCHEMA)
-
-
 # --------------------------------------------------------------------------
 # One config on the driver
 # --------------------------------------------------------------------------

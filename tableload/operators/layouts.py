@@ -59,14 +59,6 @@ def compare_layouts(incoming: DataFrame, reference: DataFrame, keys: list[str])
     )
 
 
-def layout_of_schema(schema, keys: dict | None = None):
-    """Rows ``(position, column_name, data_type)`` for a Spark schema."""
-    rows = []
-    for i, f in enumerate(schema.fields, start=1):
-        rows.append((i, f.name, f.dataType.simpleString()))
-    return rows
-
-
 def compare_schemas(incoming, reference, ignore: tuple[str, ...] = ()) -> list[tuple[str, str, str | None, str | None]]:
     """Driver-side comparison of two small schemas (a file's and a table's).
 

@@ -115,18 +115,6 @@ def _footer(uri: str, fmt: str) -> tuple[list, int]:
     return [[f.name, _arrow_type_name(f.type)] for f in schema], rows
 
 
-def _read_footers(fmt: str):
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for p in pdf["path"]:
-                layout, rows = _footer(p, fmt)
-                out.append((p, json.dumps(layout), rows))
-            yield pd.DataFrame(out, columns=["path", "layout", "num_rows"])
-
-    return run
-
-
 def _read_named_footers(fmt: str):
     def run(batches):
         for pdf in batches:
@@ -157,32 +145,3 @@ def footer_frame(spark: SparkSession, fmt: str, folder: str, entries) -> "DataFr
     return paths.repartition(parts).mapInPandas(
         _read_named_footers(fmt), "name string, layout string, num_rows bigint"
     )
-
-
-def file_footers(
-    spark: SparkSession, fmt: str, folder: str, names: list[str]
-) -> dict[str, tuple[list, int]]:
-    """``{entry name: ([(column, type), ...], rows)}`` for entries of ``folder``.
-
-    Footers hold each file's row count, so the per-file counts of a batch
-    come with its layouts, without scanning any column.
-    """
-    base = qualified(spark, folder.rstrip("/"))
-    uris = [(n, f"{base}/{n.rstrip('/')}") for n in names]
-    df = spark.createDataFrame(uris, "name string, path string")
-    parts = max(1, min(len(uris), spark.sparkContext.defaultParallelism * 2))
-    out = (
-        df.repartition(parts)
-        .select("path")
-        .mapInPandas(_read_footers(fmt), "path string, layout string, num_rows bigint")
-        .collect()
-    )
-    by_path = {
-        r["path"]: ([tuple(x) for x in json.loads(r["layout"])], int(r["num_rows"])) for r in out
-    }
-    return {n: by_path[u] for n, u in uris}
-
-
-def file_layouts(spark: SparkSession, fmt: str, folder: str, names: list[str]) -> dict[str, list]:
-    """``{entry name: [(column, type), ...]}`` for entries of ``folder``."""
-    return {n: v[0] for n, v in file_footers(spark, fmt, folder, names).items()}

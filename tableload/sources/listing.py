@@ -66,12 +66,6 @@ def filesystem(spark: SparkSession, path: str):
     return hp, _filesystem(spark, hp)
 
 
-def folder_exists(spark: SparkSession, path: str) -> bool:
-    hp = _hadoop_path(spark, path)
-    fs = _filesystem(spark, hp)
-    return bool(fs.exists(hp))
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """Fully qualified URI string of ``path`` (``file:/...``, ``hdfs://...``)."""
     hp = _hadoop_path(spark, path)
