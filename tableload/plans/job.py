@@ -47,7 +47,7 @@ from tableload.plans.sinks import (
     table_exists,
     write_verified,
 )
-from tableload.sources.listing import list_folder, loadable
+from tableload.sources.listing import glob_escape, list_folder, loadable
 from tableload.sources.footers import footer_frame
 from tableload.sources.listing import qualified
 from tableload.sources.scans import (
@@ -316,14 +316,10 @@ def _load(spark, cfg, target, existed, mark, listing, result,
             counts = footers.select("name", F.col("num_rows").alias("n"))
         else:
             scanned = (
-                read_source(spark, cfg.src_format, cfg.src_path, _recursive(cfg.read_options), schema)
+                _read_folder(spark, cfg.src_format, cfg.src_path, cfg.read_options, schema)
                 if whole_folder
                 else read_deliveries(spark, cfg.src_format, cfg.src_path, names, cfg.read_options, schema)
             )
-            if whole_folder:
-                scanned = scanned.withColumn(
-                    "source_file", entry_name_from_file_path(qualified(spark, cfg.src_path.rstrip("/")))
-                )
             per_file = scanned.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
             counts = (
                 selected.select("name", F.regexp_replace("name", "/$", "").alias("source_file"))
@@ -335,11 +331,7 @@ def _load(spark, cfg, target, existed, mark, listing, result,
         pre = 0
         if whole_folder or to_write:
             if whole_folder:
-                raw = read_source(
-                    spark, cfg.src_format, cfg.src_path, _recursive(cfg.read_options), schema
-                ).withColumn(
-                    "source_file", entry_name_from_file_path(qualified(spark, cfg.src_path.rstrip("/")))
-                )
+                raw = _read_folder(spark, cfg.src_format, cfg.src_path, cfg.read_options, schema)
             else:
                 raw = read_deliveries(
                     spark, cfg.src_format, cfg.src_path, to_write, cfg.read_options, schema
@@ -390,8 +382,17 @@ def _load(spark, cfg, target, existed, mark, listing, result,
             footers.unpersist()
 
 
-def _recursive(options: dict) -> dict:
-    return {**(options or {}), "recursiveFileLookup": "true"}
+def _read_folder(spark: SparkSession, fmt: str, folder: str, options: dict, schema) -> DataFrame:
+    """Every data file below ``folder`` in one scan, tagged with its entry.
+
+    Spark lists the folder itself (in parallel for large trees) and skips
+    hidden and empty files, so no file list passes through the driver.
+    """
+    base = folder.rstrip("/")
+    opts = {**(options or {}), "recursiveFileLookup": "true"}
+    return read_source(spark, fmt, glob_escape(base), opts, schema).withColumn(
+        "source_file", entry_name_from_file_path(qualified(spark, base))
+    )
 
 
 def deep_clone(
@@ -409,14 +410,9 @@ def deep_clone(
     require_database(spark, clone)
     if table_exists(spark, clone):
         raise TableExists(f"clone target {clone.name} already exists")
-    listing = list_folder(spark, cfg.src_path)
-    rows = listing.select(
-        "name", loadable(F.col("name"), F.col("size")).alias("ok")
-    ).collect()
-    if not rows:
+    if not list_folder(spark, cfg.src_path).agg(F.count(F.lit(1))).first()[0]:
         raise BadSourcePath(f"source path {cfg.src_path!r} is empty or missing")
-    names = sorted(r["name"] for r in rows if r["ok"])
     fmt = "parquet" if cfg.src_format == "delta" else cfg.src_format
-    raw = read_deliveries(spark, fmt, cfg.src_path, names, cfg.read_options).drop("source_file")
+    raw = _read_folder(spark, fmt, cfg.src_path, cfg.read_options, None).drop("source_file")
     res = write_verified(spark, raw, clone, "append", cfg.write_format or "parquet")
     return res.rows_landed
