@@ -265,3 +265,32 @@ def test_command_line(spark, workdir, capsys):
     assert main([os.path.join(workdir, "absent.json")]) == 1
     line = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert line["error"] == "config_missing"
+
+
+def test_csv_and_json_sources(spark, workdir):
+    """Formats without footers: rows are counted by a scan, the log still
+    gets one row per file, and JSON reads with the target's schema."""
+    land, doc = make_job(workdir, spark)
+    doc["extracts"]["src_format"] = "CSV"
+    doc["extracts"]["read_options"] = {"sep": ";", "header": "true"}
+    doc["transforms"] = {"remove_spaces": {"func_location": "", "Column_List": ["code"]}}
+    with open(os.path.join(land, "t_2024-01-01T00:00:00Z.csv"), "w") as fh:
+        fh.write("id;code;day\n1; a ;20240101\n2;b;\n")
+    with open(os.path.join(land, "t_2024-01-02T00:00:00Z.csv"), "w") as fh:
+        fh.write("id;code;day\n")
+    res = run_job(spark, doc)
+    assert res.files_loaded == 2 and res.rows_loaded == 2
+    assert sorted(r[2] for r in log_rows(spark, doc)) == [0, 2]
+    tgt = f"spark_catalog.{doc['loads']['tgt_schema']}.t"
+    assert sorted(tuple(r) for r in spark.table(tgt).collect()) == [("1", "a", "20240101"), ("2", "b", None)]
+
+    land, doc = make_job(workdir + "/j", spark)
+    doc["extracts"]["src_format"] = "json"
+    doc["transforms"] = {}
+    tgt = f"spark_catalog.{doc['loads']['tgt_schema']}.t"
+    spark.createDataFrame([], "id bigint, code string, day string").write.saveAsTable(tgt)
+    with open(os.path.join(land, "t_2024-01-01T00:00:00Z.json"), "w") as fh:
+        fh.write('{"id": 1, "code": "x", "extra": true}\n{"id": 2}\n')
+    res = run_job(spark, doc)
+    assert res.rows_loaded == 2
+    assert sorted((tuple(r) for r in spark.table(tgt).collect()), key=str) == [(1, "x", None), (2, None, None)]
