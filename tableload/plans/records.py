@@ -399,3 +399,29 @@ def apply_configured_transforms(spark: SparkSession, root: str) -> DataFrame:
     chains = configured_chains(spark, root)
     out = apply_transforms_by_group(tagged, "config_id", chains)
     return out.select("config_id", "source_file", *LOADED_COLUMNS)
+
+
+def largest_deliveries(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The ``k`` readable deliveries with the most rows per configured table.
+
+    Rows are counted per file first (partial aggregation), then ranked per
+    config with a group limit applied before the window's shuffle; ties go
+    to the smaller name.  For sizing loads and spotting a hot source.
+    """
+    inp = Inputs(spark, root)
+    e = inp.counted(inp.entries.where(F.col("readable")))
+    w = Window.partitionBy("config_id").orderBy(F.desc("n_rows"), F.asc("name"))
+    return (
+        e.withColumn("rank", F.row_number().over(w).cast("int"))
+        .where(F.col("rank") <= k)
+        .select("config_id", "rank", "name", "n_rows", "size")
+    )
+
+
+LARGEST_DELIVERIES_SQL = CONFIG_CTES + """
+, r AS (SELECT config_id, name, n_rows, size,
+               CAST(row_number() OVER (PARTITION BY config_id ORDER BY n_rows DESC, name) AS INTEGER)
+                 AS rank
+        FROM rent)
+SELECT config_id, rank, name, n_rows, size FROM r WHERE rank <= 3
+"""
