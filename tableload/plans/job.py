@@ -48,6 +48,7 @@ from tableload.plans.sinks import (
     write_verified,
 )
 from tableload.sources.listing import glob_escape, list_folder, loadable
+from tableload.session import stable
 from tableload.sources.footers import footer_frame
 from tableload.sources.listing import qualified
 from tableload.sources.scans import (
@@ -253,7 +254,10 @@ def run_job(
             initial_mark,
         )
     result.mark = mark
-    listing = list_folder(spark, cfg.src_path).persist()
+    # The run works from one listing of the folder, written to the session's
+    # checkpoint folder: files arriving meanwhile, or a lost executor, cannot
+    # change what this run selected.
+    listing = stable(list_folder(spark, cfg.src_path))
     try:
         return _load(spark, cfg, target, existed, mark, listing, result,
                      keep_source_file, repair_skipped, read_schema, run_id)

@@ -25,3 +25,30 @@ def apply_recommended(builder, overrides: dict | None = None):
     for k, v in {**RECOMMENDED_CONF, **(overrides or {})}.items():
         builder = builder.config(k, v)
     return builder
+
+
+def checkpoint_dir(spark) -> str | None:
+    """The shared checkpoint folder the session names, if any."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
+    return None
+
+
+def stable(df):
+    """``df`` with its lineage cut, so a lost executor cannot re-derive it.
+
+    With a checkpoint folder configured the rows are written there
+    (``checkpoint``); without one they are cached and materialised, which
+    survives everything but the loss of the executors holding them.
+    """
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    cached = df.persist()
+    cached.count()
+    return cached
