@@ -54,6 +54,7 @@ from tableload.sources.listing import qualified
 from tableload.sources.scans import (
     SELF_DESCRIBING,
     entry_name_from_file_path,
+    entry_of_file,
     read_deliveries,
     read_source,
 )
@@ -294,10 +295,22 @@ def _load(spark, cfg, target, existed, mark, listing, result,
                 [f for f in spark.table(target.name).schema.fields if f.name != "source_file"]
             )
 
-        # Names are gathered only when the reader needs them as paths (a
-        # batch of new, repaired or latest entries); a snapshot reads the
-        # folder itself.
-        names = None if whole_folder else [r["name"] for r in selected.orderBy("name").collect()]
+        # Most runs read the folder tree with a filter on each file's entry
+        # name, which Spark applies while listing, so only the batch's files
+        # are opened and no list of names passes through the driver.  Runs
+        # whose batch is not a name range (repairs, restarts) read by name.
+        by_name = repair_skipped or keep_source_file
+        names = [r["name"] for r in selected.orderBy("name").collect()] if by_name else None
+        entry = entry_of_file(qualified(spark, cfg.src_path.rstrip("/")))
+        if whole_folder:
+            wanted = None
+        elif mode == "overwrite" and not cfg.overwrite_schema or cfg.read_mode == "latest":
+            # Each delivery of an overwrite replaces the one before: only the
+            # greatest name survives, so only that one is read.  With
+            # overwriteSchema the batch as a whole replaces the table.
+            wanted = entry == F.lit(summary["last"])
+        else:
+            wanted = entry > F.lit(mark)
         to_write = names
         if keep_source_file and existed:
             batch = selected.select(F.regexp_replace("name", "/$", "").alias("source_file"))
@@ -310,20 +323,21 @@ def _load(spark, cfg, target, existed, mark, listing, result,
             )
             landed = {r["source_file"] for r in present}
             to_write = [n for n in names if _stripped(n) not in landed]
-        if mode == "overwrite" and not cfg.overwrite_schema and not whole_folder:
-            # Each delivery of an overwrite replaces the one before: only the
-            # greatest name survives, so only that one is read.  With
-            # overwriteSchema the batch as a whole replaces the table.
-            to_write = [summary["last"]] if to_write else to_write
+        if by_name and mode == "overwrite" and not cfg.overwrite_schema and to_write:
+            to_write = [max(to_write)]
+
+        def batch_frame(paths):
+            if paths is not None:
+                return read_deliveries(
+                    spark, cfg.src_format, cfg.src_path, paths, cfg.read_options, schema
+                )
+            df = _read_folder(spark, cfg.src_format, cfg.src_path, cfg.read_options, schema)
+            return df if wanted is None else df.where(wanted)
 
         if footers is not None:
             counts = footers.select("name", F.col("num_rows").alias("n"))
         else:
-            scanned = (
-                _read_folder(spark, cfg.src_format, cfg.src_path, cfg.read_options, schema)
-                if whole_folder
-                else read_deliveries(spark, cfg.src_format, cfg.src_path, names, cfg.read_options, schema)
-            )
+            scanned = batch_frame(names)
             per_file = scanned.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
             counts = (
                 selected.select("name", F.regexp_replace("name", "/$", "").alias("source_file"))
@@ -333,13 +347,8 @@ def _load(spark, cfg, target, existed, mark, listing, result,
 
         before = spark.table(target.name).count() if existed else 0
         pre = 0
-        if whole_folder or to_write:
-            if whole_folder:
-                raw = _read_folder(spark, cfg.src_format, cfg.src_path, cfg.read_options, schema)
-            else:
-                raw = read_deliveries(
-                    spark, cfg.src_format, cfg.src_path, to_write, cfg.read_options, schema
-                )
+        if not by_name or to_write:
+            raw = batch_frame(to_write)
             counted, obs = count_reads(raw)
             data_cols = [c for c in raw.columns if c != "source_file"]
             shaped = (

@@ -63,6 +63,20 @@ def entry_name_from_file_path(root_uri: str) -> Column:
     return F.url_decode(F.replace(first, F.lit("+"), F.lit("%2B")))
 
 
+def entry_of_file(root_uri: str) -> Column:
+    """The listing name of the entry a scanned file belongs to.
+
+    A file directly under the root is its own entry; a file deeper down
+    belongs to the folder entry of its first path segment, whose listing
+    name ends in '/'.  Filters on this column prune files before they are
+    opened, since it depends only on the file's path.
+    """
+    prefix_len = len(root_uri.rstrip("/")) + 1
+    rel = F.substring(F.col("_metadata.file_path"), prefix_len + 1, 1 << 30)
+    first = F.url_decode(F.replace(F.split(rel, "/", 2)[0], F.lit("+"), F.lit("%2B")))
+    return F.concat(first, F.when(rel.contains("/"), F.lit("/")).otherwise(F.lit("")))
+
+
 def read_deliveries(
     spark: SparkSession,
     fmt: str,
