@@ -81,8 +81,11 @@ def _fs(spark: SparkSession, path: str):
     return filesystem(spark, path)
 
 
-def move_data_files(spark: SparkSession, src_dir: str, dst_dir: str) -> int:
-    """Move the data files of ``src_dir`` into ``dst_dir`` (renames only)."""
+def move_data_files(spark: SparkSession, src_dir: str, dst_dir: str, prefix: str = "") -> int:
+    """Move the data files of ``src_dir`` into ``dst_dir`` (renames only).
+
+    ``prefix`` is put before each moved file's name, to tag its origin.
+    """
     jvm = spark._jvm
     sp, fs = _fs(spark, src_dir)
     dp, _ = _fs(spark, dst_dir)
@@ -93,7 +96,7 @@ def move_data_files(spark: SparkSession, src_dir: str, dst_dir: str) -> int:
         name = st.getPath().getName()
         if st.isDirectory() or name.startswith("_") or name.startswith("."):
             continue
-        target = jvm.org.apache.hadoop.fs.Path(dp.toString().rstrip("/") + "/" + name)
+        target = jvm.org.apache.hadoop.fs.Path(dp.toString().rstrip("/") + "/" + prefix + name)
         if not fs.rename(st.getPath(), target):
             raise RuntimeError(f"could not move {name} into {dst_dir}")
         moved += 1
@@ -132,6 +135,14 @@ def drop_table(spark: SparkSession, ref: TableRef) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {ref.name}")
 
 
+def has_files_with_prefix(spark: SparkSession, folder: str, prefix: str) -> bool:
+    """True when ``folder`` holds a file whose name starts with ``prefix``."""
+    hp, fs = _fs(spark, folder)
+    if not fs.exists(hp):
+        return False
+    return any(st.getPath().getName().startswith(prefix) for st in fs.listStatus(hp))
+
+
 def publish(
     spark: SparkSession,
     staging: TableRef,
@@ -139,6 +150,7 @@ def publish(
     mode: str,
     fmt: str,
     external_location: str | None = None,
+    prefix: str = "",
 ) -> None:
     """Make the staged rows the target's (see the module docstring)."""
     exists = table_exists(spark, target)
@@ -165,7 +177,7 @@ def publish(
             drop_table(spark, target)
             spark.sql(f"ALTER TABLE {staging.name} RENAME TO {target.short_name}")
         return
-    move_data_files(spark, table_location(spark, staging), table_location(spark, target))
+    move_data_files(spark, table_location(spark, staging), table_location(spark, target), prefix)
     drop_table(spark, staging)
     spark.sql(f"REFRESH TABLE {target.name}")
 

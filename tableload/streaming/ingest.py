@@ -1,23 +1,42 @@
 """Load a landing folder as a file stream into the target table.
 
-The stream reads the folder with a fixed schema (no inference), tags rows
-with their delivery, applies the configured transforms as streaming column
-expressions, and appends to the target table.  Its checkpoint remembers
-which files it has seen, so a restart reads only new files, whatever their
-names; unlike the incremental batch loader it also loads late files named
-below the mark.  ``availableNow`` processes everything present, then stops.
+The stream reads the folder with a fixed schema (no inference) and applies
+the configured transforms as streaming column expressions.  Each
+micro-batch is then written like a batch load: checked for drift against
+the target, staged with its rows counted as they are read, and published
+only when rows read equal rows landed.  Published files are named after the
+stream and the batch id, so a batch replayed after a failure finds its own
+files and is skipped: every file lands once, across restarts.
+
+The checkpoint remembers which files the stream has seen, so a restart
+reads only new files, whatever their names; unlike the incremental batch
+loader it also loads late files named below the mark.  ``availableNow``
+processes everything present, then stops.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tableload.config import JobConfig
 from tableload.operators.transforms import apply_transforms
-from tableload.plans.job import as_config, target_ref
-from tableload.plans.sinks import require_database, table_exists
+from tableload.plans.job import as_config, raise_drift, target_ref
+from tableload.operators.layouts import compare_schemas
+from tableload.plans.sinks import (
+    count_reads,
+    drop_table,
+    has_files_with_prefix,
+    publish,
+    require_database,
+    stage_batch,
+    table_exists,
+    table_location,
+)
+from tableload.errors import CountDifference
 from tableload.sources.listing import qualified
 from tableload.sources.scans import entry_name_from_file_path, reader_options
 
@@ -42,6 +61,37 @@ def stream_frame(
     return apply_transforms(df, cfg.transforms)
 
 
+def _batch_writer(cfg: JobConfig, stream_tag: str):
+    target = target_ref(cfg)
+    fmt = cfg.write_format or "parquet"
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        prefix = f"{stream_tag}-b{batch_id:012d}-"
+        if not table_exists(spark, target):
+            empty = spark.createDataFrame([], batch.schema).write.format(fmt)
+            if cfg.tgt_table_type == "external":
+                empty = empty.option("path", cfg.tgt_location)
+            empty.saveAsTable(target.name)
+        location = table_location(spark, target)
+        if has_files_with_prefix(spark, location, prefix):
+            return  # this batch was published before a restart
+        if not cfg.overwrite_schema:
+            raise_drift(
+                compare_schemas(batch.schema, spark.table(target.name).schema),
+                f"stream batch {batch_id} against {target.name}",
+            )
+        counted, obs = count_reads(batch)
+        staging, landed = stage_batch(spark, counted, target, fmt)
+        read = int(obs.get["rows"])
+        if read != landed:
+            drop_table(spark, staging)
+            raise CountDifference(read - landed, read, landed)
+        publish(spark, staging, target, "append", fmt, prefix=prefix)
+
+    return write_batch
+
+
 def start_stream(
     spark: SparkSession,
     config: JobConfig | dict | str,
@@ -54,18 +104,14 @@ def start_stream(
 ) -> StreamingQuery:
     """Start the stream of one config into its target table."""
     cfg = as_config(config)
-    target = target_ref(cfg)
-    require_database(spark, target)
+    require_database(spark, target_ref(cfg))
     df = stream_frame(spark, cfg, schema, keep_source_file, max_files_per_trigger)
-    writer = (
-        df.writeStream.format(cfg.write_format or "parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint_location)
+    tag = "s" + hashlib.sha1(checkpoint_location.encode("utf-8")).hexdigest()[:10]
+    writer = df.writeStream.foreachBatch(_batch_writer(cfg, tag)).option(
+        "checkpointLocation", checkpoint_location
     )
-    if cfg.tgt_table_type == "external" and not table_exists(spark, target):
-        writer = writer.option("path", cfg.tgt_location)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.toTable(target.name)
+    return writer.start()
 
 
 def stream_once(

@@ -294,3 +294,17 @@ def test_csv_and_json_sources(spark, workdir):
     res = run_job(spark, doc)
     assert res.rows_loaded == 2
     assert sorted((tuple(r) for r in spark.table(tgt).collect()), key=str) == [(1, "x", None), (2, None, None)]
+
+
+def test_replayed_stream_batch_lands_once(spark, workdir):
+    from tableload.config import JobConfig
+    from tableload.streaming.ingest import _batch_writer
+
+    land, doc = make_job(workdir, spark)
+    cfg = JobConfig.from_dict(doc)
+    write_batch = _batch_writer(cfg, "stest")
+    batch = spark.createDataFrame([(1, "a", "2024-01-01"), (2, "b", None)], "id bigint, code string, day string")
+    write_batch(batch, 0)
+    write_batch(batch, 0)  # the same batch again, as after a restart
+    write_batch(batch.limit(1), 1)
+    assert target_rows(spark, doc) == [(1, "a", "2024-01-01"), (1, "a", "2024-01-01"), (2, "b", None)]
