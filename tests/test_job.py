@@ -308,3 +308,25 @@ def test_replayed_stream_batch_lands_once(spark, workdir):
     write_batch(batch, 0)  # the same batch again, as after a restart
     write_batch(batch.limit(1), 1)
     assert target_rows(spark, doc) == [(1, "a", "2024-01-01"), (1, "a", "2024-01-01"), (2, "b", None)]
+
+
+def test_name_ordering_against_the_default_mark(spark, workdir):
+    """With an empty log the mark is t_2023-01-01T01:01:01.1644818Z; names
+    compare by code points, not as times."""
+    land, doc = make_job(workdir, spark)
+    expected = {
+        "t_2022-12-31T00-00-00Z.parquet": False,  # before the default mark
+        "t_2023-01-01T01:01:01.1644818Z.parquet": True,  # longer than the mark
+        "t_2023-01-01T01-59-00Z.parquet": False,  # '-' sorts below ':'
+        "t_2024-01-01T00-00-00Z.parquet": True,
+        "T_2024-01-01T00-00-00Z.parquet": False,  # upper case sorts first
+        "zz_other.parquet": True,  # no prefix filter
+    }
+    for i, name in enumerate(expected):
+        write(land, name, [(i, "x", "20240101")])
+    open(os.path.join(land, "_SUCCESS"), "wb").close()
+    res = run_job(spark, doc)
+    assert sorted(res.loaded_files or [r[1] for r in log_rows(spark, doc)]) == sorted(
+        n for n, ok in expected.items() if ok
+    )
+    assert res.mark == "zz_other.parquet"
