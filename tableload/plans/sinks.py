@@ -82,22 +82,31 @@ def _fs(spark: SparkSession, path: str):
 
 
 def move_data_files(spark: SparkSession, src_dir: str, dst_dir: str, prefix: str = "") -> int:
-    """Move the data files of ``src_dir`` into ``dst_dir`` (renames only).
+    """Move the data files of ``src_dir`` into ``dst_dir``.
 
-    ``prefix`` is put before each moved file's name, to tag its origin.
+    Within one file system each move is a rename; across file systems (a
+    staging folder in the warehouse, an external location elsewhere) the
+    file is copied and its staged copy removed.  ``prefix`` is put before
+    each moved file's name, to tag its origin.
     """
     jvm = spark._jvm
-    sp, fs = _fs(spark, src_dir)
-    dp, _ = _fs(spark, dst_dir)
-    if not fs.exists(dp):
-        fs.mkdirs(dp)
+    sp, sfs = _fs(spark, src_dir)
+    dp, dfs = _fs(spark, dst_dir)
+    if not dfs.exists(dp):
+        dfs.mkdirs(dp)
+    same_fs = sfs.getUri().equals(dfs.getUri())
+    conf = spark._jsc.hadoopConfiguration()
     moved = 0
-    for st in fs.listStatus(sp):
+    for st in sfs.listStatus(sp):
         name = st.getPath().getName()
         if st.isDirectory() or name.startswith("_") or name.startswith("."):
             continue
         target = jvm.org.apache.hadoop.fs.Path(dp.toString().rstrip("/") + "/" + prefix + name)
-        if not fs.rename(st.getPath(), target):
+        if same_fs:
+            ok = sfs.rename(st.getPath(), target)
+        else:
+            ok = jvm.org.apache.hadoop.fs.FileUtil.copy(sfs, st.getPath(), dfs, target, True, conf)
+        if not ok:
             raise RuntimeError(f"could not move {name} into {dst_dir}")
         moved += 1
     return moved
