@@ -5,8 +5,9 @@ scatters the shingles over a ring, and a second one, shifted by one place more f
 every coordinate, gives all coordinates of the signature. Documents that agree in
 a band of coordinates are candidates; the full sets decide.
 
-A group of candidates isn't compared pair by pair. Its first member is held
-against the others, and what that links is one component. Only members of
+A group of candidates isn't compared pair by pair. Its first member, the one that
+meets most others in all its bands, is held against the rest, and what that links
+is one component. Only members of
 different components are compared further, with more first members each time,
 until every such pair has been decided.
 """
@@ -131,6 +132,7 @@ def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataF
     groups = same.select("doc_id", "n", F.explode("bands").alias("key"))
     shared = groups.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     groups = saved(groups.join(shared, "key"))
+    groups = saved(groups.join(groups.groupBy("doc_id").agg(F.sum("members").alias("met")), "doc_id"))
     component = groups.select("doc_id", F.col("doc_id").alias("component")).distinct()
     decided, hubs = 0, 1
     while True:
@@ -143,10 +145,11 @@ def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataF
         first = first_members(groups, decided, hubs)
         rest = groups.select("key", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
         pairs = first.join(rest, "key").where(
-            (F.col("a") < F.col("b")) & (F.col("component_a") != F.col("component_b"))
+            (F.col("component_a") != F.col("component_b"))
             & (100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b"))
         )
-        links = links.unionByName(saved(similar(pairs.select("a", "b").distinct(), documents, similarity)))
+        pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+        links = links.unionByName(saved(similar(pairs, documents, similarity)))
         found = components(links)
         component = with_component(groups.select("doc_id").distinct(), found)
         decided, hubs = decided + hubs, hubs * GROWTH
@@ -158,9 +161,10 @@ def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataF
 
 
 def first_members(groups: DataFrame, skip: int, take: int) -> DataFrame:
-    """Members ``skip + 1`` to ``skip + take`` of each group, by id. Spark keeps
-    only that many of a group in each task before it brings them together."""
-    rank = F.row_number().over(Window.partitionBy("key").orderBy("doc_id"))
+    """Members ``skip + 1`` to ``skip + take`` of each group: those that meet
+    most others first. Spark keeps only that many of a group in each task before it
+    brings them together."""
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("met"), "doc_id"))
     ranked = groups.withColumn("rank", rank).where(F.col("rank") <= skip + take).where(F.col("rank") > skip)
     return ranked.select("key", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
 
