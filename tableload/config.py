@@ -64,6 +64,9 @@ _DOC_SCHEMA = (
     "_corrupt string"
 )
 
+# A blank text stands for an absent object under these keys.
+_BLANK_OBJECT = r'("(?:read_options|checkpoint_info|transforms)"\s*:\s*)"\s*"'
+
 _TRANSFORM_SCHEMA = (
     "func_location string, Column_List array<string>, params map<string,string>"
 )
@@ -99,12 +102,16 @@ def parse_config_column(configs: DataFrame, text_col: str = "config_text") -> Da
     ``src_format``, ``src_path``, ``read_mode``, ``transform_names`` (in
     document order) and the raw ``transforms`` map.
     """
-    doc = F.from_json(F.col(text_col), _DOC_SCHEMA, JSON_OPTIONS)
+    text = F.regexp_replace(text_col, _BLANK_OBJECT, "$1null")
+    doc = F.from_json(text, _DOC_SCHEMA, JSON_OPTIONS)
+    # In brackets, text after the closing brace is an error or a second element.
+    alone = F.size(F.from_json(F.concat(F.lit("["), F.col(text_col), F.lit("]")), "array<string>", JSON_OPTIONS)) == 1
     parsed = configs.withColumn("_doc", doc)
     valid = (
         F.col("_doc").isNotNull()
         & F.col("_doc._corrupt").isNull()
         & F.ltrim(F.col(text_col)).startswith("{")
+        & alone
     )
     ex = F.col("doc.extracts")
     lo = F.col("doc.loads")

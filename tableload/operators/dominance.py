@@ -23,57 +23,25 @@ from __future__ import annotations
 
 import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Groups up to this many rows are counted inside one task each (a sort and
-# a Fenwick tree); larger groups take the distributed path below.
-LOCAL_GROUP_MAX = 200_000
+from tableload.session import stable
 
-
-def _fenwick_counts(pdf: pd.DataFrame, x: str, y: str) -> np.ndarray:
-    """Per row: rows with greater ``x`` and strictly smaller ``y`` (O(n log n))."""
-    order = np.argsort(pdf[x].to_numpy(dtype=object), kind="mergesort")[::-1]
-    ys = pdf[y].to_numpy()[order]
-    ranks = np.searchsorted(np.sort(ys), ys, side="left")
-    size = len(pdf)
-    tree = np.zeros(size + 1, dtype=np.int64)
-    counts = np.zeros(size, dtype=np.int64)
-    for i in range(size):
-        r, total = int(ranks[i]), 0
-        while r > 0:
-            total += tree[r]
-            r -= r & -r
-        counts[i] = total
-        r = int(ranks[i]) + 1
-        while r <= size:
-            tree[r] += 1
-            r += r & -r
-    out = np.zeros(size, dtype=np.int64)
-    out[order] = counts
-    return out
-
-
-def _local_counts(group_cols: list[str], x: str, y: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.copy()
-        pdf["n_dominating"] = _fenwick_counts(pdf, x, y)
-        return pdf
-
-    return run
+# Rows that one partition of a distributed sort holds on average.
+PARTITION_ROWS = 200_000
 
 
 def global_rank(df: DataFrame, order: list[Column | str], partitions: int) -> DataFrame:
     """Adds ``_grank`` (0-based position in the global ``order``).
 
     The sort is range-partitioned; each partition numbers its own rows and
-    adds the row counts of the partitions before it.
+    adds the row counts of the partitions before it.  The partitioned rows are
+    stored first: range limits are sampled, so a second evaluation could deal
+    the rows differently and the counts would not fit.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(partitions, *cols).withColumn("_pid", F.spark_partition_id())
+    ranged = stable(df.repartitionByRange(partitions, *cols).withColumn("_pid", F.spark_partition_id()))
     local = ranged.withColumn(
         "_lrn", F.row_number().over(Window.partitionBy("_pid").orderBy(*cols)) - 1
     )
@@ -99,28 +67,17 @@ def count_dominating(
     group_cols: list[str],
     x: str,
     y: str,
-    partitions: int = 16,
+    partitions: int | None = None,
     width: int = 1024,
 ) -> DataFrame:
     """Adds ``n_dominating``: rows of the group with greater ``x`` and smaller ``y``.
 
     ``x`` must be unique within a group; ties in ``y`` are not counted.
-    Groups whose size is counted at most ``LOCAL_GROUP_MAX`` are handled one
-    task per group; otherwise the distributed levels below run.
+    ``partitions`` defaults to one per ``PARTITION_ROWS`` rows.
     """
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.agg(F.max("n")).first()[0] or 0
-    if largest <= LOCAL_GROUP_MAX:
-        schema = T.StructType(df.schema.fields + [T.StructField("n_dominating", T.LongType())])
-        return df.groupBy(*group_cols).applyInPandas(_local_counts(group_cols, x, y), schema)
-    return _distributed_counts(df, group_cols, x, y, partitions, width)
-
-
-def _distributed_counts(
-    df: DataFrame, group_cols: list[str], x: str, y: str, partitions: int, width: int
-) -> DataFrame:
-    base = df.withColumn("_id", F.monotonically_increasing_id())
+    base = stable(df.withColumn("_id", F.monotonically_increasing_id()))
     keys = base.select("_id", *group_cols, x, y)
+    partitions = partitions or 1 + base.count() // PARTITION_ROWS
     # Rank by x within the group: global position minus the group's first.
     xr = global_rank(keys, [*group_cols, x], partitions)
     first = xr.groupBy(*group_cols).agg(F.min("_grank").alias("_g0"), F.count(F.lit(1)).alias("_n"))

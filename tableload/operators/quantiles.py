@@ -1,63 +1,24 @@
-"""Exact, interpolated percentiles per group, without one unbounded group.
-
-``percentile`` keeps every value of a group in one aggregation buffer.  When
-the largest group is counted small that is the cheapest plan and is used.
-Otherwise values are ranked within their group by one range-partitioned
-sort (see ``operators.dominance.global_rank``), and each percentile is read
-from the one or two ranks around ``q * (n - 1)``, joined back by rank.
-"""
+"""Exact, interpolated percentiles per group."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableload.operators.dominance import global_rank
-
-# Largest group, in rows, handled by the in-buffer aggregate.
-LOCAL_GROUP_MAX = 1_000_000
 
-
-def exact_percentiles(
-    df: DataFrame,
-    group_cols: list[str],
-    value: str,
-    quantiles: dict[str, float],
-    partitions: int = 16,
-) -> DataFrame:
+def exact_percentiles(df: DataFrame, group_cols: list[str], value: str, quantiles: dict[str, float]) -> DataFrame:
     """``group_cols..., n, <name>...``: linear-interpolation percentiles.
 
-    Matches ``percentile`` / ``quantile_cont``: position ``q * (n - 1)``
-    between the two neighbouring sorted values.  NULL values are ignored.
+    The position is ``q * (n - 1)`` between the two neighbouring sorted values.
+    NULL values are ignored.  Equal values are counted first, with partial
+    aggregation, so a group costs as much memory as it has distinct values,
+    however many rows it has.
     """
-    vals = df.where(F.col(value).isNotNull()).select(*group_cols, F.col(value).cast("double").alias("v"))
-    sizes = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"))
-    largest = sizes.agg(F.max("n")).first()[0] or 0
-    if largest <= LOCAL_GROUP_MAX:
-        return vals.groupBy(*group_cols).agg(
-            F.count(F.lit(1)).alias("n"),
-            *[F.percentile("v", q).alias(name) for name, q in quantiles.items()],
-        )
-    ranked = global_rank(vals, [*group_cols, "v"], partitions)
-    first = ranked.groupBy(*group_cols).agg(F.min("_grank").alias("_g0"), F.count(F.lit(1)).alias("n"))
-    ranked = ranked.join(first, group_cols).select(
-        *group_cols, "v", (F.col("_grank") - F.col("_g0")).alias("r")
+    counted = (
+        df.where(F.col(value).isNotNull())
+        .groupBy(*group_cols, F.col(value).cast("double").alias("v"))
+        .agg(F.count(F.lit(1)).alias("c"))
+    )
+    return counted.groupBy(*group_cols).agg(
+        F.sum("c").alias("n"), *[F.percentile("v", q, F.col("c")).alias(name) for name, q in quantiles.items()]
     )
-    out = first.select(*group_cols, "n")
-    for name, q in quantiles.items():
-        pos = F.lit(q) * (F.col("n") - 1)
-        want = first.select(
-            *group_cols,
-            F.floor(pos).cast("bigint").alias("lo"),
-            F.ceil(pos).cast("bigint").alias("hi"),
-            (pos - F.floor(pos)).alias("frac"),
-        )
-        lo = ranked.select(*group_cols, F.col("r").alias("lo"), F.col("v").alias("v_lo"))
-        hi = ranked.select(*group_cols, F.col("r").alias("hi"), F.col("v").alias("v_hi"))
-        picked = (
-            want.join(lo, [*group_cols, "lo"])
-            .join(hi, [*group_cols, "hi"])
-            .select(*group_cols, (F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * F.col("frac")).alias(name))
-        )
-        out = out.join(picked, group_cols)
-    return out

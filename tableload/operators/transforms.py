@@ -93,12 +93,10 @@ def apply_transforms_by_group(
 
     Steps are taken position by position; at each position, the groups that
     share a step get it through ``CASE WHEN group IN (...)`` so rows of other
-    groups keep their values.  User functions run once on the whole frame
-    over shadow copies of the columns and are blended back per group, which
-    requires them to be row-wise projections (``withColumn`` style).
+    groups keep their values.  User functions get only the rows of the groups
+    that name them, so they may also filter or add rows.
     """
     longest = max((len(c) for c in chains.values()), default=0)
-    cols = [c for c in df.columns if c != group_col]
     for pos in range(longest):
         buckets: dict[tuple, list] = {}
         for key, chain in chains.items():
@@ -108,13 +106,9 @@ def apply_transforms_by_group(
                 buckets.setdefault(sig, []).append(key)
         for sig, keys in buckets.items():
             step = next(chains[k][pos] for k in keys)
-            members = F.col(group_col).isin(list(keys))
+            members = F.coalesce(F.col(group_col).isin(list(keys)), F.lit(False))
             if step.func_location:
-                shadow = {f"__keep_{c}": F.col(c) for c in cols}
-                out = apply_step(df.withColumns(shadow), step)
-                df = out.withColumns(
-                    {c: F.when(members, F.col(c)).otherwise(F.col(f"__keep_{c}")) for c in cols}
-                ).drop(*shadow.keys())
+                df = apply_step(df.where(members), step).unionByName(df.where(~members))
             else:
                 rewrites = step_columns(df, step)
                 df = df.withColumns(

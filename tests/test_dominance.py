@@ -5,7 +5,7 @@ import random
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tableload.operators.dominance import count_dominating
+from tableload.operators.dominance import count_dominating, global_rank
 
 
 def brute(rows):
@@ -15,16 +15,9 @@ def brute(rows):
     return out
 
 
-def run(spark, rows, width, local=False):
-    import tableload.operators.dominance as dom
-
+def run(spark, rows, width):
     df = spark.createDataFrame(rows, "g int, x string, y int")
-    saved = dom.LOCAL_GROUP_MAX
-    dom.LOCAL_GROUP_MAX = 10**9 if local else 0
-    try:
-        got = count_dominating(df, ["g"], "x", "y", partitions=3, width=width).collect()
-    finally:
-        dom.LOCAL_GROUP_MAX = saved
+    got = count_dominating(df, ["g"], "x", "y", partitions=3, width=width).collect()
     return {(r["g"], r["x"]): r["n_dominating"] for r in got}
 
 
@@ -37,7 +30,6 @@ def test_random_groups_small_buckets(spark):
         for v in names:
             rows.append((g, f"f{v:05d}", rng.randint(0, 40)))  # many ties in y
     assert run(spark, rows, width=4) == brute(rows)
-    assert run(spark, rows, width=4, local=True) == brute(rows)
 
 
 @settings(max_examples=5, deadline=None)
@@ -52,4 +44,9 @@ def test_property_matches_brute_force(spark, triples):
     if not rows:
         return
     assert run(spark, rows, width=3) == brute(rows)
-    assert run(spark, rows, width=3, local=True) == brute(rows)
+
+
+def test_ranks_of_a_large_sort_are_unique(spark):
+    n = 2_000_000
+    ranked = global_rank(spark.range(n).selectExpr("(id * 7919) % 2000000 AS v"), ["v"], 11)
+    assert ranked.where("_grank != v").count() == 0 and ranked.count() == n
