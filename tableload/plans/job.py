@@ -35,15 +35,15 @@ from tableload.errors import (
     TableExists,
 )
 from tableload.operators.layouts import compare_layout_lists, compare_schemas
+from tableload.operators.joins import join_lookup
 from tableload.operators.marks import table_mark
 from tableload.operators.transforms import apply_transforms
 from tableload.plans.sinks import (
     TableRef,
     count_reads,
-    publish,
+    insert_rows,
     reconcile,
     require_database,
-    stage_batch,
     table_exists,
     write_verified,
 )
@@ -156,8 +156,9 @@ def select_entries(
     return chosen.select("name", "path", "size")
 
 
-def audit_layouts(footers: DataFrame) -> None:
-    """Every file's stored layout against the batch's first file.
+def audit_layouts(footers: DataFrame) -> T.StructType:
+    """Every file's stored layout against the batch's first file, whose
+    columns are returned as the layout to read the batch with.
 
     Only the distinct layouts of the batch (usually one) reach the driver,
     each with the least file name using it.
@@ -165,8 +166,6 @@ def audit_layouts(footers: DataFrame) -> None:
     groups = (
         footers.groupBy("layout").agg(F.min("name").alias("first_name")).collect()
     )
-    if len(groups) <= 1:
-        return
     groups = sorted(groups, key=lambda g: g["first_name"])
     reference = [tuple(x) for x in json.loads(groups[0]["layout"])]
     for g in groups[1:]:
@@ -175,6 +174,7 @@ def audit_layouts(footers: DataFrame) -> None:
             compare_layout_lists(layout, reference),
             f"file {g['first_name']} against {groups[0]['first_name']}",
         )
+    return T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in reference])
 
 
 def append_log(
@@ -197,19 +197,15 @@ def append_log(
         F.lit(run_id).cast("bigint").alias("run_id"),
     )
     ref = log_ref(cfg)
-    # Rows are staged in their own table and their files moved into the
-    # log's folder, so concurrent jobs appending to one log never share a
-    # write directory.  Creating the log is serialised within the process.
-    with _LOG_CREATE:
+    # Jobs of one process take turns: two writes into one table at a time would
+    # share its folder for uncommitted files.
+    with _LOG_APPEND:
         if not table_exists(spark, ref):
             spark.createDataFrame([], rows.schema).write.format("parquet").saveAsTable(ref.name)
-    existing = spark.table(ref.name).columns
-    shaped = rows.select(*[c for c in existing if c in rows.columns])
-    staging, _ = stage_batch(spark, shaped, ref, "parquet")
-    publish(spark, staging, ref, "append", "parquet")
+        insert_rows(rows, ref)
 
 
-_LOG_CREATE = threading.Lock()
+_LOG_APPEND = threading.Lock()
 
 
 def _stripped(name: str) -> str:
@@ -286,10 +282,8 @@ def _load(spark, cfg, target, existed, mark, listing, result,
             ).first()
         if not summary["files"]:
             return result
-        if footers is not None:
-            audit_layouts(footers)
-
-        schema = read_schema
+        stored = audit_layouts(footers) if footers is not None else None
+        schema = read_schema or stored
         if schema is None and cfg.src_format == "json" and existed:
             schema = T.StructType(
                 [f for f in spark.table(target.name).schema.fields if f.name != "source_file"]
@@ -310,7 +304,10 @@ def _load(spark, cfg, target, existed, mark, listing, result,
             # overwriteSchema the batch as a whole replaces the table.
             wanted = entry == F.lit(summary["last"])
         else:
-            wanted = entry > F.lit(mark)
+            wanted = (entry > F.lit(mark)) & (entry <= F.lit(summary["last"]))
+        # The name limits only prune. What is read is what was selected: files
+        # that arrive meanwhile wait for the next run.
+        batch_names = selected.select(F.regexp_replace("name", "/$", "").alias("source_file"))
         to_write = names
         if keep_source_file and existed:
             batch = selected.select(F.regexp_replace("name", "/$", "").alias("source_file"))
@@ -332,7 +329,7 @@ def _load(spark, cfg, target, existed, mark, listing, result,
                     spark, cfg.src_format, cfg.src_path, paths, cfg.read_options, schema
                 )
             df = _read_folder(spark, cfg.src_format, cfg.src_path, cfg.read_options, schema)
-            return df if wanted is None else df.where(wanted)
+            return join_lookup(df if wanted is None else df.where(wanted), batch_names, "source_file", "left_semi")
 
         if footers is not None:
             counts = footers.select("name", F.col("num_rows").alias("n"))
@@ -349,6 +346,12 @@ def _load(spark, cfg, target, existed, mark, listing, result,
         pre = 0
         if not by_name or to_write:
             raw = batch_frame(to_write)
+            written = counts
+            if to_write is not None:
+                written = counts.where(F.col("name").isin(to_write))
+            elif not whole_folder and (mode == "overwrite" and not cfg.overwrite_schema or cfg.read_mode == "latest"):
+                written = counts.where(F.col("name") == F.lit(summary["last"]))
+            expected = int(written.agg(F.sum("n")).first()[0] or 0)
             counted, obs = count_reads(raw)
             data_cols = [c for c in raw.columns if c != "source_file"]
             shaped = (
@@ -373,6 +376,7 @@ def _load(spark, cfg, target, existed, mark, listing, result,
                 external_location=external,
                 options=cfg.write_options or None,
                 observation=obs,
+                expected=expected,
             )
             pre = res.rows_read
             result.written = True
@@ -425,7 +429,8 @@ def deep_clone(
         raise TableExists(f"clone target {clone.name} already exists")
     if not list_folder(spark, cfg.src_path).agg(F.count(F.lit(1))).first()[0]:
         raise BadSourcePath(f"source path {cfg.src_path!r} is empty or missing")
-    fmt = "parquet" if cfg.src_format == "delta" else cfg.src_format
-    raw = _read_folder(spark, fmt, cfg.src_path, cfg.read_options, None).drop("source_file")
+    # Columns that only some files have belong to the clone as well.
+    options = {**(cfg.read_options or {}), "mergeSchema": "true"}
+    raw = _read_folder(spark, cfg.src_format, cfg.src_path, options, None).drop("source_file")
     res = write_verified(spark, raw, clone, "append", cfg.write_format or "parquet")
     return res.rows_landed

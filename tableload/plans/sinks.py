@@ -4,16 +4,18 @@ Every load first writes its batch into a staging table in the target's
 database, counting rows as they are read (``DataFrame.observe``).  Only
 when the staged row count equals the rows read is the batch published:
 
-* new table            -- the staging table is renamed (managed) or its
-                          files are moved under ``tgt_location`` and an
-                          external table is created there;
-* append               -- the staged files are moved into the table's
-                          folder (a rename per file, no rewrite);
-* managed overwrite    -- the old table is dropped and the staging table
-                          renamed in its place, so a failed write never
-                          leaves the target without its rows.
+* new table            -- the staging table is renamed (managed) or its rows
+                          are written to ``tgt_location``, which must be
+                          empty unless the mode is overwrite;
+* append               -- the staged rows are inserted by Spark's writer, in
+                          the target's own format and partitions;
+* managed overwrite    -- the old table is renamed aside, the staging table
+                          takes its name, and only then is the old one
+                          dropped, so its rows can be recovered at any point.
 
 External overwrites rewrite the location through Spark and are not atomic.
+Stream batches are moved file by file instead, so that their names tell a
+replay what has landed.
 Nothing outside the run's own staging table is ever deleted, except what an
 overwrite replaces.
 """
@@ -152,6 +154,17 @@ def has_files_with_prefix(spark: SparkSession, folder: str, prefix: str) -> bool
     return any(st.getPath().getName().startswith(prefix) for st in fs.listStatus(hp))
 
 
+def insert_rows(df: DataFrame, target: TableRef) -> None:
+    """Append rows to a table by column name, whatever its format and partitions.
+    Columns that only the table has become NULL."""
+    fields = df.sparkSession.table(target.name).schema.fields
+    given = {c.lower() for c in df.columns}
+    values = [
+        F.col(f"`{f.name}`") if f.name.lower() in given else F.lit(None).cast(f.dataType).alias(f.name) for f in fields
+    ]
+    df.select(*values).write.insertInto(target.name)
+
+
 def publish(
     spark: SparkSession,
     staging: TableRef,
@@ -163,30 +176,26 @@ def publish(
 ) -> None:
     """Make the staged rows the target's (see the module docstring)."""
     exists = table_exists(spark, target)
+    if external_location and (mode == "overwrite" or not exists):
+        save_mode = "overwrite" if mode == "overwrite" else "errorifexists"
+        spark.table(staging.name).write.format(fmt).mode(save_mode).option(
+            "path", external_location
+        ).saveAsTable(target.name)
+        drop_table(spark, staging)
+        return
     if not exists:
-        if external_location:
-            move_data_files(spark, table_location(spark, staging), external_location)
-            schema = spark.table(staging.name).schema
-            drop_table(spark, staging)
-            cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-            spark.sql(
-                f"CREATE TABLE {target.name} ({cols}) USING {fmt} "
-                f"LOCATION '{external_location}'"
-            )
-        else:
-            spark.sql(f"ALTER TABLE {staging.name} RENAME TO {target.short_name}")
+        spark.sql(f"ALTER TABLE {staging.name} RENAME TO {target.short_name}")
         return
     if mode == "overwrite":
-        if external_location:
-            spark.table(staging.name).write.format(fmt).mode("overwrite").option(
-                "path", external_location
-            ).saveAsTable(target.name)
-            drop_table(spark, staging)
-        else:
-            drop_table(spark, target)
-            spark.sql(f"ALTER TABLE {staging.name} RENAME TO {target.short_name}")
+        aside = target.sibling(f"{target.table}__replaced_{uuid.uuid4().hex[:12]}")
+        spark.sql(f"ALTER TABLE {target.name} RENAME TO {aside.short_name}")
+        spark.sql(f"ALTER TABLE {staging.name} RENAME TO {target.short_name}")
+        drop_table(spark, aside)
         return
-    move_data_files(spark, table_location(spark, staging), table_location(spark, target), prefix)
+    if prefix:
+        move_data_files(spark, table_location(spark, staging), table_location(spark, target), prefix)
+    else:
+        insert_rows(spark.table(staging.name), target)
     drop_table(spark, staging)
     spark.sql(f"REFRESH TABLE {target.name}")
 
@@ -200,6 +209,7 @@ def write_verified(
     external_location: str | None = None,
     options: dict | None = None,
     observation: Observation | None = None,
+    expected: int | None = None,
 ) -> WriteResult:
     """Stage ``df``, check rows read equal rows landed, then publish.
 
@@ -208,7 +218,8 @@ def write_verified(
     are read (attached with :func:`count_reads` before the transforms);
     without it rows are counted as they enter the write.  A count difference
     drops the staging table and raises :class:`CountDifference`, leaving the
-    target as it was.
+    target as it was.  So does reading other than ``expected`` rows, the number
+    that the batch's files hold.
     """
     if observation is None:
         df, observation = count_reads(df)
@@ -217,6 +228,9 @@ def write_verified(
     if read != landed:
         drop_table(spark, staging)
         raise CountDifference(read - landed, read, landed)
+    if expected is not None and read != expected:
+        drop_table(spark, staging)
+        raise CountDifference(expected - read, expected, read)
     publish(spark, staging, target, mode, fmt, external_location)
     return WriteResult(rows_read=read, rows_landed=landed)
 

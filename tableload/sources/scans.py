@@ -10,6 +10,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,12 +57,21 @@ def read_source(
         raise
 
 
+def path_below(root_uri: str) -> Column:
+    """A scanned file's path below ``root_uri``.
+
+    Spark reports paths percent-encoded, so the path is decoded before the
+    root, which is not encoded, is cut off.
+    """
+    encoded = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
+    path = F.regexp_replace(F.url_decode(encoded), "^file:/+", "file:/")
+    root = re.sub("^file:/+", "file:/", root_uri.rstrip("/"))
+    return F.substring(path, len(root) + 2, 1 << 30)
+
+
 def entry_name_from_file_path(root_uri: str) -> Column:
     """Base name of the entry (below ``root_uri``) a scanned file belongs to."""
-    prefix_len = len(root_uri.rstrip("/")) + 1
-    rel = F.substring(F.col("_metadata.file_path"), prefix_len + 1, 1 << 30)
-    first = F.split(rel, "/", 2)[0]
-    return F.url_decode(F.replace(first, F.lit("+"), F.lit("%2B")))
+    return F.split(path_below(root_uri), "/", 2)[0]
 
 
 def entry_of_file(root_uri: str) -> Column:
@@ -71,10 +82,8 @@ def entry_of_file(root_uri: str) -> Column:
     name ends in '/'.  Filters on this column prune files before they are
     opened, since it depends only on the file's path.
     """
-    prefix_len = len(root_uri.rstrip("/")) + 1
-    rel = F.substring(F.col("_metadata.file_path"), prefix_len + 1, 1 << 30)
-    first = F.url_decode(F.replace(F.split(rel, "/", 2)[0], F.lit("+"), F.lit("%2B")))
-    return F.concat(first, F.when(rel.contains("/"), F.lit("/")).otherwise(F.lit("")))
+    rel = path_below(root_uri)
+    return F.concat(F.split(rel, "/", 2)[0], F.when(rel.contains("/"), F.lit("/")).otherwise(F.lit("")))
 
 
 def read_deliveries(

@@ -330,3 +330,65 @@ def test_name_ordering_against_the_default_mark(spark, workdir):
         n for n, ok in expected.items() if ok
     )
     assert res.mark == "zz_other.parquet"
+
+
+OLD, NEW = "t_2022-05-01T00:00:00.0000000Z.parquet", "t_2024-05-01T00:00:00.0000000Z.parquet"
+
+
+def test_new_target_takes_the_batch_layout(spark, workdir):
+    land, doc = make_job(workdir, spark)
+    write(land, OLD, [(1, "a", "20220501")])
+    write(land, NEW, [(2, "b", "20240501")], extra={"note": pa.array(["x"])})
+    run_job(spark, doc)
+    table = spark.table(f"spark_catalog.{doc['loads']['tgt_schema']}.t")
+    assert [(r["id"], r["note"]) for r in table.collect()] == [(2, "x")]
+
+
+def test_landing_path_with_spaces(spark, workdir):
+    land, doc = make_job(f"{workdir}/with space", spark)
+    write(land, NEW, [(2, "b", "20240501")])
+    assert run_job(spark, doc).rows_loaded == 1
+    assert target_rows(spark, doc) == [(2, "b", "2024-05-01")]
+    assert run_job(spark, doc).files_loaded == 0
+
+
+def test_file_that_arrives_during_a_run_waits_for_the_next(spark, workdir, monkeypatch):
+    import tableload.plans.job as job
+
+    land, doc = make_job(workdir, spark)
+    write(land, NEW, [(1, "a", "20240501")])
+    audit = job.audit_layouts
+
+    def audit_and_deliver(footers):
+        found = audit(footers)
+        for month in ("04", "06"):
+            write(land, NEW.replace("-05-", f"-{month}-"), [(2, "b", "20240501")])
+        return found
+
+    monkeypatch.setattr(job, "audit_layouts", audit_and_deliver)
+    assert run_job(spark, doc).rows_loaded == 1
+    monkeypatch.undo()
+    assert run_job(spark, doc).rows_loaded == 1  # the one named above the mark
+    assert len(target_rows(spark, doc)) == 2 and len(log_rows(spark, doc)) == 2
+
+
+def test_append_keeps_the_target_s_format_and_partitions(spark, workdir):
+    land, doc = make_job(workdir, spark)
+    name = f"spark_catalog.{doc['loads']['tgt_schema']}.t"
+    spark.sql(f"CREATE TABLE {name} (id BIGINT, code STRING, day STRING) USING orc PARTITIONED BY (day)")
+    write(land, NEW, [(1, "a", "20240501"), (2, "b", "20240502")])
+    run_job(spark, doc)
+    assert target_rows(spark, doc) == [(1, "a", "2024-05-01"), (2, "b", "2024-05-02")]
+    assert spark.sql(f"SHOW PARTITIONS {name}").count() == 2
+
+
+def test_clone_has_the_columns_of_all_files(spark, workdir):
+    from tableload.plans.job import deep_clone
+    from tableload.plans.sinks import TableRef
+
+    land, doc = make_job(workdir, spark)
+    write(land, OLD, [(1, "a", "20220501")])
+    write(land, NEW, [(2, "b", "20240501")], extra={"note": pa.array(["x"])})
+    clone = TableRef("spark_catalog", doc["loads"]["tgt_schema"], "copy")
+    assert deep_clone(spark, doc, clone) == 2
+    assert {r["note"] for r in spark.table(clone.name).collect()} == {None, "x"}
