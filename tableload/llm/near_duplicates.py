@@ -9,7 +9,8 @@ A group of candidates isn't compared pair by pair. Its first member, the one tha
 meets most others in all its bands, is held against the rest, and what that links
 is one component. Only members of
 different components are compared further, with more first members each time,
-until every such pair has been decided.
+until every such pair has been decided. Shingles that no other remaining document
+has can't be shared, and rule out most of these pairs unseen.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableload.llm.components import components
@@ -133,20 +134,24 @@ def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataF
     shared = groups.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     groups = saved(groups.join(shared, "key"))
     groups = saved(groups.join(groups.groupBy("doc_id").agg(F.sum("members").alias("met")), "doc_id"))
+    groups = groups.withColumn("shared", F.col("n"))
     component = groups.select("doc_id", F.col("doc_id").alias("component")).distinct()
-    decided, hubs = 0, 1
+    decided, hubs, narrowed = 0, 1, False
     while True:
         # Groups that lie in one component, or whose members have all been first, are done.
         groups = groups.drop("component").join(component, "doc_id")
-        open_keys = groups.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("members").alias("size"))
+        if decided and not narrowed:
+            groups = saved(possible_members(groups, documents, similarity))
+            decided, narrowed = 0, True
+        open_keys = groups.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
         groups = saved(groups.join(open_keys.where((F.col("low") != F.col("high")) & (F.col("size") > decided + 1)).select("key"), "key"))
         if groups.isEmpty():
             break
         first = first_members(groups, decided, hubs)
-        rest = groups.select("key", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("component_b"))
+        rest = groups.select("key", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("shared").alias("shared_b"), F.col("component").alias("component_b"))
         pairs = first.join(rest, "key").where(
             (F.col("component_a") != F.col("component_b"))
-            & (100 * F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b"))
+            & may_overlap(F.least("shared_a", "shared_b"), F.col("n_a") + F.col("n_b"), similarity)
         )
         pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
         links = links.unionByName(saved(similar(pairs, documents, similarity)))
@@ -160,13 +165,39 @@ def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataF
     )
 
 
+def may_overlap(common: Column, sizes: Column, similarity: int) -> Column:
+    """Whether two sets with so many members in all, and ``common`` of them shared
+    at most, can be similar enough."""
+    return 100 * common >= similarity * (sizes - common)
+
+
+def possible_members(groups: DataFrame, documents: DataFrame, similarity: int) -> DataFrame:
+    """Set ``shared`` to the number of a document's shingles that another document
+    of ``groups`` has as well, and drop members that can't be similar to any other
+    of their group: not even to the smallest, if it had all those shingles."""
+
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
+                yield pd.DataFrame({"doc_id": doc, "shingle": shingles(text).view(np.int64)})
+
+    remaining = documents.select("doc_id", "text").join(groups.select("doc_id").distinct(), "doc_id", "left_semi")
+    holders = remaining.mapInPandas(spread, "doc_id long, shingle long").groupBy("shingle")
+    holders = holders.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
+    lonely = holders.where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("lonely"))
+    smallest = groups.groupBy("key").agg(F.min("n").alias("smallest"))
+    known = groups.join(lonely, "doc_id", "left").withColumn("shared", F.col("n") - F.coalesce("lonely", F.lit(0)))
+    partner = F.greatest("smallest", "shared")
+    return known.join(smallest, "key").where(may_overlap(F.col("shared"), F.col("n") + partner, similarity)).drop("lonely", "smallest")
+
+
 def first_members(groups: DataFrame, skip: int, take: int) -> DataFrame:
     """Members ``skip + 1`` to ``skip + take`` of each group: those that meet
     most others first. Spark keeps only that many of a group in each task before it
     brings them together."""
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("met"), "doc_id"))
     ranked = groups.withColumn("rank", rank).where(F.col("rank") <= skip + take).where(F.col("rank") > skip)
-    return ranked.select("key", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("component_a"))
+    return ranked.select("key", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("shared").alias("shared_a"), F.col("component").alias("component_a"))
 
 
 def with_component(documents: DataFrame, found: DataFrame) -> DataFrame:
