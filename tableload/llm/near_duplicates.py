@@ -9,8 +9,10 @@ A group of candidates isn't compared pair by pair. Its first member, the one tha
 meets most others in all its bands, is held against the rest, and what that links
 is one component. Only members of
 different components are compared further, with more first members each time,
-until every such pair has been decided. Shingles that no other remaining document
-has can't be shared, and rule out most of these pairs unseen.
+until every such pair has been decided. A sketch of each set, the parities of how
+many of its shingles fall into each of 512 cells, says in how many shingles two sets
+differ at least. That rules out most of these pairs without their texts, and never
+one that is similar enough; the longer the texts, the fewer it can rule out.
 """
 
 from __future__ import annotations
@@ -32,7 +34,9 @@ SIMILARITY = 85
 #: At that similarity, all bands differ for one pair in 80,000.
 BANDS, BAND_ROWS = 24, 6
 #: By how much the number of first members grows from pass to pass.
-GROWTH = 8
+GROWTH = 64
+#: Words of 64 bits in a parity sketch; 512 cells in all.
+PARITY_WORDS = 8
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
 CHUNK = 256
@@ -81,8 +85,16 @@ def band_keys(members: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parities(members: np.ndarray) -> np.ndarray:
+    """For each cell, one bit that tells whether an odd number of members fall into
+    it. Where the bits of two sets differ, so does at least one member."""
+    cells = 64 * PARITY_WORDS
+    counts = np.bincount((members * MIX >> np.uint64(32)).astype(np.int64) % cells, minlength=cells)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def sketches(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_key, bands`` of every document."""
+    """``doc_id, n_shingles, set_key, bands, parity`` of every document."""
 
     def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -90,10 +102,11 @@ def sketches(documents: DataFrame) -> DataFrame:
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
                 members = shingles(text)
                 bands = band_keys(members) if len(members) else None
-                rows.append((doc, len(members), xxhash.xxh3_128_digest(members.tobytes()), bands))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "bands"])
+                rows.append((doc, len(members), xxhash.xxh3_128_digest(members.tobytes()), bands, parities(members)))
+            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "bands", "parity"])
 
-    return documents.select("doc_id", "text").mapInPandas(sketch, "doc_id long, n_shingles long, set_key binary, bands array<long>")
+    schema = "doc_id long, n_shingles long, set_key binary, bands array<long>, parity array<long>"
+    return documents.select("doc_id", "text").mapInPandas(sketch, schema)
 
 
 def similar(pairs: DataFrame, documents: DataFrame, similarity: int) -> DataFrame:
@@ -126,69 +139,54 @@ def near_duplicates(documents: DataFrame, similarity: int = SIMILARITY) -> DataF
     """
     stored = saved(sketches(documents))
     filled = stored.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    same = filled.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"))
+    same = filled.groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("bands").alias("bands"), F.first("parity").alias("parity")
+    )
     copies = filled.join(same.select("set_key", F.col("doc_id").alias("b")), "set_key").select(F.col("doc_id").alias("a"), "b")
-    links = saved(copies.where("a > b"))
+    found = components(copies)
 
-    groups = same.select("doc_id", "n", F.explode("bands").alias("key"))
+    groups = same.select("doc_id", "n", "parity", F.explode("bands").alias("key"))
     shared = groups.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     groups = saved(groups.join(shared, "key"))
     groups = saved(groups.join(groups.groupBy("doc_id").agg(F.sum("members").alias("met")), "doc_id"))
-    groups = groups.withColumn("shared", F.col("n"))
     component = groups.select("doc_id", F.col("doc_id").alias("component")).distinct()
-    decided, hubs, narrowed = 0, 1, False
+    decided, hubs = 0, 1
     while True:
         # Groups that lie in one component, or whose members have all been first, are done.
         groups = groups.drop("component").join(component, "doc_id")
-        if decided and not narrowed:
-            groups = saved(possible_members(groups, documents, similarity))
-            decided, narrowed = 0, True
         open_keys = groups.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"))
         groups = saved(groups.join(open_keys.where((F.col("low") != F.col("high")) & (F.col("size") > decided + 1)).select("key"), "key"))
         if groups.isEmpty():
             break
         first = first_members(groups, decided, hubs)
-        rest = groups.select("key", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("shared").alias("shared_b"), F.col("component").alias("component_b"))
+        rest = groups.select("key", F.col("doc_id").alias("b"), F.col("n").alias("n_b"), F.col("parity").alias("parity_b"), F.col("component").alias("component_b"))
         pairs = first.join(rest, "key").where(
             (F.col("component_a") != F.col("component_b"))
-            & may_overlap(F.least("shared_a", "shared_b"), F.col("n_a") + F.col("n_b"), similarity)
+            & may_be_similar(F.col("n_a") + F.col("n_b"), differing(F.col("parity_a"), F.col("parity_b")), similarity)
         )
         pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-        links = links.unionByName(saved(similar(pairs, documents, similarity)))
-        found = components(links)
+        links = saved(similar(pairs, documents, similarity))
+        if not links.isEmpty():
+            found = components(found.toDF("a", "b").unionByName(links))
         component = with_component(groups.select("doc_id").distinct(), found)
         decided, hubs = decided + hubs, hubs * GROWTH
-    labelled = with_component(stored.select("doc_id", "n_shingles"), components(links))
+    labelled = with_component(stored.select("doc_id", "n_shingles"), found)
     return labelled.select(
         "doc_id", "n_shingles", F.col("component").alias("component_id"),
         F.coalesce(F.col("doc_id") == F.col("component"), F.lit(True)).alias("kept"),
     )
 
 
-def may_overlap(common: Column, sizes: Column, similarity: int) -> Column:
-    """Whether two sets with so many members in all, and ``common`` of them shared
-    at most, can be similar enough."""
-    return 100 * common >= similarity * (sizes - common)
-
+def differing(one: Column, other: Column) -> Column:
+    """In how many members two sets with these parities differ at least."""
+    bits = [F.bit_count(one[i].bitwiseXOR(other[i])) for i in range(PARITY_WORDS)]
+    return sum(bits[1:], bits[0])
 
-def possible_members(groups: DataFrame, documents: DataFrame, similarity: int) -> DataFrame:
-    """Set ``shared`` to the number of a document's shingles that another document
-    of ``groups`` has as well, and drop members that can't be similar to any other
-    of their group: not even to the smallest, if it had all those shingles."""
-
-    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                yield pd.DataFrame({"doc_id": doc, "shingle": shingles(text).view(np.int64)})
 
-    remaining = documents.select("doc_id", "text").join(groups.select("doc_id").distinct(), "doc_id", "left_semi")
-    holders = remaining.mapInPandas(spread, "doc_id long, shingle long").groupBy("shingle")
-    holders = holders.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"))
-    lonely = holders.where("doc_id = last").groupBy("doc_id").agg(F.count("*").alias("lonely"))
-    smallest = groups.groupBy("key").agg(F.min("n").alias("smallest"))
-    known = groups.join(lonely, "doc_id", "left").withColumn("shared", F.col("n") - F.coalesce("lonely", F.lit(0)))
-    partner = F.greatest("smallest", "shared")
-    return known.join(smallest, "key").where(may_overlap(F.col("shared"), F.col("n") + partner, similarity)).drop("lonely", "smallest")
+def may_be_similar(sizes: Column, difference: Column, similarity: int) -> Column:
+    """Whether two sets with so many members in all, and at least ``difference``
+    that only one of them has, can be similar enough."""
+    return 100 * (sizes - difference) >= similarity * (sizes + difference)
 
 
 def first_members(groups: DataFrame, skip: int, take: int) -> DataFrame:
@@ -197,7 +195,7 @@ def first_members(groups: DataFrame, skip: int, take: int) -> DataFrame:
     brings them together."""
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("met"), "doc_id"))
     ranked = groups.withColumn("rank", rank).where(F.col("rank") <= skip + take).where(F.col("rank") > skip)
-    return ranked.select("key", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("shared").alias("shared_a"), F.col("component").alias("component_a"))
+    return ranked.select("key", F.col("doc_id").alias("a"), F.col("n").alias("n_a"), F.col("parity").alias("parity_a"), F.col("component").alias("component_a"))
 
 
 def with_component(documents: DataFrame, found: DataFrame) -> DataFrame:

@@ -104,6 +104,21 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert kept.columns == documents.columns and {r.doc_id for r in kept.collect()} == {i for i in sets if root(i) == i}
 
 
+def test_parities_never_exceed_the_difference_of_two_sets(spark):
+    rng = np.random.default_rng(4)
+    pairs, differences = [], []
+    for size in (1, 5, 100, 3000):
+        for changed in (0, 1, size // 2, size):
+            members = rng.integers(0, 2**63, size + changed).astype(np.uint64)
+            one, other = np.unique(members[:size]), np.unique(members[changed:])
+            pairs.append((near_duplicates.parities(one).tolist(), near_duplicates.parities(other).tolist()))
+            differences.append(len(np.setxor1d(one, other)))
+    table = spark.createDataFrame(pairs, "a array<long>, b array<long>").coalesce(1)
+    bounds = [r[0] for r in table.select(near_duplicates.differing(table.a, table.b)).collect()]
+    assert all(bound <= difference for bound, difference in zip(bounds, differences, strict=True))
+    assert bounds[0] == 0 and bounds[10] > 60
+
+
 def test_circulant_signature_estimates_similarity():
     rng = np.random.default_rng(1)
     agreeing = []
