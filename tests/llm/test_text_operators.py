@@ -107,6 +107,15 @@ def test_checks_and_context_decide_on_other_kinds(spark):
     assert kinds == {0: ["iban"], 1: [], 2: ["local_phone"], 3: []}
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published example numbers, in sentences made up for the test.
+    numbers = ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947", "MT84MALT011000012345MTLCAST001S"]
+    texts = [f"{before}{number}{after}" for number in numbers for before in ("", "to ") for after in ("", " The account", " BIC COBADEFFXXX", " 12 EUR")]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in personal_data.with_personal_data(documents).collect():
+        assert [s.text for s in row.personal_data if s.kind == "iban"] == [numbers[row.doc_id // 8]], row.text
+
+
 def test_no_spans_have_the_digest_of_nothing(spark, tmp_path):
     spark.createDataFrame([(1, None, "x")], "doc_id long, text string, found string").write.parquet(f"{tmp_path}/documents.parquet")
     row = personal_data.find_personal_data(spark, str(tmp_path)).first()
