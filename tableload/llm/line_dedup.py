@@ -1,10 +1,16 @@
-"""Remove lines that repeat across documents, up to a few edits.
+"""Remove lines that repeat across documents, up to a tenth of their characters.
 
-Two lines within ``MAX_EDITS`` edits share at least one of the
-``MAX_EDITS + 1`` segments that either is cut into. Each distinct line is
-therefore indexed under its own segments, and looked up under every substring
-that could be a segment of a line of its own length or slightly shorter. What
-meets there is compared character by character.
+Two lines within ``k`` edits share at least one of the ``k + 1`` segments that
+either is cut into. Each distinct line is therefore indexed under its own
+segments, and looked up under every substring that could be a segment of a line
+of its own length or slightly shorter. That finds every close pair whose shorter
+line has fewer than ``LONG`` characters, and every pair one edit apart.
+
+The number of such substrings grows with the cube of the edits. Longer lines
+therefore also meet in any run of ``RUN`` characters that they share: the least
+hash of each window of a line is one of its keys, and equal runs have equal least
+hashes. Long lines with an edit in every run of that length, and more than one in
+all, are not found. What meets is compared character by character.
 
 Only the first of a class of equal or nearly equal lines stays. Documents that
 would lose more than ``MOST_REMOVED`` of their text are copies of others rather
@@ -14,6 +20,7 @@ detection to judge.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,14 +32,32 @@ from pyspark.sql import functions as F
 from tableload.llm.components import components
 from tableload.llm.storage import read_table, saved, unused_name
 
-MAX_EDITS = 1
+#: One edit is allowed for each so many characters of the shorter line.
+CHARS_PER_EDIT = 10
+#: From this length on, lines meet in shared runs.
+LONG = 80
+#: Hashed substrings, and how many in a row give one key. Any shared run of
+#: ``RUN`` characters gives a shared key.
+GRAM, WINDOW = 12, 21
+RUN = GRAM + WINDOW - 1
 #: Shorter lines are never removed.
 SHORTEST = 20
 MOST_REMOVED = 0.5
 
 #: Characters fall into this many classes, whose counts bound the edit distance.
 CLASSES = 8
-LINES = "doc_id long, line int, line_key long, chars long, profile long, segments array<long>, probes array<long>"
+MIX = np.uint64(0x9E3779B97F4A7C15)
+LINES = "doc_id long, line int, line_key long, chars long, profile long, segments array<long>, probes array<long>, runs array<long>"
+
+
+def allowed_edits(length: int) -> int:
+    """How many edits a line may be away from one that is no shorter."""
+    return max(1, length // CHARS_PER_EDIT)
+
+
+def segment_edits(length: int) -> int:
+    """Up to how many edits the segments of a line find all others."""
+    return allowed_edits(length) if length < LONG else 1
 
 
 def segment_bounds(length: int, edits: int) -> list[tuple[int, int]]:
@@ -63,29 +88,63 @@ def probe_bounds(length: int, edits: int) -> list[tuple[int, int, int, int]]:
     return out
 
 
+def line_probes(length: int) -> list[tuple[int, int, int, int]]:
+    """The :func:`probe_bounds` of a line for all shorter lines, each with the
+    edits that its own segments stand for."""
+    shortest = max(0, length - segment_edits(min(length, LONG - 1)))
+    by_edits = {edits: probe_bounds(length, edits) for edits in {segment_edits(n) for n in range(shortest, length + 1)}}
+    return [probe for edits, probes in by_edits.items() for probe in probes if segment_edits(probe[0]) == edits]
+
+
+def run_hashes(text: str) -> np.ndarray:
+    """One hash for each ``RUN`` characters in a row, which depends on them only and
+    mostly stays the same from one place to the next."""
+    least = np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4").astype(np.uint64) + np.uint64(1)
+    if len(least) < RUN:
+        return np.empty(0, np.int64)
+    size = 1
+    while size < GRAM:
+        step = min(size, GRAM - size)
+        least = least[:-step] * MIX ^ least[step:]
+        least ^= least >> np.uint64(32)
+        size += step
+    least *= MIX
+    size = 1
+    while size < WINDOW:
+        step = min(size, WINDOW - size)
+        least = np.minimum(least[:-step], least[step:])
+        size += step
+    return least.view(np.int64)
+
+
 def within_edits(one: str, other: str, edits: int) -> bool:
     """Whether two lines are at most ``edits`` insertions, deletions and
-    replacements apart. Bit ``i`` of a state says that the first ``i`` characters
-    of one line match what was read of the other; only bits near the diagonal
-    are kept."""
+    replacements apart. Equal ends are left out. Of the table of distances between
+    all beginnings, each column is kept as two numbers, whose bits say where it
+    rises and where it falls by one."""
     if abs(len(one) - len(other)) > edits:
         return False
+    start = len(os.path.commonprefix((one, other)))
+    one, other = one[start:][::-1], other[start:][::-1]
+    start = len(os.path.commonprefix((one, other)))
+    one, other = one[start:], other[start:]
+    if not one or not other:
+        return True
     places: dict[str, int] = {}
-    for i, c in enumerate(one, 1):
+    for i, c in enumerate(one):
         places[c] = places.get(c, 0) | 1 << i
-    states = [(1 << d + 1) - 1 for d in range(edits + 1)]
-    for j, c in enumerate(other, 1):
+    every, last = (1 << len(one)) - 1, 1 << len(one) - 1
+    rises, falls, distance = every, 0, len(one)
+    for left, c in zip(range(len(other) - 1, -1, -1), other, strict=True):
         here = places.get(c, 0)
-        band = (1 << 2 * edits + 1) - 1 << j - edits if j >= edits else (1 << j + edits + 1) - 1
-        before = states[0]
-        states[0] = before << 1 & here & band
-        for d in range(1, edits + 1):
-            old = states[d]
-            states[d] = (old << 1 & here | before | before << 1 | states[d - 1] << 1) & band
-            before = old
-        if not states[edits]:
+        same = ((here & rises) + rises ^ rises | here | falls) & every
+        up, down = falls | every & ~(same | rises), same & rises
+        distance += bool(up & last) - bool(down & last)
+        if distance - left > edits:
             return False
-    return bool(states[edits] >> len(one) & 1)
+        up, down = up << 1 | 1, down << 1
+        rises, falls = (down | ~(same | up)) & every, up & same
+    return distance <= edits
 
 
 def profile(line: str) -> int:
@@ -95,18 +154,19 @@ def profile(line: str) -> int:
     return int(counts.astype(np.uint8).view("<i8")[0])
 
 
-def close_profiles(one: Column, other: Column, edits: int) -> Column:
+def close_profiles(one: Column, other: Column, edits: Column) -> Column:
     """Whether the counts allow so few edits: one edit adds at most one character
-    to one class and takes at most one from another."""
+    to one class and takes at most one from another. Counts modulo 256 say nothing
+    about more than 127 edits."""
     more, fewer = F.lit(0), F.lit(0)
     for i in range(CLASSES):
         difference = F.shiftright(one, 8 * i).bitwiseAND(255) - F.shiftright(other, 8 * i).bitwiseAND(255)
         signed = (difference + 384) % 256 - 128
         more, fewer = more + F.greatest(signed, F.lit(0)), fewer + F.greatest(-signed, F.lit(0))
-    return F.greatest(more, fewer) <= edits
+    return (edits > 127) | (F.greatest(more, fewer) <= edits)
 
 
-def line_keys(documents: DataFrame, edits: int) -> DataFrame:
+def line_keys(documents: DataFrame) -> DataFrame:
     """Every line of at least ``SHORTEST`` characters, with its keys."""
 
     def keys(line: str, bounds: list[tuple[int, int, int, int]]) -> np.ndarray:
@@ -118,29 +178,48 @@ def line_keys(documents: DataFrame, edits: int) -> DataFrame:
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
+                hashes, end = run_hashes(text or ""), -1
                 for number, line in enumerate((text or "").split("\n")):
                     n = len(line)
+                    start, end = end + 1, end + 1 + n
                     if n < SHORTEST:
                         continue
                     if n not in bounds:
-                        own = [(n, i, a, b) for i, (a, b) in enumerate(segment_bounds(n, edits))]
-                        bounds[n] = own, probe_bounds(n, edits)
+                        own = [(n, i, a, b) for i, (a, b) in enumerate(segment_bounds(n, segment_edits(n)))]
+                        bounds[n] = own, line_probes(n)
                     key = np.uint64(xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace"))).astype(np.int64)
-                    rows.append((doc, number, key, n, profile(line), keys(line, bounds[n][0]), keys(line, bounds[n][1])))
-            yield pd.DataFrame(rows, columns=["doc_id", "line", "line_key", "chars", "profile", "segments", "probes"])
+                    runs = np.unique(hashes[start : end - RUN + 1]) if n >= LONG else None
+                    rows.append((doc, number, key, n, profile(line), keys(line, bounds[n][0]), keys(line, bounds[n][1]), runs))
+            yield pd.DataFrame(rows, columns=["doc_id", "line", "line_key", "chars", "profile", "segments", "probes", "runs"])
 
     return documents.select("doc_id", "text").where(F.col("doc_id").isNotNull()).mapInPandas(cut, LINES)
 
 
-def near_lines(lines: DataFrame, documents: DataFrame, edits: int) -> DataFrame:
-    """All pairs (``a, b``) of different line texts within ``edits`` edits."""
-    distinct = lines.groupBy("line_key").agg(*(F.first(c).alias(c) for c in ("profile", "segments", "probes")))
+def sharing_runs(lines: DataFrame) -> DataFrame:
+    """The keys of runs that different texts share, with each of these texts. Most
+    runs occur in one text only; they are left out before anything is joined."""
+    runs = lines.select(F.explode("runs").alias("key"), "line_key", "chars", "profile")
+    text = F.shiftright("line_key", 32).cast("int")
+    shared = saved(runs.groupBy("key").agg(F.min(text).alias("low"), F.max(text).alias("high")).where("low < high").select("key"))
+    return saved(runs.join(shared, "key").distinct())
+
+
+def near_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
+    """All pairs (``a, b``) of different line texts that are close."""
+    distinct = lines.groupBy("line_key").agg(*(F.first(c).alias(c) for c in ("chars", "profile", "segments", "probes")))
     distinct = saved(distinct)
-    indexed = distinct.select(F.explode("segments").alias("key"), F.col("line_key").alias("a"), F.col("profile").alias("profile_a"))
-    probing = distinct.select(F.explode("probes").alias("key"), F.col("line_key").alias("b"), F.col("profile").alias("profile_b"))
-    near = close_profiles(F.col("profile_a"), F.col("profile_b"), edits) & (F.col("a") != F.col("b"))
-    pairs = indexed.join(probing, "key").where(near).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = saved(pairs.distinct())
+
+    def keyed(keys: str, side: str) -> DataFrame:
+        return distinct.select(F.explode(keys).alias("key"), *(F.col(c).alias(f"{c}_{side}") for c in ("line_key", "chars", "profile")))
+
+    edits = F.greatest(F.lit(1), F.floor(F.least("chars_a", "chars_b") / CHARS_PER_EDIT))
+    near = (F.abs(F.col("chars_a") - F.col("chars_b")) <= edits) & close_profiles(F.col("profile_a"), F.col("profile_b"), edits)
+    by_segment = keyed("segments", "a").join(keyed("probes", "b"), "key").where(near & (F.col("line_key_a") != F.col("line_key_b")))
+    runs = sharing_runs(lines)
+    both = (runs.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("line_key", "chars", "profile"))) for side in "ab")
+    by_run = next(both).join(next(both), "key").where(near & (F.col("line_key_a") < F.col("line_key_b")))
+    pairs = by_segment.unionByName(by_run)
+    pairs = saved(pairs.select(F.least("line_key_a", "line_key_b").alias("a"), F.greatest("line_key_a", "line_key_b").alias("b")).distinct())
 
     wanted = pairs.select(F.col("a").alias("line_key")).unionByName(pairs.select(F.col("b").alias("line_key"))).distinct()
     places = lines.join(wanted, "line_key").groupBy("line_key").agg(F.min(F.struct("doc_id", "line")).alias("at"))
@@ -151,18 +230,19 @@ def near_lines(lines: DataFrame, documents: DataFrame, edits: int) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def close(one: pd.Series, other: pd.Series) -> pd.Series:
-        return pd.Series([within_edits(a or "", b or "", edits) for a, b in zip(one, other, strict=True)], dtype=bool)
+        texts = zip(one.fillna(""), other.fillna(""), strict=True)
+        return pd.Series([within_edits(a, b, allowed_edits(min(len(a), len(b)))) for a, b in texts], dtype=bool)
 
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
     return both.where(close("text_a", "text_b")).select("a", "b").distinct()
 
 
-def repeated_lines(documents: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
+def repeated_lines(documents: DataFrame) -> DataFrame:
     """For each document with repeated lines: their numbers (``removed``), the
     documents that keep the lines' first occurrence (``first_ids``), and ``links``,
-    the pairs of one of its lines and a different text within ``edits`` edits."""
-    lines = saved(line_keys(documents, edits))
-    pairs = saved(near_lines(lines, documents, edits))
+    the pairs of one of its lines and a different text close to it."""
+    lines = saved(line_keys(documents))
+    pairs = saved(near_lines(lines, documents))
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     links = both.groupBy(F.col("a").alias("line_key")).agg(F.count("*").alias("links"))
 
@@ -180,12 +260,12 @@ def repeated_lines(documents: DataFrame, edits: int = MAX_EDITS) -> DataFrame:
     )
 
 
-def with_repeated_lines(documents: DataFrame, column: str, edits: int = MAX_EDITS) -> DataFrame:
+def with_repeated_lines(documents: DataFrame, column: str) -> DataFrame:
     """Add a struct of what :func:`repeated_lines` found, and each document's text
     without these lines (``kept_text``). Null texts, and documents that consist
     mostly of repeated lines, keep their text. Rows that share an id are treated as
     one document; rows without one stay as they are."""
-    found = repeated_lines(documents, edits).select(
+    found = repeated_lines(documents).select(
         F.col("doc_id").alias(column + "_id"), F.struct("removed", "first_ids", "removed_chars", "links").alias(column)
     )
     joined = documents.join(found, documents["doc_id"] == found[column + "_id"], "left").drop(column + "_id")

@@ -45,6 +45,25 @@ def test_close_lines_share_a_segment_and_are_confirmed():
                 assert own & {(n, i, b[s:e]) for n, i, s, e in line_dedup.probe_bounds(len(b), edits)}
 
 
+def test_allowed_edits_grow_with_the_line(spark):
+    rng = random.Random(5)
+    rows, first = [], {}
+    for length in (24, 45, 62, 79, 83, 140, 300, 1500):
+        line = "".join(rng.choice("abcdefghij ") for _ in range(length))
+        most = length // 10
+        spread = [length * i // most for i in range(most)] if length < 80 else range(length // 3, length // 3 + most)
+        close = "".join("X" if i in spread else c for i, c in enumerate(line))
+        far = "".join("Y" if i in range(most + 1) else c for i, c in enumerate(line[::-1]))
+        for text in (line, close, line[::-1], far):
+            first[text] = text is not close
+            own = ["".join(rng.choice("klmnopqrst ") for _ in range(2 * length)) for _ in range(2)]
+            rows.append((len(rows), "\n".join([own[0], text, own[1]])))
+    cleaned = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, TEXTS)).collect()}
+    for i, text in rows:
+        before, line, after = text.split("\n")
+        assert cleaned[i] == (text if first[line] else f"{before}\n{after}"), (i, len(line))
+
+
 def test_repeated_lines_go_but_copies_stay_whole(spark):
     rng = random.Random(3)
     rows = []
