@@ -13,9 +13,9 @@ hashes. Long lines with an edit in every run of that length, and more than one i
 all, are not found. What meets is compared character by character.
 
 Only the first of a class of equal or nearly equal lines stays. Documents that
-would lose more than ``MOST_REMOVED`` of their text are copies of others rather
-than documents with repeated lines; they stay as they are, for near-duplicate
-detection to judge.
+would lose more than ``MOST_REMOVED`` of their text may be copies of others rather
+than documents with repeated lines. Those that near-duplicate detection links to
+another document stay as they are, for it to judge; all others lose the lines.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableload.llm.components import components
+from tableload.llm.near_duplicates import near_duplicates
 from tableload.llm.storage import read_table, saved, unused_name
 
 #: One edit is allowed for each so many characters of the shorter line.
@@ -198,10 +199,10 @@ def line_keys(documents: DataFrame) -> DataFrame:
 def sharing_runs(lines: DataFrame) -> DataFrame:
     """The keys of runs that different texts share, with each of these texts. Most
     runs occur in one text only; they are left out before anything is joined."""
-    runs = lines.select(F.explode("runs").alias("key"), "line_key", "chars", "profile")
+    runs = lines.select(F.explode("runs").alias("key"), "line_key")
     text = F.shiftright("line_key", 32).cast("int")
     shared = saved(runs.groupBy("key").agg(F.min(text).alias("low"), F.max(text).alias("high")).where("low < high").select("key"))
-    return saved(runs.join(shared, "key").distinct())
+    return runs.join(shared, "key").distinct()
 
 
 def near_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
@@ -215,7 +216,7 @@ def near_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
     edits = F.greatest(F.lit(1), F.floor(F.least("chars_a", "chars_b") / CHARS_PER_EDIT))
     near = (F.abs(F.col("chars_a") - F.col("chars_b")) <= edits) & close_profiles(F.col("profile_a"), F.col("profile_b"), edits)
     by_segment = keyed("segments", "a").join(keyed("probes", "b"), "key").where(near & (F.col("line_key_a") != F.col("line_key_b")))
-    runs = sharing_runs(lines)
+    runs = saved(sharing_runs(lines).join(distinct.select("line_key", "chars", "profile"), "line_key"))
     both = (runs.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("line_key", "chars", "profile"))) for side in "ab")
     by_run = next(both).join(next(both), "key").where(near & (F.col("line_key_a") < F.col("line_key_b")))
     pairs = by_segment.unionByName(by_run)
@@ -260,20 +261,36 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     )
 
 
+def linked_documents(documents: DataFrame) -> DataFrame:
+    """The ids of documents that have a near duplicate."""
+    found = near_duplicates(documents).select("doc_id", "component_id").distinct()
+    groups = found.groupBy("component_id").agg(F.count("*").alias("members")).where("members > 1")
+    return found.join(groups, "component_id").select("doc_id")
+
+
 def with_repeated_lines(documents: DataFrame, column: str) -> DataFrame:
     """Add a struct of what :func:`repeated_lines` found, and each document's text
-    without these lines (``kept_text``). Null texts, and documents that consist
-    mostly of repeated lines, keep their text. Rows that share an id are treated as
-    one document; rows without one stay as they are."""
-    found = repeated_lines(documents).select(
+    without these lines (``kept_text``). Null texts keep their text, and so do
+    documents that consist mostly of repeated lines and have a near duplicate among
+    the texts that are left. Rows that share an id are treated as one document; rows
+    without one stay as they are."""
+    found = saved(repeated_lines(documents).select(
         F.col("doc_id").alias(column + "_id"), F.struct("removed", "first_ids", "removed_chars", "links").alias(column)
-    )
+    ))
     joined = documents.join(found, documents["doc_id"] == found[column + "_id"], "left").drop(column + "_id")
     state = F.col(column)
-    partial = (F.size(state["removed"]) > 0) & (state["removed_chars"] <= MOST_REMOVED * F.length("text"))
+    repeated = F.size(state["removed"]) > 0
+    mostly = repeated & (state["removed_chars"] > MOST_REMOVED * F.length("text"))
     others = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(state["removed"], i))
-    kept = F.when(partial, F.array_join(others, "\n")).otherwise(F.col("text"))
-    return joined.withColumn(column, F.struct(state.alias("found"), kept.alias("kept_text")))
+    without = F.array_join(others, "\n")
+
+    # Links are sought among the texts as they will be, so that they still hold later.
+    left = joined.select("doc_id", F.when(repeated & ~mostly, without).otherwise(F.col("text")).alias("text"))
+    linked = linked_documents(saved(left)).select(F.col("doc_id").alias(column + "_id"))
+    judged = joined.join(linked, joined["doc_id"] == linked[column + "_id"], "left")
+    stays = mostly & F.col(column + "_id").isNotNull()
+    kept = F.when(repeated & ~stays, without).otherwise(F.col("text"))
+    return judged.withColumn(column, F.struct(state.alias("found"), kept.alias("kept_text"))).drop(column + "_id")
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:

@@ -84,6 +84,15 @@ def test_repeated_lines_go_but_copies_stay_whole(spark):
     assert line_dedup.without_repeated_lines(documents.limit(0)).count() == 0
 
 
+def test_pages_of_boilerplate_from_several_sources_lose_it(spark):
+    rng = random.Random(8)
+    sources = [["".join(rng.choice("abcdef ") for _ in range(70)) for _ in range(5)] for _ in range(3)]
+    mixed = [sources[0][1], "a line of its own, found nowhere else", sources[1][2], sources[2][3]]
+    rows = [*enumerate("\n".join(lines) for lines in sources), (3, "\n".join(mixed)), (4, "\n".join(sources[0]))]
+    cleaned = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, TEXTS)).collect()}
+    assert cleaned == dict(rows) | {3: mixed[1]}
+
+
 def word_sets(rows):
     for i, text in rows:
         lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
