@@ -13,6 +13,8 @@ the window groups stay as small as a file's layout.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -59,16 +61,19 @@ def compare_layouts(incoming: DataFrame, reference: DataFrame, keys: list[str])
     )
 
 
-def compare_schemas(incoming, reference, ignore: tuple[str, ...] = ()) -> list[tuple[str, str, str | None, str | None]]:
+def compare_schemas(incoming, reference, unordered: Iterable[str] = ()) -> list[tuple[str, str, str | None, str | None]]:
     """Driver-side comparison of two small schemas (a file's and a table's).
 
     Same rules as :func:`compare_layouts`; returns ``(column, change,
     source_type, target_type)`` tuples.  Used inside a job, where both
-    layouts are already on the driver as analysed schemas.
+    layouts are already on the driver as analysed schemas.  The place of
+    ``unordered`` columns, such as partition columns, doesn't count.
     """
-    src = [(f.name, f.dataType.simpleString()) for f in incoming.fields if f.name not in ignore]
-    tgt = [(f.name, f.dataType.simpleString()) for f in reference.fields if f.name not in ignore]
-    return compare_layout_lists(src, tgt)
+    loose = set(unordered)
+    src = [(f.name, f.dataType.simpleString()) for f in incoming.fields]
+    tgt = [(f.name, f.dataType.simpleString()) for f in reference.fields]
+    ordered = compare_layout_lists([c for c in src if c[0] not in loose], [c for c in tgt if c[0] not in loose])
+    return ordered + [f for f in compare_layout_lists(src, tgt) if f[0] in loose and f[1] != "moved"]
 
 
 def compare_layout_lists(src: list, tgt: list) -> list[tuple[str, str, str | None, str | None]]:

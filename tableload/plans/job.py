@@ -18,8 +18,6 @@ in the target are logged without being written again.
 from __future__ import annotations
 
 import datetime as dt
-import json
-import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,14 +32,15 @@ from tableload.errors import (
     ColumnDropped,
     TableExists,
 )
-from tableload.operators.layouts import compare_layout_lists, compare_schemas
+from tableload.operators.layouts import compare_schemas
 from tableload.operators.joins import join_lookup
 from tableload.operators.marks import table_mark
 from tableload.operators.transforms import apply_transforms
 from tableload.plans.sinks import (
     TableRef,
+    add_file,
     count_reads,
-    insert_rows,
+    partition_columns,
     reconcile,
     require_database,
     table_exists,
@@ -49,14 +48,14 @@ from tableload.plans.sinks import (
 )
 from tableload.sources.listing import glob_escape, list_folder, loadable
 from tableload.session import stable
-from tableload.sources.footers import footer_frame
+from tableload.sources.footers import StoredLayout, distinct_layouts, stored_files
 from tableload.sources.listing import qualified
 from tableload.sources.scans import (
     SELF_DESCRIBING,
-    entry_name_from_file_path,
     entry_of_file,
     read_deliveries,
     read_source,
+    with_origin,
 )
 
 
@@ -141,13 +140,15 @@ def select_entries(
         else:
             chosen = listing.where((F.col("path") == F.lit(stats["top"])) & ok)
     elif repair:
+        below = listing.where(ok & (name <= F.lit(mark)))
+        if not table_exists(spark, log_ref(cfg)):
+            return below.select("name", "path", "size")
         logged = (
             spark.table(log_ref(cfg).name)
             .where(F.col(cfg.log_file_field).isNotNull())
             .select(F.col(cfg.log_file_field).alias("f"))
             .distinct()
         )
-        below = listing.where(ok & (name <= F.lit(mark)))
         chosen = below.join(logged, below["name"] == logged["f"], "left_anti").join(
             logged, below["path"] == logged["f"], "left_anti"
         )
@@ -156,25 +157,17 @@ def select_entries(
     return chosen.select("name", "path", "size")
 
 
-def audit_layouts(footers: DataFrame) -> T.StructType:
-    """Every file's stored layout against the batch's first file, whose
-    columns are returned as the layout to read the batch with.
-
-    Only the distinct layouts of the batch (usually one) reach the driver,
-    each with the least file name using it.
-    """
-    groups = (
-        footers.groupBy("layout").agg(F.min("name").alias("first_name")).collect()
-    )
-    groups = sorted(groups, key=lambda g: g["first_name"])
-    reference = [tuple(x) for x in json.loads(groups[0]["layout"])]
-    for g in groups[1:]:
-        layout = [tuple(x) for x in json.loads(g["layout"])]
+def audit_layouts(layouts: list[StoredLayout]) -> StoredLayout:
+    """Compare each distinct layout of the batch with that of its first file, which is
+    returned as the layout to read the batch with."""
+    first = layouts[0]
+    loose = {c for layout in layouts for c in layout.folder_columns}
+    for layout in layouts[1:]:
         raise_drift(
-            compare_layout_lists(layout, reference),
-            f"file {g['first_name']} against {groups[0]['first_name']}",
+            compare_schemas(layout.columns, first.columns, unordered=loose),
+            f"file {layout.first_name} against {first.first_name}",
         )
-    return T.StructType([T.StructField(name, T.DataType.fromDDL(kind)) for name, kind in reference])
+    return first
 
 
 def append_log(
@@ -186,7 +179,8 @@ def append_log(
     """Append one row per loaded file (``counts``: ``name, n``).
 
     Creates the log table when absent.  The rows are written as a
-    DataFrame; they never pass through the driver.
+    DataFrame; they never pass through the driver.  They arrive as one file, so
+    other jobs and processes may append to the same log at the same time.
     """
     now = dt.datetime.now(dt.timezone.utc)
     rows = counts.select(
@@ -197,15 +191,9 @@ def append_log(
         F.lit(run_id).cast("bigint").alias("run_id"),
     )
     ref = log_ref(cfg)
-    # Jobs of one process take turns: two writes into one table at a time would
-    # share its folder for uncommitted files.
-    with _LOG_APPEND:
-        if not table_exists(spark, ref):
-            spark.createDataFrame([], rows.schema).write.format("parquet").saveAsTable(ref.name)
-        insert_rows(rows, ref)
-
-
-_LOG_APPEND = threading.Lock()
+    if not table_exists(spark, ref):
+        spark.createDataFrame([], rows.schema).write.format("parquet").mode("ignore").saveAsTable(ref.name)
+    add_file(rows, ref)
 
 
 def _stripped(name: str) -> str:
@@ -268,23 +256,22 @@ def _load(spark, cfg, target, existed, mark, listing, result,
     selected = select_entries(spark, cfg, listing, mark, repair=repair_skipped)
     # A snapshot is one unit (the folder), written once whatever the mode.
     whole_folder = cfg.read_mode == "snapshot" and not keep_source_file
-    footers = None
-    if cfg.src_format in SELF_DESCRIBING:
-        footers = footer_frame(spark, cfg.src_format, cfg.src_path, selected).persist()
+    stored = None
+    if cfg.src_format in SELF_DESCRIBING or _has_header(cfg):
+        stored = stored_files(spark, cfg.src_format, cfg.src_path, selected, cfg.read_options).persist()
     try:
-        if footers is not None:
-            summary = footers.agg(
-                F.count(F.lit(1)).alias("files"), F.max("name").alias("last")
-            ).first()
-        else:
-            summary = selected.agg(
-                F.count(F.lit(1)).alias("files"), F.max("name").alias("last")
-            ).first()
+        summary = selected.agg(F.count(F.lit(1)).alias("files"), F.max("name").alias("last")).first()
         if not summary["files"]:
             return result
-        stored = audit_layouts(footers) if footers is not None else None
-        schema = read_schema or stored
-        if schema is None and cfg.src_format == "json" and existed:
+        schema, in_folders = read_schema, []
+        if stored is not None:
+            layout = audit_layouts(distinct_layouts(spark, cfg.src_format, cfg.src_path, stored, cfg.read_options))
+            in_folders = layout.folder_columns
+            if schema is None and cfg.src_format in SELF_DESCRIBING:
+                schema = layout.schema
+            elif schema is None and existed:
+                schema = _typed_like(layout.schema, spark.table(target.name).schema)
+        elif schema is None and cfg.src_format == "json" and existed:
             schema = T.StructType(
                 [f for f in spark.table(target.name).schema.fields if f.name != "source_file"]
             )
@@ -326,13 +313,13 @@ def _load(spark, cfg, target, existed, mark, listing, result,
         def batch_frame(paths):
             if paths is not None:
                 return read_deliveries(
-                    spark, cfg.src_format, cfg.src_path, paths, cfg.read_options, schema
+                    spark, cfg.src_format, cfg.src_path, paths, cfg.read_options, schema, in_folders
                 )
-            df = _read_folder(spark, cfg.src_format, cfg.src_path, cfg.read_options, schema)
+            df = _read_folder(spark, cfg.src_format, cfg.src_path, cfg.read_options, schema, in_folders)
             return join_lookup(df if wanted is None else df.where(wanted), batch_names, "source_file", "left_semi")
 
-        if footers is not None:
-            counts = footers.select("name", F.col("num_rows").alias("n"))
+        if stored is not None and not stored.where("num_rows is null").limit(1).count():
+            counts = stored.groupBy("name").agg(F.sum("num_rows").alias("n"))
         else:
             scanned = batch_frame(names)
             per_file = scanned.groupBy("source_file").agg(F.count(F.lit(1)).alias("n"))
@@ -342,8 +329,7 @@ def _load(spark, cfg, target, existed, mark, listing, result,
                 .select("name", F.coalesce("n", F.lit(0)).alias("n"))
             )
 
-        before = spark.table(target.name).count() if existed else 0
-        pre = 0
+        rows_read = 0
         if not by_name or to_write:
             raw = batch_frame(to_write)
             written = counts
@@ -362,7 +348,11 @@ def _load(spark, cfg, target, existed, mark, listing, result,
             transformed = apply_transforms(shaped, cfg.transforms)
             if existed and not cfg.overwrite_schema:
                 raise_drift(
-                    compare_schemas(transformed.schema, spark.table(target.name).schema),
+                    compare_schemas(
+                        transformed.schema,
+                        spark.table(target.name).schema,
+                        unordered=[*in_folders, *partition_columns(spark, target)],
+                    ),
                     f"batch against {target.name}",
                 )
             write_mode = "overwrite" if mode == "overwrite" else "append"
@@ -378,28 +368,37 @@ def _load(spark, cfg, target, existed, mark, listing, result,
                 observation=obs,
                 expected=expected,
             )
-            pre = res.rows_read
+            rows_read = res.rows_read
             result.written = True
-            after = spark.table(target.name).count()
-            post = after if mode == "overwrite" else after - before
-            rec = reconcile(pre, post)
+            rec = reconcile(res.rows_read, res.rows_landed)
             result.pre_load_cnt = rec["pre_load_cnt"]
             result.post_load_cnt = rec["post_load_cnt"]
             result.difference = rec["difference"]
 
         append_log(spark, cfg, counts, run_id)
         result.files_loaded = int(summary["files"])
-        result.rows_loaded = pre
+        result.rows_loaded = rows_read
         result.loaded_files = names or []
         if cfg.read_mode == "incremental" and not repair_skipped:
             result.mark = max(mark or "", summary["last"])
         return result
     finally:
-        if footers is not None:
-            footers.unpersist()
+        if stored is not None:
+            stored.unpersist()
+
+
+def _has_header(cfg: JobConfig) -> bool:
+    options = {k.lower(): str(v).lower() for k, v in (cfg.read_options or {}).items()}
+    return cfg.src_format == "csv" and options.get("header") == "true"
 
 
-def _read_folder(spark: SparkSession, fmt: str, folder: str, options: dict, schema) -> DataFrame:
+def _typed_like(columns: T.StructType, table: T.StructType) -> T.StructType:
+    """The columns of a text file, each with the type it has in the table."""
+    types = {f.name: f.dataType for f in table.fields}
+    return T.StructType([T.StructField(c.name, types.get(c.name, c.dataType)) for c in columns.fields])
+
+
+def _read_folder(spark: SparkSession, fmt: str, folder: str, options: dict, schema, in_folders=()) -> DataFrame:
     """Every data file below ``folder`` in one scan, tagged with its entry.
 
     Spark lists the folder itself (in parallel for large trees) and skips
@@ -407,9 +406,7 @@ def _read_folder(spark: SparkSession, fmt: str, folder: str, options: dict, sche
     """
     base = folder.rstrip("/")
     opts = {**(options or {}), "recursiveFileLookup": "true"}
-    return read_source(spark, fmt, glob_escape(base), opts, schema).withColumn(
-        "source_file", entry_name_from_file_path(qualified(spark, base))
-    )
+    return with_origin(read_source(spark, fmt, glob_escape(base), opts, schema), qualified(spark, base), list(in_folders))
 
 
 def deep_clone(

@@ -14,8 +14,7 @@ when the staged row count equals the rows read is the batch published:
                           dropped, so its rows can be recovered at any point.
 
 External overwrites rewrite the location through Spark and are not atomic.
-Stream batches are moved file by file instead, so that their names tell a
-replay what has landed.
+Stream batches are moved file by file instead, so that a stopped move can go on.
 Nothing outside the run's own staging table is ever deleted, except what an
 overwrite replaces.
 """
@@ -79,39 +78,45 @@ def table_location(spark: SparkSession, ref: TableRef) -> str:
     raise RuntimeError(f"no location for {ref.name}")
 
 
-def _fs(spark: SparkSession, path: str):
-    return filesystem(spark, path)
+def table_format(spark: SparkSession, ref: TableRef) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {ref.name}").collect()
+    return next(r["data_type"] for r in rows if r["col_name"] == "Provider")
+
+
+def partition_columns(spark: SparkSession, ref: TableRef) -> list[str]:
+    name = ".".join(p for p in (ref.catalog, ref.schema, ref.table) if p)
+    return [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
 
 
-def move_data_files(spark: SparkSession, src_dir: str, dst_dir: str, prefix: str = "") -> int:
-    """Move the data files of ``src_dir`` into ``dst_dir``.
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files below ``source`` to the same places below ``target``.
 
-    Within one file system each move is a rename; across file systems (a
-    staging folder in the warehouse, an external location elsewhere) the
-    file is copied and its staged copy removed.  ``prefix`` is put before
-    each moved file's name, to tag its origin.
+    A file appears in ``target`` whole or not at all, and can be taken up again after a
+    stop: what has been moved is no longer in ``source``.
     """
-    jvm = spark._jvm
-    sp, sfs = _fs(spark, src_dir)
-    dp, dfs = _fs(spark, dst_dir)
-    if not dfs.exists(dp):
-        dfs.mkdirs(dp)
-    same_fs = sfs.getUri().equals(dfs.getUri())
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    root, from_fs = filesystem(spark, source)
+    top, to_fs = filesystem(spark, target)
+    same = from_fs.getUri().equals(to_fs.getUri())
     conf = spark._jsc.hadoopConfiguration()
-    moved = 0
-    for st in sfs.listStatus(sp):
-        name = st.getPath().getName()
-        if st.isDirectory() or name.startswith("_") or name.startswith("."):
+    base = from_fs.getFileStatus(root).getPath().toString()
+    files = from_fs.listFiles(root, True)
+    while files.hasNext():
+        found = files.next().getPath()
+        below = found.toString()[len(base) :].lstrip("/")
+        if below.rsplit("/", 1)[-1].startswith(("_", ".")):
             continue
-        target = jvm.org.apache.hadoop.fs.Path(dp.toString().rstrip("/") + "/" + prefix + name)
-        if same_fs:
-            ok = sfs.rename(st.getPath(), target)
-        else:
-            ok = jvm.org.apache.hadoop.fs.FileUtil.copy(sfs, st.getPath(), dfs, target, True, conf)
-        if not ok:
-            raise RuntimeError(f"could not move {name} into {dst_dir}")
-        moved += 1
-    return moved
+        place = path(f"{top.toString().rstrip('/')}/{below}")
+        to_fs.mkdirs(place.getParent())
+        moved = found
+        if not same and not to_fs.exists(place):
+            # Copied under a hidden name first, so that no reader sees half a file.
+            moved = path(place.getParent(), f"_{place.getName()}")
+            spark._jvm.org.apache.hadoop.fs.FileUtil.copy(from_fs, found, to_fs, moved, False, True, conf)
+        if not to_fs.exists(place) and not to_fs.rename(moved, place):
+            raise RuntimeError(f"could not move {below} into {target}")
+        if not same:
+            from_fs.delete(found, False)
 
 
 @dataclass
@@ -146,23 +151,35 @@ def drop_table(spark: SparkSession, ref: TableRef) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {ref.name}")
 
 
-def has_files_with_prefix(spark: SparkSession, folder: str, prefix: str) -> bool:
-    """True when ``folder`` holds a file whose name starts with ``prefix``."""
-    hp, fs = _fs(spark, folder)
-    if not fs.exists(hp):
-        return False
-    return any(st.getPath().getName().startswith(prefix) for st in fs.listStatus(hp))
+def rows_for(df: DataFrame, target: TableRef) -> DataFrame:
+    """``df`` with the columns of the table, by name. Columns that only the table has
+    become NULL."""
+    fields = df.sparkSession.table(target.name).schema.fields
+    given = {c.lower() for c in df.columns}
+    return df.select(
+        *[F.col(f"`{f.name}`") if f.name.lower() in given else F.lit(None).cast(f.dataType).alias(f.name) for f in fields]
+    )
 
 
 def insert_rows(df: DataFrame, target: TableRef) -> None:
-    """Append rows to a table by column name, whatever its format and partitions.
-    Columns that only the table has become NULL."""
-    fields = df.sparkSession.table(target.name).schema.fields
-    given = {c.lower() for c in df.columns}
-    values = [
-        F.col(f"`{f.name}`") if f.name.lower() in given else F.lit(None).cast(f.dataType).alias(f.name) for f in fields
-    ]
-    df.select(*values).write.insertInto(target.name)
+    """Append rows to a table by column name, whatever its format and partitions."""
+    rows_for(df, target).write.insertInto(target.name)
+
+
+def add_file(df: DataFrame, target: TableRef) -> None:
+    """Append a small number of rows to an unpartitioned table as one file.
+
+    The file is written to a folder of its own inside the table's and then moved out of
+    it, so that any number of processes can append at the same time.
+    """
+    spark = df.sparkSession
+    location = table_location(spark, target)
+    own = f"{location.rstrip('/')}/_adding-{uuid.uuid4().hex}"
+    rows_for(df, target).coalesce(1).write.format(table_format(spark, target)).save(own)
+    move_files(spark, own, location)
+    folder, fs = filesystem(spark, own)
+    fs.delete(folder, True)
+    spark.sql(f"REFRESH TABLE {target.name}")
 
 
 def publish(
@@ -172,7 +189,6 @@ def publish(
     mode: str,
     fmt: str,
     external_location: str | None = None,
-    prefix: str = "",
 ) -> None:
     """Make the staged rows the target's (see the module docstring)."""
     exists = table_exists(spark, target)
@@ -192,10 +208,7 @@ def publish(
         spark.sql(f"ALTER TABLE {staging.name} RENAME TO {target.short_name}")
         drop_table(spark, aside)
         return
-    if prefix:
-        move_data_files(spark, table_location(spark, staging), table_location(spark, target), prefix)
-    else:
-        insert_rows(spark.table(staging.name), target)
+    insert_rows(spark.table(staging.name), target)
     drop_table(spark, staging)
     spark.sql(f"REFRESH TABLE {target.name}")
 

@@ -1,147 +1,132 @@
-"""Stored layouts of many files, read in one distributed job.
+"""Stored layouts of many files: which columns each file has, and how many rows.
 
-Each task opens the footers of its share of the files with Arrow and
-returns ``(path, layout)``, where the layout is a list of ``[name, type]``
-pairs in Spark's type names.  Files written by Spark carry their Spark
-schema in the footer and it is used as is; otherwise Arrow types are mapped.
-A folder delivery is represented by its first data file.
+One job opens every file's footer, or a text file's header line, with Arrow and reports
+it as it is stored. Most batches have one or two distinct layouts; Spark's own reader
+then looks at one file of each, so column types are those the batch is read with,
+whatever the format. Storage that Arrow can't open is left to Spark's reader alone,
+which looks at each file.
+
+A folder delivery counts as one entry. Columns kept in its subfolders' names, as in
+``company_code=007/``, belong to its layout and are always text.
 """
 
 from __future__ import annotations
 
-import json
+import posixpath
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tableload.sources.listing import qualified
+from tableload.sources.listing import arrow_can_open, arrow_filesystem, glob_escape, qualified
+from tableload.sources.scans import entry_of_file, folder_columns, path_below, read_source
 
 SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
+STORED = "name string, layout string, sample string, num_rows bigint"
 
 
-def _arrow_type_name(t) -> str:
-    import pyarrow as pa
-
-    if pa.types.is_string(t) or pa.types.is_large_string(t):
-        return "string"
-    if pa.types.is_boolean(t):
-        return "boolean"
-    if pa.types.is_int8(t):
-        return "tinyint"
-    if pa.types.is_int16(t):
-        return "smallint"
-    if pa.types.is_int32(t):
-        return "int"
-    if pa.types.is_int64(t):
-        return "bigint"
-    if pa.types.is_float32(t):
-        return "float"
-    if pa.types.is_float64(t):
-        return "double"
-    if pa.types.is_date32(t):
-        return "date"
-    if pa.types.is_timestamp(t):
-        return "timestamp" if t.tz is not None else "timestamp_ntz"
-    if pa.types.is_decimal(t):
-        return f"decimal({t.precision},{t.scale})"
-    if pa.types.is_binary(t) or pa.types.is_large_binary(t):
-        return "binary"
-    if pa.types.is_list(t) or pa.types.is_large_list(t):
-        return f"array<{_arrow_type_name(t.value_type)}>"
-    if pa.types.is_map(t):
-        return f"map<{_arrow_type_name(t.key_type)},{_arrow_type_name(t.item_type)}>"
-    if pa.types.is_struct(t):
-        inner = ",".join(f"{f.name}:{_arrow_type_name(f.type)}" for f in t)
-        return f"struct<{inner}>"
-    return str(t)
-
-
-def _open(uri: str):
-    import pyarrow.fs as pafs
+@dataclass
+class StoredLayout:
+    """The columns of some files of a batch, and the least name among these files."""
+
+    first_name: str
+    schema: T.StructType
+    folder_columns: list[str]
 
-    if uri.startswith("file:"):
-        path = uri[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-        return pafs.LocalFileSystem(), path
-    fs, path = pafs.FileSystem.from_uri(uri)
-    return fs, path
+    @property
+    def columns(self) -> T.StructType:
+        return T.StructType(self.schema.fields + [T.StructField(c, T.StringType()) for c in self.folder_columns])
 
 
 def _data_files(fs, path: str) -> list[str]:
+    """The data files of an entry, relative to it; just '' for a file."""
     import pyarrow.fs as pafs
 
-    info = fs.get_file_info(path)
-    if info.type != pafs.FileType.Directory:
-        return [path]
-    files = sorted(
-        i.path
-        for i in fs.get_file_info(pafs.FileSelector(path))
-        if i.type == pafs.FileType.File
-        and i.size > 0
-        and not i.base_name.startswith(("_", "."))
-    )
+    if fs.get_file_info(path).type != pafs.FileType.Directory:
+        return [""]
+    found = fs.get_file_info(pafs.FileSelector(path, recursive=True))
+    below = [(posixpath.relpath(i.path, path), i) for i in found if i.type == pafs.FileType.File and i.size > 0]
+    files = sorted(p for p, _ in below if not any(part.startswith(("_", ".")) for part in p.split("/")))
     if not files:
         raise FileNotFoundError(f"no data file in {path}")
     return files
 
 
-def _schema_and_rows(fs, path: str, fmt: str):
-    with fs.open_input_file(path) as fh:
+def _stored(fs, path: str, fmt: str) -> tuple[str, int | None]:
+    """A file's layout as it is stored, and its rows if the file tells."""
+    if fmt == "csv":
+        with fs.open_input_stream(path) as stream:
+            head = b""
+            while b"\n" not in head and (more := stream.read(1 << 16)):
+                head += more
+        return head.split(b"\n", 1)[0].rstrip(b"\r").decode("latin-1"), None
+    with fs.open_input_file(path) as file:
         if fmt == "orc":
             import pyarrow.orc as orc
 
-            f = orc.ORCFile(fh)
-            return f.schema, f.nrows
+            stored = orc.ORCFile(file)
+            return str(stored.schema.remove_metadata()), stored.nrows
         import pyarrow.parquet as pq
 
-        meta = pq.read_metadata(fh)
-        return meta.schema.to_arrow_schema(), meta.num_rows
-
-
-def _footer(uri: str, fmt: str) -> tuple[list, int]:
-    """Layout of the entry's first data file and rows over all its files."""
-    fs, path = _open(uri)
-    files = _data_files(fs, path)
-    schema, rows = _schema_and_rows(fs, files[0], fmt)
-    for other in files[1:]:
-        rows += _schema_and_rows(fs, other, fmt)[1]
-    meta = schema.metadata or {}
-    if SPARK_SCHEMA_KEY in meta:
-        from pyspark.sql.types import StructType
-
-        st = StructType.fromJson(json.loads(meta[SPARK_SCHEMA_KEY]))
-        return [[f.name, f.dataType.simpleString()] for f in st.fields], rows
-    return [[f.name, _arrow_type_name(f.type)] for f in schema], rows
+        meta = pq.read_metadata(file)
+        spark_schema = (meta.metadata or {}).get(SPARK_SCHEMA_KEY, b"").decode()
+        return f"{meta.schema}{spark_schema}".split("\n", 1)[-1], meta.num_rows
 
 
-def _read_named_footers(fmt: str):
+def _read_stored(fmt: str):
     def run(batches):
-        for pdf in batches:
+        for batch in batches:
             out = []
-            for name, p in zip(pdf["name"], pdf["path"]):
-                layout, rows = _footer(p, fmt)
-                out.append((name, json.dumps(layout), rows))
-            yield pd.DataFrame(out, columns=["name", "layout", "num_rows"])
+            for name, uri in zip(batch["name"], batch["path"]):
+                fs, path = arrow_filesystem(uri)
+                for below in _data_files(fs, path):
+                    layout, rows = _stored(fs, posixpath.join(path, below) if below else path, fmt)
+                    out.append((name, f"{folder_columns(below)}{layout}", below, rows))
+            yield pd.DataFrame(out, columns=["name", "layout", "sample", "num_rows"]).astype({"num_rows": "Int64"})
 
     return run
 
 
-def footer_frame(spark: SparkSession, fmt: str, folder: str, entries) -> "DataFrame":
-    """``name, layout, num_rows`` for the entries (a DataFrame with ``name``).
+def stored_files(spark: SparkSession, fmt: str, folder: str, entries: DataFrame, options: dict) -> DataFrame:
+    """``name, layout, sample, num_rows`` for each data file of the entries.
 
-    The entries never leave the executors: footers are read where the
-    entry rows are, and the result stays a DataFrame.  ``layout`` is a JSON
-    list of ``[column, type]`` pairs, so equal layouts compare equal.
+    ``layout`` is equal for files stored alike, ``sample`` the file's path below its entry
+    and ``num_rows`` null where only a scan can tell.
     """
-    from pyspark.sql import functions as F
+    base = qualified(spark, folder.rstrip("/"))
+    if arrow_can_open(base):
+        paths = entries.select("name", F.concat(F.lit(base + "/"), F.regexp_replace("name", "/$", "")).alias("path"))
+        parts = max(1, spark.sparkContext.defaultParallelism * 2)
+        return paths.repartition(parts).mapInPandas(_read_stored(fmt), STORED)
+    listed = read_source(spark, "binaryFile", glob_escape(base), {"recursiveFileLookup": "true"}).where("length > 0")
+    below = F.regexp_extract(path_below(base), "^[^/]*/(.*)$", 1)
+    files = listed.select(entry_of_file(base).alias("name"), below.alias("sample"))
+    files = files.join(entries.select("name"), "name", "left_semi")
+
+    def look(row) -> tuple:
+        schema = _schema_of(spark, fmt, base, row["name"], row["sample"], options)
+        return row["name"], f"{folder_columns(row['sample'])}{schema.json()}", row["sample"], None
+
+    with ThreadPoolExecutor(16) as pool:
+        return spark.createDataFrame(list(pool.map(look, files.toLocalIterator())), STORED)
+
+
+def _schema_of(spark: SparkSession, fmt: str, base: str, name: str, sample: str, options: dict) -> T.StructType:
+    path = f"{base}/{name.rstrip('/')}" + (f"/{sample}" if sample else "")
+    alone = {**options, "recursiveFileLookup": "true"}
+    if fmt == "csv":
+        alone["inferSchema"] = "false"
+    return read_source(spark, fmt, glob_escape(path), alone).schema
+
 
+def distinct_layouts(spark: SparkSession, fmt: str, folder: str, files: DataFrame, options: dict) -> list[StoredLayout]:
+    """The different layouts among ``stored_files``, in order of the first file's name."""
     base = qualified(spark, folder.rstrip("/"))
-    paths = entries.select(
-        "name",
-        F.concat(F.lit(base + "/"), F.regexp_replace("name", "/$", "")).alias("path"),
-    )
-    parts = max(1, spark.sparkContext.defaultParallelism * 2)
-    return paths.repartition(parts).mapInPandas(
-        _read_named_footers(fmt), "name string, layout string, num_rows bigint"
-    )
+    firsts = files.groupBy("layout").agg(F.min(F.struct("name", "sample")).alias("first")).select("first.*").collect()
+    return [
+        StoredLayout(name, _schema_of(spark, fmt, base, name, sample, options), folder_columns(sample))
+        for name, sample in sorted(map(tuple, firsts))
+    ]

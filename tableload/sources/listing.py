@@ -73,6 +73,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return hp.makeQualified(fs.getUri(), fs.getWorkingDirectory()).toString()
 
 
+def arrow_filesystem(uri: str):
+    """Arrow's file system for ``uri``, and the path in it."""
+    import pyarrow.fs as pafs
+
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
+    return pafs.FileSystem.from_uri(uri)
+
+
 def _list_with_arrow(batches):
     """Task body: list each folder of the batch with Arrow's file systems."""
     import pandas as pd
@@ -81,12 +90,7 @@ def _list_with_arrow(batches):
     for pdf in batches:
         out = []
         for base, uri in zip(pdf["base"], pdf["uri"]):
-            if uri.startswith("file:"):
-                fs, root = pafs.LocalFileSystem(), uri[len("file:"):]
-                while root.startswith("//"):
-                    root = root[1:]
-            else:
-                fs, root = pafs.FileSystem.from_uri(uri)
+            fs, root = arrow_filesystem(uri)
             info = fs.get_file_info(root)
             if info.type != pafs.FileType.Directory:
                 continue
@@ -118,13 +122,9 @@ def _list_with_hadoop(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, LISTING_SCHEMA)
 
 
-def _arrow_can_open(uri: str) -> bool:
-    if uri.startswith("file:"):
-        return True
+def arrow_can_open(uri: str) -> bool:
     try:
-        import pyarrow.fs as pafs
-
-        pafs.FileSystem.from_uri(uri)
+        arrow_filesystem(uri)
         return True
     except Exception:
         return False
@@ -140,7 +140,7 @@ def list_folder(spark: SparkSession, path: str) -> DataFrame:
     """
     base = path.rstrip("/")
     uri = qualified(spark, base)
-    if not _arrow_can_open(uri):
+    if not arrow_can_open(uri):
         return _list_with_hadoop(spark, path)
     seed = spark.createDataFrame([(base, uri)], "base string, uri string")
     return seed.mapInPandas(_list_with_arrow, LISTING_SCHEMA)

@@ -86,6 +86,28 @@ def entry_of_file(root_uri: str) -> Column:
     return F.concat(F.split(rel, "/", 2)[0], F.when(rel.contains("/"), F.lit("/")).otherwise(F.lit("")))
 
 
+def folder_columns(path: str) -> list[str]:
+    """The columns that the subfolders of a file's path below its entry name."""
+    return [part.split("=", 1)[0] for part in path.split("/")[:-1] if "=" in part]
+
+
+def folder_value(root_uri: str, column: str) -> Column:
+    """A column's value from the subfolder ``column=value``, as its exact text.
+
+    Characters that folder names can't hold are escaped in them and restored here. An
+    empty value and the name that Spark gives to nulls are null.
+    """
+    stored = F.regexp_extract(path_below(root_uri), rf"/\Q{column}\E=([^/]*)/", 1)
+    text = F.coalesce(F.try_url_decode(F.replace(stored, F.lit("+"), F.lit("%2B"))), stored)
+    return F.when(~stored.isin("", "__HIVE_DEFAULT_PARTITION__"), text)
+
+
+def with_origin(df: DataFrame, root_uri: str, columns: list[str]) -> DataFrame:
+    """Add the columns kept in subfolders' names, and each row's entry as ``source_file``."""
+    kept = {column: folder_value(root_uri, column) for column in columns}
+    return df.withColumns({**kept, "source_file": entry_name_from_file_path(root_uri)})
+
+
 def read_deliveries(
     spark: SparkSession,
     fmt: str,
@@ -93,10 +115,12 @@ def read_deliveries(
     names: list[str],
     options: dict | None = None,
     schema: T.StructType | str | None = None,
+    columns_in_folders: list[str] | None = None,
 ) -> DataFrame:
     """Read the given entries of ``folder`` in one scan, adding ``source_file``."""
     base = folder.rstrip("/")
     paths = [glob_escape(f"{base}/{n.rstrip('/')}") for n in names]
+    if columns_in_folders:
+        options = {**(options or {}), "recursiveFileLookup": "true"}
     df = read_source(spark, fmt, paths, options, schema)
-    root_uri = qualified(spark, base)
-    return df.withColumn("source_file", entry_name_from_file_path(root_uri))
+    return with_origin(df, qualified(spark, base), columns_in_folders or [])

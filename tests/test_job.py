@@ -302,7 +302,7 @@ def test_replayed_stream_batch_lands_once(spark, workdir):
 
     land, doc = make_job(workdir, spark)
     cfg = JobConfig.from_dict(doc)
-    write_batch = _batch_writer(cfg, "stest")
+    write_batch = _batch_writer(cfg, os.path.join(workdir, "journal"))
     batch = spark.createDataFrame([(1, "a", "2024-01-01"), (2, "b", None)], "id bigint, code string, day string")
     write_batch(batch, 0)
     write_batch(batch, 0)  # the same batch again, as after a restart
