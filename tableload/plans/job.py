@@ -153,7 +153,8 @@ def select_entries(
             logged, below["path"] == logged["f"], "left_anti"
         )
     else:
-        chosen = listing.where(ok & (name > F.lit(mark)))
+        # A folder whose name was logged without its slash is logged, too.
+        chosen = listing.where(ok & (name > F.lit(mark)) & (name != F.lit(f"{mark}/")))
     return chosen.select("name", "path", "size")
 
 

@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableload.functions.names import DEFAULT_MARK_SUFFIX
+from tableload.operators.entries import rows_per_file
+from tableload.operators.layouts import compare_layouts
 from tableload.plans.common import CONFIG_CTES, Inputs
 from tableload.plans.landing import late_skipped_entries
+from tableload.sources.metadata import LoaderTables
 
 
 def log_count_check(spark: SparkSession, root: str) -> DataFrame:
@@ -289,3 +292,62 @@ SELECT a.run_id, a.config_id, a.started_at,
           WHERE b.config_id = a.config_id AND b.started_at > a.started_at), false) AS recovered
 FROM job_runs a WHERE a.ended_at IS NULL
 """
+
+
+def load_audit_by_run(spark: SparkSession, root: str) -> DataFrame:
+    """What each loader run selected, read and landed, and how far its files' layouts
+    differ from its target's.
+
+    A run's files are those its log rows name, by base name; repeated log rows count once.
+    """
+    t = LoaderTables(spark, root)
+    logged = t.ingestion_log.where(F.col("run_id").isNotNull()).distinct()
+    landed = logged.groupBy("run_id").agg(F.sum("row_count").alias("rows_landed"))
+    base_name = F.regexp_replace(F.regexp_replace("file_name", "/$", ""), "(?s)^.*/", "")
+    files = logged.where(F.col("file_name").isNotNull()).select("run_id", base_name.alias("source_file")).distinct()
+    files = files.join(t.job_runs.select("run_id", "config_id"), "run_id")
+
+    columns = ["position", "column_name", "data_type"]
+    pairs = files.select("config_id", "source_file").distinct()
+    pairs = pairs.join(t.file_columns.select("source_file").distinct(), "source_file", "left_semi")
+    target = t.target_columns.where(F.col("column_name") != "source_file").select("config_id", *columns)
+    pairs = pairs.join(target.select("config_id").distinct(), "config_id", "left_semi")
+    stored = pairs.join(t.file_columns.select("source_file", *columns), "source_file")
+    keys = ["config_id", "source_file"]
+    drift = compare_layouts(stored, pairs.join(target, "config_id"), keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("drift"))
+
+    rows = rows_per_file(t.delivered_records)
+    measured = files.join(rows, "source_file", "left").join(drift, keys, "left")
+    selected = measured.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("files_selected"), F.sum("n_rows").alias("rows_read"), F.sum("drift").alias("drift_findings")
+    )
+    runs = t.job_runs.select("run_id", "config_id", "status").join(selected, "run_id", "left").join(landed, "run_id", "left")
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("files_selected", "rows_read", "rows_landed", "drift_findings")]
+    return runs.select("run_id", "config_id", "status", *counts)
+
+
+LOAD_AUDIT_BY_RUN_SQL = """
+WITH lg AS (SELECT DISTINCT * FROM ingestion_log WHERE run_id IS NOT NULL),
+f AS (SELECT DISTINCT run_id, regexp_replace(regexp_replace(file_name, '/$', ''), '^.*/', '', 's') AS source_file
+      FROM lg WHERE file_name IS NOT NULL),
+fr AS (SELECT f.*, r.config_id FROM f JOIN job_runs r USING (run_id)),
+src AS (SELECT p.config_id, c.* FROM (SELECT DISTINCT config_id, source_file FROM fr
+          WHERE config_id IN (SELECT config_id FROM target_columns WHERE column_name <> 'source_file')) p
+        JOIN file_columns c USING (source_file)),
+ref AS (SELECT p.source_file, t.* FROM (SELECT DISTINCT config_id, source_file FROM src) p
+        JOIN target_columns t USING (config_id) WHERE t.column_name <> 'source_file'),
+j AS (SELECT coalesce(s.config_id, r.config_id) AS config_id, coalesce(s.source_file, r.source_file) AS source_file,
+             s.position AS sp, r.position AS rp, s.data_type AS st, r.data_type AS rt
+      FROM src s FULL JOIN ref r ON s.config_id = r.config_id AND s.source_file = r.source_file AND s.column_name = r.column_name),
+k AS (SELECT *, row_number() OVER (PARTITION BY config_id, source_file, sp IS NULL OR rp IS NULL ORDER BY sp) AS sr,
+             row_number() OVER (PARTITION BY config_id, source_file, sp IS NULL OR rp IS NULL ORDER BY rp) AS rr FROM j),
+dr AS (SELECT config_id, source_file, count(*) AS n FROM k
+       WHERE sp IS NULL OR rp IS NULL OR st <> rt OR sr <> rr GROUP BY 1, 2),
+cn AS (SELECT source_file, count(*) AS n FROM delivered_records GROUP BY 1),
+sel AS (SELECT run_id, count(*) AS files, sum(cn.n) AS n_read, sum(dr.n) AS drift
+        FROM fr LEFT JOIN cn USING (source_file) LEFT JOIN dr USING (config_id, source_file) GROUP BY 1),
+ld AS (SELECT run_id, sum(row_count) AS n FROM lg GROUP BY 1)
+SELECT run_id, config_id, status, coalesce(files, 0)::BIGINT AS files_selected, coalesce(n_read, 0)::BIGINT AS rows_read,
+       coalesce(ld.n, 0)::BIGINT AS rows_landed, coalesce(drift, 0)::BIGINT AS drift_findings
+FROM job_runs LEFT JOIN sel USING (run_id) LEFT JOIN ld USING (run_id)
+"""

@@ -18,6 +18,7 @@ from tableload.functions.dates import strict_date, standardize_date
 from tableload.functions.text import has_other_whitespace, remove_spaces
 from tableload.operators.entries import file_config_map
 from tableload.operators.joins import join_lookup
+from tableload.operators.versions import newest_versions
 from tableload.operators.quantiles import exact_percentiles
 from tableload.operators.transforms import apply_transforms_by_group
 from tableload.plans.common import CONFIG_CTES, Inputs
@@ -86,6 +87,27 @@ GROUP BY 1, 2, 3 HAVING count(*) >= 2
 """
 
 
+def current_document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Each configured table's current rows: a document line that was delivered again
+    replaces its earlier versions, in order of the deliveries' names."""
+    inp = Inputs(spark, root)
+    rows = inp.tables.delivered_records.select("source_file", *LOADED_COLUMNS, "note")
+    owned = join_lookup(rows, file_config_map(inp.entries), "source_file")
+    current = newest_versions(owned, ["config_id", "doc_no", "doc_line"], "source_file")
+    return current.select("config_id", "source_file", *LOADED_COLUMNS, "note")
+
+
+_LINE_COLUMNS = ", ".join(f"d.{c}" for c in (*LOADED_COLUMNS, "note"))
+CURRENT_DOCUMENT_LINES_SQL = CONFIG_CTES + f"""
+, f AS (SELECT DISTINCT config_id, source_file FROM ent),
+d AS (SELECT f.config_id, d.source_file, {_LINE_COLUMNS} FROM f JOIN delivered_records d USING (source_file)),
+v AS (SELECT config_id, doc_no, doc_line, max(source_file) AS source_file FROM d
+      WHERE doc_no IS NOT NULL AND doc_line IS NOT NULL GROUP BY 1, 2, 3)
+SELECT DISTINCT d.* FROM d JOIN v USING (config_id, doc_no, doc_line, source_file)
+UNION ALL SELECT * FROM d WHERE doc_no IS NULL OR doc_line IS NULL
+"""
+
+
 def top_accounts_by_company(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The ``k`` account codes with the most rows per company code.
 

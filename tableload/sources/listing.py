@@ -50,11 +50,8 @@ def _filesystem(spark: SparkSession, hpath):
     if fs is None:
         jvm = spark._jvm
         conf = jvm.org.apache.hadoop.conf.Configuration(spark._jsc.hadoopConfiguration())
-        scheme = uri.getScheme()
-        default = conf.get("fs.defaultFS", "file:///")
-        if scheme == "file" or (scheme is None and default.startswith("file:")):
-            for k, v in LOCAL_FS_OPTIONS.items():
-                conf.set(k, v)
+        for k, v in LOCAL_FS_OPTIONS.items():
+            conf.set(k, v)
         fs = hpath.getFileSystem(conf)
         _FS_CACHE[key] = fs
     return fs

@@ -25,16 +25,13 @@ from tableload.sources.listing import LOCAL_FS_OPTIONS, glob_escape, qualified
 SELF_DESCRIBING = ("parquet", "orc")
 
 
-def reader_options(spark: SparkSession, path: str, options: dict | None) -> dict:
-    """Reader options plus, for local paths, the raw local file system.
+def reader_options(options: dict | None) -> dict:
+    """Reader options plus, for local files, the raw local file system.
 
     Raw local access skips checksum side files, which Hadoop cannot name
-    when a delivery name holds ':'.
+    when a delivery name holds ':'.  Other schemes may lead to local files, too.
     """
-    out = dict(options or {})
-    if qualified(spark, path).startswith("file:"):
-        out = {**LOCAL_FS_OPTIONS, **out}
-    return out
+    return {**LOCAL_FS_OPTIONS, **(options or {})}
 
 
 def read_source(
@@ -45,8 +42,7 @@ def read_source(
     schema: T.StructType | str | None = None,
 ) -> DataFrame:
     """``spark.read.format(fmt).options(...).load(path)``, optionally with a schema."""
-    first = path if isinstance(path, str) else path[0]
-    r = spark.read.format(fmt).options(**reader_options(spark, first, options))
+    r = spark.read.format(fmt).options(**reader_options(options))
     if schema is not None:
         r = r.schema(schema)
     try:

@@ -48,7 +48,7 @@ def stream_frame(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """The transformed streaming DataFrame of a config's landing folder."""
-    opts = reader_options(spark, cfg.src_path, cfg.read_options)
+    opts = reader_options(cfg.read_options)
     opts.update({"recursiveFileLookup": "true", "maxFileAge": "36500d"})
     if max_files_per_trigger:
         opts["maxFilesPerTrigger"] = str(max_files_per_trigger)
