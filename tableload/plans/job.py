@@ -40,6 +40,7 @@ from tableload.plans.sinks import (
     TableRef,
     add_file,
     count_reads,
+    finish_replacement,
     partition_columns,
     reconcile,
     require_database,
@@ -221,6 +222,7 @@ def run_job(
     cfg = as_config(config)
     target = target_ref(cfg)
     require_database(spark, target)
+    finish_replacement(spark, target)
     existed = table_exists(spark, target)
     mode = cfg.save_mode
     result = JobResult(target=target.name, read_mode=cfg.read_mode)

@@ -11,7 +11,8 @@ when the staged row count equals the rows read is the batch published:
                           the target's own format and partitions;
 * managed overwrite    -- the old table is renamed aside, the staging table
                           takes its name, and only then is the old one
-                          dropped, so its rows can be recovered at any point.
+                          dropped.  A run stopped in between is finished by
+                          the next one (:func:`finish_replacement`).
 
 External overwrites rewrite the location through Spark and are not atomic.
 Stream batches are moved file by file instead, so that a stopped move can go on.
@@ -32,6 +33,11 @@ from tableload.errors import CountDifference, DatabaseMissing
 from tableload.sources.listing import filesystem
 
 
+# Between a table's name and a load's own tag, in the names of its helper tables.
+STAGING = "__staging_"
+REPLACED = "__replaced_"
+
+
 @dataclass
 class TableRef:
     catalog: str
@@ -138,7 +144,7 @@ def stage_batch(
     Returns the staging table and its landed row count.  If ``observed`` is
     given it must already be attached to ``df`` upstream.
     """
-    staging = target.sibling(f"{target.table}__staging_{uuid.uuid4().hex[:12]}")
+    staging = target.sibling(f"{target.table.lower()}{STAGING}{uuid.uuid4().hex[:12]}")
     writer = df.write.format(fmt).mode("errorifexists")
     if options:
         writer = writer.options(**options)
@@ -147,6 +153,26 @@ def stage_batch(
     return staging, landed
 
 
+def rename_table(spark: SparkSession, old: TableRef, new: TableRef) -> None:
+    spark.sql(f"ALTER TABLE {old.name} RENAME TO {new.short_name}")
+
+
+def finish_replacement(spark: SparkSession, target: TableRef) -> None:
+    """Give a table its name back if an overwrite was stopped between two renames.
+
+    The new rows were complete by then, so they take the name. If they are gone, the old
+    table does. Otherwise the old table stays under its other name, to be dropped by hand.
+    """
+    if table_exists(spark, target):
+        return
+    database = ".".join(p for p in (target.catalog, target.schema) if p)
+    names = {t.name for t in spark.catalog.listTables(database)}
+    for old in sorted(n for n in names if n.startswith(f"{target.table.lower()}{REPLACED}")):
+        new = old.replace(REPLACED, STAGING)
+        rename_table(spark, target.sibling(new if new in names else old), target)
+        return
+
+
 def drop_table(spark: SparkSession, ref: TableRef) -> None:
     spark.sql(f"DROP TABLE IF EXISTS {ref.name}")
 
@@ -203,9 +229,13 @@ def publish(
         spark.sql(f"ALTER TABLE {staging.name} RENAME TO {target.short_name}")
         return
     if mode == "overwrite":
-        aside = target.sibling(f"{target.table}__replaced_{uuid.uuid4().hex[:12]}")
-        spark.sql(f"ALTER TABLE {target.name} RENAME TO {aside.short_name}")
-        spark.sql(f"ALTER TABLE {staging.name} RENAME TO {target.short_name}")
+        aside = target.sibling(staging.table.replace(STAGING, REPLACED))
+        rename_table(spark, target, aside)
+        try:
+            rename_table(spark, staging, target)
+        except Exception:
+            rename_table(spark, aside, target)
+            raise
         drop_table(spark, aside)
         return
     insert_rows(spark.table(staging.name), target)
