@@ -1,64 +1,39 @@
-"""Remove lines that repeat across documents, up to a tenth of their characters.
-
-Two lines within ``k`` edits share at least one of the ``k + 1`` segments that
-either is cut into. Each distinct line is therefore indexed under its own
-segments, and looked up under every substring that could be a segment of a line
-of its own length or slightly shorter. That finds every close pair whose shorter
-line has fewer than ``LONG`` characters, and every pair one edit apart.
-
-The number of such substrings grows with the cube of the edits. Longer lines
-therefore also meet in any run of ``RUN`` characters that they share: the least
-hash of each window of a line is one of its keys, and equal runs have equal least
-hashes. Long lines with an edit in every run of that length, and more than one in
-all, are not found. What meets is compared character by character.
-
-Only the first of a class of equal or nearly equal lines stays. Documents that
-would lose more than ``MOST_REMOVED`` of their text may be copies of others rather
-than documents with repeated lines. Those that near-duplicate detection links to
-another document stay as they are, for it to judge; all others lose the lines.
+"""Remove lines that repeat across documents, also with up to two characters changed.
+
+Lines of ``SHORTEST`` characters or more repeat another line if at most ``MAX_EDITS``
+insertions, deletions and replacements lie between them, whatever their length; shorter
+lines only if they are equal. Blank lines stay.
+
+Two lines within ``k`` edits share at least one of the ``k + 1`` segments that either is
+cut into. Each line is therefore indexed under its own segments, and looked up under
+every substring that could be a segment of a line of its own length or slightly shorter.
+That finds every close pair, at every length. What meets is then compared character by
+character.
+
+Only the first of a class of equal or nearly equal lines stays. A document of which one
+other document holds nearly all, and not much more, is a copy rather than a document with
+repeated lines. It stays as it is, for near-duplicate detection to judge.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
-import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableload.llm.components import components
-from tableload.llm.near_duplicates import near_duplicates
 from tableload.llm.storage import read_table, saved, unused_name
+from tableload.operators.joins import join_lookup
 
-#: One edit is allowed for each so many characters of the shorter line.
-CHARS_PER_EDIT = 10
-#: From this length on, lines meet in shared runs.
-LONG = 80
-#: Hashed substrings, and how many in a row give one key. Any shared run of
-#: ``RUN`` characters gives a shared key.
-GRAM, WINDOW = 12, 21
-RUN = GRAM + WINDOW - 1
-#: Shorter lines are never removed.
+MAX_EDITS = 2
 SHORTEST = 20
-MOST_REMOVED = 0.5
-
-#: Characters fall into this many classes, whose counts bound the edit distance.
-CLASSES = 8
-MIX = np.uint64(0x9E3779B97F4A7C15)
-LINES = "doc_id long, line int, line_key long, chars long, profile long, segments array<long>, probes array<long>, runs array<long>"
-
-
-def allowed_edits(length: int) -> int:
-    """How many edits a line may be away from one that is no shorter."""
-    return max(1, length // CHARS_PER_EDIT)
-
-
-def segment_edits(length: int) -> int:
-    """Up to how many edits the segments of a line find all others."""
-    return allowed_edits(length) if length < LONG else 1
+#: The share of a document that one other document must hold, and the other way round,
+#: for it to count as a copy.
+COPIED = 0.9
 
 
 def segment_bounds(length: int, edits: int) -> list[tuple[int, int]]:
@@ -89,208 +64,137 @@ def probe_bounds(length: int, edits: int) -> list[tuple[int, int, int, int]]:
     return out
 
 
-def line_probes(length: int) -> list[tuple[int, int, int, int]]:
-    """The :func:`probe_bounds` of a line for all shorter lines, each with the
-    edits that its own segments stand for."""
-    shortest = max(0, length - segment_edits(min(length, LONG - 1)))
-    by_edits = {edits: probe_bounds(length, edits) for edits in {segment_edits(n) for n in range(shortest, length + 1)}}
-    return [probe for edits, probes in by_edits.items() for probe in probes if segment_edits(probe[0]) == edits]
-
-
-def run_hashes(text: str) -> np.ndarray:
-    """One hash for each ``RUN`` characters in a row, which depends on them only and
-    mostly stays the same from one place to the next."""
-    least = np.frombuffer(text.encode("utf-32-le", "replace"), dtype="<u4").astype(np.uint64) + np.uint64(1)
-    if len(least) < RUN:
-        return np.empty(0, np.int64)
-    size = 1
-    while size < GRAM:
-        step = min(size, GRAM - size)
-        least = least[:-step] * MIX ^ least[step:]
-        least ^= least >> np.uint64(32)
-        size += step
-    least *= MIX
-    size = 1
-    while size < WINDOW:
-        step = min(size, WINDOW - size)
-        least = np.minimum(least[:-step], least[step:])
-        size += step
-    return least.view(np.int64)
-
-
 def within_edits(one: str, other: str, edits: int) -> bool:
-    """Whether two lines are at most ``edits`` insertions, deletions and
-    replacements apart. Equal ends are left out. Of the table of distances between
-    all beginnings, each column is kept as two numbers, whose bits say where it
-    rises and where it falls by one."""
-    if abs(len(one) - len(other)) > edits:
-        return False
+    """Whether two texts are at most ``edits`` insertions, deletions and replacements apart.
+
+    Equal ends are left out. Of the table of distances between all beginnings only the
+    cells up to ``edits`` off the diagonal are followed, each column as two small numbers
+    whose bits say where it rises and where it falls by one.
+    """
     start = len(os.path.commonprefix((one, other)))
     one, other = one[start:][::-1], other[start:][::-1]
     start = len(os.path.commonprefix((one, other)))
     one, other = one[start:], other[start:]
-    if not one or not other:
-        return True
-    places: dict[str, int] = {}
-    for i, c in enumerate(one):
-        places[c] = places.get(c, 0) | 1 << i
-    every, last = (1 << len(one)) - 1, 1 << len(one) - 1
-    rises, falls, distance = every, 0, len(one)
-    for left, c in zip(range(len(other) - 1, -1, -1), other, strict=True):
-        here = places.get(c, 0)
-        same = ((here & rises) + rises ^ rises | here | falls) & every
-        up, down = falls | every & ~(same | rises), same & rises
-        distance += bool(up & last) - bool(down & last)
-        if distance - left > edits:
-            return False
-        up, down = up << 1 | 1, down << 1
-        rises, falls = (down | ~(same | up)) & every, up & same
+    rows, columns = len(one), len(other)
+    if abs(rows - columns) > edits or not one or not other:
+        return max(rows, columns) <= edits
+    width = 2 * edits + 1
+    every = (1 << width) - 1
+    # Bit b of column j stands for row j - edits + b; the distance is followed along the
+    # lowest of these rows, and then along the last one.
+    rises, falls, distance = every >> edits << edits, 0, min(edits, rows)
+    for column, character in enumerate(other, 1):
+        first = column - edits
+        same = 0
+        for bit in range(max(0, 1 - first), min(width, rows - first + 1)):
+            same |= (one[first + bit - 1] == character) << bit
+        level = (((same & rises) + rises) ^ rises | same | falls) & every
+        up, down = (falls | ~(level | rises)) & every, level & rises
+        if column + edits <= rows:
+            distance += not level >> (width - 1)
+        else:
+            last = rows - first
+            distance += (up >> last & 1) - (down >> last & 1)
+        rises, falls = (down | ~(level >> 1 | up)) & every, level >> 1 & up
     return distance <= edits
 
 
-def profile(line: str) -> int:
-    """How often each class of characters occurs, one byte per class, modulo 256."""
-    codes = np.frombuffer(line.encode("utf-32-le", "replace"), dtype="<u4")
-    counts = np.bincount((codes * np.uint32(2654435761)) >> np.uint32(29), minlength=CLASSES)
-    return int(counts.astype(np.uint8).view("<i8")[0])
-
+def text_lines(documents: DataFrame) -> DataFrame:
+    """Every line that isn't blank: ``doc_id, line, text, line_key``."""
+    lines = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
+    return lines.where(F.trim("text") != "").withColumn("line_key", F.xxhash64("text"))
 
-def close_profiles(one: Column, other: Column, edits: Column) -> Column:
-    """Whether the counts allow so few edits: one edit adds at most one character
-    to one class and takes at most one from another. Counts modulo 256 say nothing
-    about more than 127 edits."""
-    more, fewer = F.lit(0), F.lit(0)
-    for i in range(CLASSES):
-        difference = F.shiftright(one, 8 * i).bitwiseAND(255) - F.shiftright(other, 8 * i).bitwiseAND(255)
-        signed = (difference + 384) % 256 - 128
-        more, fewer = more + F.greatest(signed, F.lit(0)), fewer + F.greatest(-signed, F.lit(0))
-    return (edits > 127) | (F.greatest(more, fewer) <= edits)
 
+def line_key(line: str) -> int:
+    """The key that Spark's ``xxhash64`` gives to a line."""
+    found = xxhash.xxh64_intdigest(line.encode("utf-8", "replace"), seed=42)
+    return found - 2**64 if found >= 2**63 else found
 
-def line_keys(documents: DataFrame) -> DataFrame:
-    """Every line of at least ``SHORTEST`` characters, with its keys."""
 
-    def keys(line: str, bounds: list[tuple[int, int, int, int]]) -> np.ndarray:
-        found = (xxhash.xxh3_64_intdigest(line[a:b].encode("utf-8", "replace"), seed=n * 64 + i) for n, i, a, b in bounds)
-        return np.fromiter(found, np.uint64, len(bounds)).view(np.int64)
+def keyed(documents: DataFrame, bounds_of: Callable[[int], list[tuple[int, int, int, int]]], name: str) -> DataFrame:
+    """The lines that can have close ones, under the keys of the substrings that
+    ``bounds_of`` their length names: ``key`` and the line's own key as ``name``."""
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bounds: dict[int, tuple] = {}
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        bounds: dict[int, list] = {}
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                hashes, end = run_hashes(text or ""), -1
-                for number, line in enumerate((text or "").split("\n")):
-                    n = len(line)
-                    start, end = end + 1, end + 1 + n
-                    if n < SHORTEST:
-                        continue
-                    if n not in bounds:
-                        own = [(n, i, a, b) for i, (a, b) in enumerate(segment_bounds(n, segment_edits(n)))]
-                        bounds[n] = own, line_probes(n)
-                    key = np.uint64(xxhash.xxh3_64_intdigest(line.encode("utf-8", "replace"))).astype(np.int64)
-                    runs = np.unique(hashes[start : end - RUN + 1]) if n >= LONG else None
-                    rows.append((doc, number, key, n, profile(line), keys(line, bounds[n][0]), keys(line, bounds[n][1]), runs))
-            yield pd.DataFrame(rows, columns=["doc_id", "line", "line_key", "chars", "profile", "segments", "probes", "runs"])
-
-    return documents.select("doc_id", "text").where(F.col("doc_id").isNotNull()).mapInPandas(cut, LINES)
-
-
-def sharing_runs(lines: DataFrame) -> DataFrame:
-    """The keys of runs that different texts share, with each of these texts. Most
-    runs occur in one text only; they are left out before anything is joined."""
-    runs = lines.select(F.explode("runs").alias("key"), "line_key")
-    text = F.shiftright("line_key", 32).cast("int")
-    shared = saved(runs.groupBy("key").agg(F.min(text).alias("low"), F.max(text).alias("high")).where("low < high").select("key"))
-    return runs.join(shared, "key").distinct()
-
-
-def near_lines(lines: DataFrame, documents: DataFrame) -> DataFrame:
-    """All pairs (``a, b``) of different line texts that are close."""
-    distinct = lines.groupBy("line_key").agg(*(F.first(c).alias(c) for c in ("chars", "profile", "segments", "probes")))
-    distinct = saved(distinct)
-
-    def keyed(keys: str, side: str) -> DataFrame:
-        return distinct.select(F.explode(keys).alias("key"), *(F.col(c).alias(f"{c}_{side}") for c in ("line_key", "chars", "profile")))
-
-    edits = F.greatest(F.lit(1), F.floor(F.least("chars_a", "chars_b") / CHARS_PER_EDIT))
-    near = (F.abs(F.col("chars_a") - F.col("chars_b")) <= edits) & close_profiles(F.col("profile_a"), F.col("profile_b"), edits)
-    by_segment = keyed("segments", "a").join(keyed("probes", "b"), "key").where(near & (F.col("line_key_a") != F.col("line_key_b")))
-    runs = saved(sharing_runs(lines).join(distinct.select("line_key", "chars", "profile"), "line_key"))
-    both = (runs.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("line_key", "chars", "profile"))) for side in "ab")
-    by_run = next(both).join(next(both), "key").where(near & (F.col("line_key_a") < F.col("line_key_b")))
-    pairs = by_segment.unionByName(by_run)
-    pairs = saved(pairs.select(F.least("line_key_a", "line_key_b").alias("a"), F.greatest("line_key_a", "line_key_b").alias("b")).distinct())
-
-    wanted = pairs.select(F.col("a").alias("line_key")).unionByName(pairs.select(F.col("b").alias("line_key"))).distinct()
-    places = lines.join(wanted, "line_key").groupBy("line_key").agg(F.min(F.struct("doc_id", "line")).alias("at"))
-    places = places.select("line_key", "at.*").groupBy("doc_id").agg(F.collect_list(F.struct("line", "line_key")).alias("lines"))
-    held = documents.select("doc_id", F.split("text", "\n", -1).alias("all_lines")).join(places, "doc_id")
-    texts = held.select("all_lines", F.explode("lines").alias("at"))
-    texts = saved(texts.select("at.line_key", F.get("all_lines", F.col("at.line")).alias("text")))
+            found, lines = [], []
+            for line in {line for text in batch["text"] for line in text.split("\n") if len(line) >= SHORTEST}:
+                places = bounds.get(len(line)) or bounds.setdefault(len(line), bounds_of(len(line)))
+                own = line_key(line)
+                for length, number, start, end in places:
+                    part = f"{length} {number} {line[start:end]}".encode("utf-8", "replace")
+                    found.append(xxhash.xxh3_64_intdigest(part) >> 1)
+                    lines.append(own)
+            yield pd.DataFrame({"key": found, name: lines}, dtype="int64")
+
+    rows = documents.select("text").where(F.col("text").isNotNull() & F.col("doc_id").isNotNull())
+    return rows.mapInPandas(keys, f"key long, {name} long").repartition("key").dropDuplicates(["key", name])
+
+
+def near_lines(documents: DataFrame) -> DataFrame:
+    """All pairs (``a, b``) of keys of different lines that are close."""
+    segments = keyed(documents, lambda n: [(n, i, *ends) for i, ends in enumerate(segment_bounds(n, MAX_EDITS))], "a")
+    probes = keyed(documents, lambda n: [p for p in probe_bounds(n, MAX_EDITS) if p[0] >= SHORTEST], "b")
+    met = segments.join(probes, "key").where("a != b")
+    pairs = saved(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+
+    wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct())
+    texts = join_lookup(text_lines(documents).select("line_key", "text"), wanted, "line_key")
+    texts = saved(texts.dropDuplicates(["line_key"]))
 
     @F.pandas_udf("boolean")
     def close(one: pd.Series, other: pd.Series) -> pd.Series:
-        texts = zip(one.fillna(""), other.fillna(""), strict=True)
-        return pd.Series([within_edits(a, b, allowed_edits(min(len(a), len(b)))) for a, b in texts], dtype=bool)
+        return pd.Series([within_edits(a, b, MAX_EDITS) for a, b in zip(one, other, strict=True)], dtype=bool)
 
     both = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-    return both.where(close("text_a", "text_b")).select("a", "b").distinct()
+    return both.where(close("text_a", "text_b")).select("a", "b")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """For each document with repeated lines: their numbers (``removed``), the
-    documents that keep the lines' first occurrence (``first_ids``), and ``links``,
-    the pairs of one of its lines and a different text close to it."""
-    lines = saved(line_keys(documents))
-    pairs = saved(near_lines(lines, documents))
+    documents that keep the lines' first occurrence (``first_ids``), ``links``, the
+    pairs of one of its lines and a different text close to it, and whether the document
+    is a ``copy`` of another."""
+    lines = saved(text_lines(documents).select("doc_id", "line", "line_key", F.length("text").alias("chars")))
+    pairs = saved(near_lines(documents))
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
     links = both.groupBy(F.col("a").alias("line_key")).agg(F.count("*").alias("links"))
 
     often = lines.groupBy("line_key").agg(F.count("*").alias("n")).join(links, "line_key", "left").where("n > 1 OR links > 0")
     named = often.join(components(pairs).withColumnRenamed("node", "line_key"), "line_key", "left")
     named = saved(named.select("line_key", F.coalesce("component", "line_key").alias("class"), F.coalesce("links", F.lit(0)).alias("links")))
-    occurring = saved(lines.select("doc_id", "line", "line_key", "chars").join(named, "line_key"))
+    occurring = saved(join_lookup(lines, named, "line_key"))
     first = occurring.groupBy("class").agg(F.min(F.struct("doc_id", "line")).alias("first"))
-    judged = occurring.join(first, "class").withColumn("again", F.struct("doc_id", "line") != F.col("first"))
-    return judged.groupBy("doc_id").agg(
-        F.collect_list(F.when(F.col("again"), F.col("line"))).alias("removed"),
-        F.collect_set(F.when(F.col("again"), F.col("first.doc_id"))).alias("first_ids"),
-        F.sum(F.when(F.col("again"), F.col("chars")).otherwise(0)).alias("removed_chars"),
+    judged = join_lookup(occurring, first, "class").withColumn("again", F.struct("doc_id", "line") != F.col("first"))
+
+    by_source = judged.groupBy("doc_id", F.when(F.col("again"), F.col("first.doc_id")).alias("source")).agg(
+        F.collect_list(F.when(F.col("again"), F.col("line"))).alias("removed"), F.sum("chars").alias("chars"), F.sum("links").alias("links")
+    )
+    found = by_source.groupBy("doc_id").agg(
+        F.flatten(F.collect_list("removed")).alias("removed"),
+        F.collect_list("source").alias("first_ids"),
         F.sum("links").alias("links"),
+        F.max(F.when(F.col("source") != F.col("doc_id"), F.struct("chars", "source"))).alias("most"),
     )
-
-
-def linked_documents(documents: DataFrame) -> DataFrame:
-    """The ids of documents that have a near duplicate."""
-    found = near_duplicates(documents).select("doc_id", "component_id").distinct()
-    groups = found.groupBy("component_id").agg(F.count("*").alias("members")).where("members > 1")
-    return found.join(groups, "component_id").select("doc_id")
+    sizes = saved(lines.groupBy("doc_id").agg(F.sum("chars").alias("size")))
+    found = found.join(sizes, "doc_id").join(sizes.toDF("source", "source_size"), F.col("most.source") == F.col("source"), "left")
+    shared = F.col("most.chars") >= COPIED * F.greatest("size", "source_size")
+    return found.select("doc_id", "removed", "first_ids", "links", F.coalesce(shared, F.lit(False)).alias("copy"))
 
 
 def with_repeated_lines(documents: DataFrame, column: str) -> DataFrame:
     """Add a struct of what :func:`repeated_lines` found, and each document's text
-    without these lines (``kept_text``). Null texts keep their text, and so do
-    documents that consist mostly of repeated lines and have a near duplicate among
-    the texts that are left. Rows that share an id are treated as one document; rows
+    without these lines (``kept_text``). Null texts stay null, and copies of another
+    document keep their text. Rows that share an id are treated as one document; rows
     without one stay as they are."""
-    found = saved(repeated_lines(documents).select(
-        F.col("doc_id").alias(column + "_id"), F.struct("removed", "first_ids", "removed_chars", "links").alias(column)
-    ))
+    found = saved(repeated_lines(documents.select("doc_id", "text")))
+    found = found.select(F.col("doc_id").alias(column + "_id"), F.struct("removed", "first_ids", "links", "copy").alias(column))
     joined = documents.join(found, documents["doc_id"] == found[column + "_id"], "left").drop(column + "_id")
     state = F.col(column)
-    repeated = F.size(state["removed"]) > 0
-    mostly = repeated & (state["removed_chars"] > MOST_REMOVED * F.length("text"))
     others = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains(state["removed"], i))
-    without = F.array_join(others, "\n")
-
-    # Links are sought among the texts as they will be, so that they still hold later.
-    left = joined.select("doc_id", F.when(repeated & ~mostly, without).otherwise(F.col("text")).alias("text"))
-    linked = linked_documents(saved(left)).select(F.col("doc_id").alias(column + "_id"))
-    judged = joined.join(linked, joined["doc_id"] == linked[column + "_id"], "left")
-    stays = mostly & F.col(column + "_id").isNotNull()
-    kept = F.when(repeated & ~stays, without).otherwise(F.col("text"))
-    return judged.withColumn(column, F.struct(state.alias("found"), kept.alias("kept_text"))).drop(column + "_id")
+    kept = F.when((F.size(state["removed"]) > 0) & ~state["copy"], F.array_join(others, "\n")).otherwise(F.col("text"))
+    return joined.withColumn(column, F.struct(state.alias("found"), kept.alias("kept_text")))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:

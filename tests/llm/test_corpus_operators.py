@@ -45,23 +45,35 @@ def test_close_lines_share_a_segment_and_are_confirmed():
                 assert own & {(n, i, b[s:e]) for n, i, s, e in line_dedup.probe_bounds(len(b), edits)}
 
 
-def test_allowed_edits_grow_with_the_line(spark):
+def test_line_keys_are_those_of_spark(spark):
+    lines = ["", "a line", "é😀 " * 30]
+    table = spark.createDataFrame(list(enumerate(lines)), TEXTS)
+    assert {r[0]: r[1] for r in table.selectExpr("doc_id", "xxhash64(text)").collect()} == dict(enumerate(map(line_dedup.line_key, lines)))
+
+
+def test_close_lines_equal_all_pairs(spark):
     rng = random.Random(5)
-    rows, first = [], {}
-    for length in (24, 45, 62, 79, 83, 140, 300, 1500):
-        line = "".join(rng.choice("abcdefghij ") for _ in range(length))
-        most = length // 10
-        spread = [length * i // most for i in range(most)] if length < 80 else range(length // 3, length // 3 + most)
-        close = "".join("X" if i in spread else c for i, c in enumerate(line))
-        far = "".join("Y" if i in range(most + 1) else c for i, c in enumerate(line[::-1]))
-        for text in (line, close, line[::-1], far):
-            first[text] = text is not close
-            own = ["".join(rng.choice("klmnopqrst ") for _ in range(2 * length)) for _ in range(2)]
-            rows.append((len(rows), "\n".join([own[0], text, own[1]])))
-    cleaned = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, TEXTS)).collect()}
-    for i, text in rows:
-        before, line, after = text.split("\n")
-        assert cleaned[i] == (text if first[line] else f"{before}\n{after}"), (i, len(line))
+    lines = ["".join(rng.choice("abcdef ") for _ in range(n)) for n in (20, 21, 22, 60, 85, 150, 300, 2000)]
+    for base in list(lines):
+        for edits in (1, 2, 2, 3, 4):
+            line = base
+            for k in range(edits):
+                at = rng.randrange(len(line)) if edits != 2 else len(line) * k // edits
+                line = line[:at] + rng.choice(["", "X", line[at : at + 1] + "Y"]) + line[at + 1 :]
+            lines.append(line)
+    lines = sorted({line for line in lines if len(line) >= line_dedup.SHORTEST})
+    documents = spark.createDataFrame([(i % 7, line) for i, line in enumerate(lines)], TEXTS)
+    keys = {line_dedup.line_key(line): i for i, line in enumerate(lines)}
+    found = {tuple(sorted((keys[r.a], keys[r.b]))) for r in line_dedup.near_lines(documents).collect()}
+    near = lambda a, b: abs(len(a) - len(b)) <= 2 and (len(a) < 500 or a[:9] == b[:9] or a[-9:] == b[-9:])
+    pairs = [(i, j) for i in range(len(lines)) for j in range(i + 1, len(lines)) if near(lines[i], lines[j])]
+    assert found == {(i, j) for i, j in pairs if edit_distance(lines[i], lines[j]) <= line_dedup.MAX_EDITS}
+    assert len(found) > 10
+
+
+def test_long_lines_are_compared_fast():
+    line = "ab" * 80000
+    assert line_dedup.within_edits("X" + line + "Y", line, 2) and not line_dedup.within_edits("XY" + line[2:] + "Z", line[:-1] + "VW", 2)
 
 
 def test_repeated_lines_go_but_copies_stay_whole(spark):
@@ -71,7 +83,7 @@ def test_repeated_lines_go_but_copies_stay_whole(spark):
         lines = ["".join(rng.choice("abcdef ") for _ in range(60)) for _ in range(6)]
         lines.insert(2, f"All rights reserved by nobody {i % 4}.")
         rows.append((i, "\n".join(lines)))
-    rows += [(100, None), (101, ""), (102, "\n\n"), (103, rows[0][1]), (104, "short\nshort")]
+    rows += [(100, None), (101, ""), (102, "\n\n"), (103, rows[0][1]), (104, "short\n\nshort\n")]
     documents = spark.createDataFrame([(i, t, 5) for i, t in rows], TEXTS + ", repeated int")
     cleaned = line_dedup.without_repeated_lines(documents)
     assert cleaned.columns == documents.columns
@@ -80,6 +92,8 @@ def test_repeated_lines_go_but_copies_stay_whole(spark):
         expected = text
         if 0 < i < 40:
             expected = "\n".join(line for line in text.split("\n") if "rights" not in line)
+        elif i == 104:
+            expected = "short\n\n"
         assert kept[i] == expected, i
     assert line_dedup.without_repeated_lines(documents.limit(0)).count() == 0
 
