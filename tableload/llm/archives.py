@@ -1,7 +1,8 @@
 """WARC archives of crawled pages, and an index of their captures.
 
 Spark's text writer produces the archives: one row is one record, and the
-separator between rows is the blank line that ends a WARC record. Archives stay
+separator between rows is the blank line that ends a WARC record. Archives are
+compressed as a whole, offsets count from the start of the plain archive, and they stay
 small enough for one task to read whole. Each archive read back gives a run of
 captures sorted by URL key and time; the runs are dealt into key ranges and
 merged with a loser tree, so that the index is ordered across its partitions.
@@ -10,6 +11,7 @@ merged with a loser tree, so that the index is ordered across its partitions.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
@@ -19,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableload.llm.storage import read_table, saved, shared_folder
+from tableload.operators.joins import join_lookup
 
 #: Aimed-at size of an archive. A larger record still makes one of its own.
 ARCHIVE_BYTES = 16_000_000
@@ -60,7 +63,7 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
     groups = saved(groups)
     total = groups.agg(F.sum("total")).first()[0] or 0
     repeated = groups.where("n > 1").select("digest", "first_id")
-    records = rows.join(repeated, "digest", "left")
+    records = join_lookup(rows, repeated, "digest", "left")
 
     revisit = F.col("first_id").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("first_id"))
     name = F.concat(F.lit("<urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">"))
@@ -83,7 +86,7 @@ def write_archives(pages: DataFrame, folder: str, archive_bytes: int = ARCHIVE_B
     body = F.when(revisit, http).otherwise(F.concat(http, "html"))
     archives = max(1, -(-total // archive_bytes))
     dealt = records.select(F.concat(header, body).alias("record"), F.xxhash64("page_id", "url").alias("_deal"))
-    dealt.repartition(archives, "_deal").select("record").write.option("lineSep", END * 2).text(folder)
+    dealt.repartition(archives, "_deal").select("record").write.options(lineSep=END * 2, compression="gzip").text(folder)
 
 
 def url_key(url: str) -> str:
@@ -171,7 +174,7 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"], strict=True):
-                yield as_frame(sorted(captures(path.rsplit("/", 1)[-1], content), key=capture_order))
+                yield as_frame(sorted(captures(path.rsplit("/", 1)[-1], gzip.decompress(content)), key=capture_order))
 
     def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         found: list[list[tuple]] = []
@@ -183,7 +186,7 @@ def read_captures(spark: SparkSession, folder: str) -> DataFrame:
         if found:
             yield as_frame(merge_runs(found))
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(folder).select("path", "content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt.gz").load(folder).select("path", "content")
     index = saved(files.mapInPandas(runs, INDEX))
     return index.repartitionByRange("url_key", "captured_at", "page_id").mapInPandas(merged, INDEX)
 
