@@ -7,8 +7,8 @@ lines only if they are equal. Blank lines stay.
 Two lines within ``k`` edits share at least one of the ``k + 1`` segments that either is
 cut into. Each line is therefore indexed under its own segments, and looked up under
 every substring that could be a segment of a line of its own length or slightly shorter.
-That finds every close pair, at every length. What meets is then compared character by
-character.
+That finds every close pair, at every length. Lines that meet are first told apart by how
+often they hold each class of characters, and then compared character by character.
 
 Only the first of a class of equal or nearly equal lines stays. A document of which one
 other document holds nearly all, and not much more, is a copy rather than a document with
@@ -20,9 +20,10 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableload.llm.components import components
@@ -34,6 +35,8 @@ SHORTEST = 20
 #: The share of a document that one other document must hold, and the other way round,
 #: for it to count as a copy.
 COPIED = 0.9
+#: Characters fall into this many classes.
+CLASSES = 8
 
 
 def segment_bounds(length: int, edits: int) -> list[tuple[int, int]]:
@@ -99,6 +102,24 @@ def within_edits(one: str, other: str, edits: int) -> bool:
     return distance <= edits
 
 
+def profile(line: str) -> int:
+    """How often each class of characters occurs, one byte per class, modulo 256."""
+    codes = np.frombuffer(line.encode("utf-32-le", "replace"), dtype="<u4")
+    counts = np.bincount((codes * np.uint32(2654435761)) >> np.uint32(29), minlength=CLASSES)
+    return int(counts.astype(np.uint8).view("<i8")[0])
+
+
+def close_profiles(one: Column, other: Column, edits: int) -> Column:
+    """Whether the counts allow so few edits: one edit adds at most one character to one
+    class and takes at most one from another."""
+    more, fewer = F.lit(0), F.lit(0)
+    for i in range(CLASSES):
+        difference = F.shiftright(one, 8 * i).bitwiseAND(255) - F.shiftright(other, 8 * i).bitwiseAND(255)
+        signed = (difference + 384) % 256 - 128
+        more, fewer = more + F.greatest(signed, F.lit(0)), fewer + F.greatest(-signed, F.lit(0))
+    return F.greatest(more, fewer) <= edits
+
+
 def text_lines(documents: DataFrame) -> DataFrame:
     """Every line that isn't blank: ``doc_id, line, text, line_key``."""
     lines = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "text"))
@@ -113,30 +134,33 @@ def line_key(line: str) -> int:
 
 def keyed(documents: DataFrame, bounds_of: Callable[[int], list[tuple[int, int, int, int]]], name: str) -> DataFrame:
     """The lines that can have close ones, under the keys of the substrings that
-    ``bounds_of`` their length names: ``key`` and the line's own key as ``name``."""
+    ``bounds_of`` their length names: ``key``, the line's own key as ``name``, and its
+    ``profile``."""
 
     def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bounds: dict[int, list] = {}
         for batch in batches:
-            found, lines = [], []
+            found, lines, profiles = [], [], []
             for line in {line for text in batch["text"] for line in text.split("\n") if len(line) >= SHORTEST}:
                 places = bounds.get(len(line)) or bounds.setdefault(len(line), bounds_of(len(line)))
-                own = line_key(line)
+                own, counts = line_key(line), profile(line)
                 for length, number, start, end in places:
                     part = f"{length} {number} {line[start:end]}".encode("utf-8", "replace")
                     found.append(xxhash.xxh3_64_intdigest(part) >> 1)
                     lines.append(own)
-            yield pd.DataFrame({"key": found, name: lines}, dtype="int64")
+                    profiles.append(counts)
+            yield pd.DataFrame({"key": found, name: lines, f"profile_{name}": profiles}, dtype="int64")
 
     rows = documents.select("text").where(F.col("text").isNotNull() & F.col("doc_id").isNotNull())
-    return rows.mapInPandas(keys, f"key long, {name} long").repartition("key").dropDuplicates(["key", name])
+    return rows.mapInPandas(keys, f"key long, {name} long, profile_{name} long").repartition("key").dropDuplicates(["key", name])
 
 
 def near_lines(documents: DataFrame) -> DataFrame:
     """All pairs (``a, b``) of keys of different lines that are close."""
     segments = keyed(documents, lambda n: [(n, i, *ends) for i, ends in enumerate(segment_bounds(n, MAX_EDITS))], "a")
     probes = keyed(documents, lambda n: [p for p in probe_bounds(n, MAX_EDITS) if p[0] >= SHORTEST], "b")
-    met = segments.join(probes, "key").where("a != b")
+    possible = (F.col("a") != F.col("b")) & close_profiles(F.col("profile_a"), F.col("profile_b"), MAX_EDITS)
+    met = segments.join(probes, "key").where(possible)
     pairs = saved(met.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
     wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct())

@@ -43,8 +43,8 @@ IS_BLANK = byte_set(SEPARATORS + b" \t")
 # The filter has 2**26 bits, 8 MB, in rows of 2**15.
 FILTER_BITS = 26
 ROW_BITS = 15
-# Hashes are counted in a task until there are this many.
-HELD = 1 << 21
+# Tasks count hashes in lots of about this many, which bounds their memory.
+HELD = 1 << 19
 POINTER = "origin long, start int, length int"
 PHRASE_COUNTS = f"hash long, check long, words int, n long, {POINTER}"
 
@@ -121,10 +121,10 @@ def _phrases_in(batch: pd.DataFrame, hashes: RangeHashes, checks: RangeHashes, f
             yield [
                 found[chosen],
                 mixed(checks.of_phrases(others, length)[chosen] ^ own[chosen]),
-                np.full(len(chosen), length),
+                np.full(len(chosen), length, np.int8),
                 origins[owners[chosen]],
-                starts[chosen] + shift[chosen],
-                ends[last] - starts[chosen],
+                (starts[chosen] + shift[chosen]).astype(np.int32),
+                (ends[last] - starts[chosen]).astype(np.int32),
             ]
 
 
