@@ -4,9 +4,9 @@ Phrases are two to five words in a row within a piece of text, pieces ending at
 punctuation and line breaks. For each language, a phrase that occurs often is scored by
 how much more often it occurs than its parts would meet by chance, at its weakest cut.
 
-1. **Pairs.** Each task hashes all pairs of neighbouring words with prefix polynomials
-   and counts equal hashes; a shuffle adds the counts up. Frequent pairs set bits in a
-   filter of fixed size. A longer phrase can only be frequent if all its pairs are.
+1. **Pairs.** Each task hashes all words and pairs of neighbouring words with prefix
+   polynomials and counts equal hashes; a shuffle adds the counts up. Frequent ones set
+   bits in a filter of fixed size. A longer phrase can only be frequent if all its pairs are.
 2. **Phrases.** Each task hashes all phrases of up to five words, keeps those whose pairs
    pass the filter, and sends their counts with a pointer to one occurrence. They are
    added up by two independent hashes, 128 bits in all.
@@ -50,7 +50,7 @@ PHRASE_COUNTS = f"hash long, check long, words int, n long, {POINTER}"
 
 
 class PairFilter:
-    """A fixed number of bits, set where a frequent pair's hash falls."""
+    """A fixed number of bits, set where the hash of a frequent word or pair falls."""
 
     def __init__(self, rows: list[tuple[int, bytes]]):
         self.bits = np.zeros(2 ** (FILTER_BITS - 3), np.uint8)
@@ -80,7 +80,7 @@ def _words_of(texts: pd.Series, hashes: RangeHashes):
 
 
 def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Count the hashes of all pairs of neighbouring words: ``hash``, ``n``."""
+    """Count the hashes of all words and pairs of neighbouring words: ``hash``, ``n``."""
     hashes, held, size = RangeHashes(seed=1), [], 0
 
     def counted():
@@ -90,10 +90,12 @@ def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         languages = _language_values(batch["lang"])
         for _, starts, _, words, pieces, owners, _ in _words_of(batch["text"], hashes):
+            own = languages[owners]
+            held.append(mixed(hashes.of_phrases(words, 1) ^ own))
             if len(starts) > 1:
-                pairs = mixed(hashes.of_phrases(words, 2) ^ languages[owners[:-1]])
+                pairs = mixed(hashes.of_phrases(words, 2) ^ own[:-1])
                 held.append(pairs[pieces[1:] == pieces[:-1]])
-                size += len(held[-1])
+            size += 2 * len(starts)
             if size >= HELD:
                 yield counted()
                 held, size = [], 0
@@ -116,7 +118,7 @@ def _phrases_in(batch: pd.DataFrame, hashes: RangeHashes, checks: RangeHashes, f
                 paired = (pieces[1:] == pieces[:-1]) & frequent.holds(found)
             if length > 1:
                 possible = possible[:count] & paired[length - 2 :]
-            chosen = np.flatnonzero(possible)
+            chosen = np.flatnonzero(possible if length > 1 else frequent.holds(found))
             last = chosen + length - 1
             yield [
                 found[chosen],
@@ -158,7 +160,8 @@ def count_phrases(frequent: PairFilter):
 
 
 def frequent_pairs(texts: DataFrame, least: int) -> PairFilter:
-    """The filter of pairs that occur at least ``least`` times. Its 8 MB pass the driver."""
+    """The filter of words and pairs that occur at least ``least`` times. Its 8 MB pass the
+    driver."""
     pairs = texts.select("lang", "text").mapInPandas(count_pairs, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
     place = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
     bits = pairs.where(F.col("n") >= least).select(F.shiftright(place, ROW_BITS).alias("row"), place.bitwiseAND(2**ROW_BITS - 1).alias("bit"))
