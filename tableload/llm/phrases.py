@@ -99,6 +99,7 @@ def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if size >= HELD:
                 yield counted()
                 held, size = [], 0
+        del batch  # before the next one is read
     if held:
         yield counted()
 
@@ -153,6 +154,7 @@ def count_phrases(frequent: PairFilter):
                 if size >= HELD:
                     yield counted(held)
                     held, size = [], 0
+            del batch
         if held:
             yield counted(held)
 

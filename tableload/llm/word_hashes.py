@@ -13,7 +13,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 
 # Texts are worked through in stretches of about this many bytes, which bounds memory.
-STRETCH_BYTES = 1 << 20
+STRETCH_BYTES = 1 << 18
 LOWERED = np.arange(256, dtype=np.uint8)
 LOWERED[ord("A") : ord("Z") + 1] += 32
 
