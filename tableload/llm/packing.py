@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tableload.llm.storage import read_table, saved, unused_name
-from tableload.llm.token_counts import PATTERN, byte_letters
+from tableload.llm.token_counts import PATTERN, UNSPLIT, byte_letters, pre_tokens
 
 SEQUENCE = 1024
 END_OF_DOCUMENT = 2
@@ -33,16 +34,36 @@ END_OF_DOCUMENT = 2
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-@lru_cache(maxsize=2)
-def encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level tokenizer in a ``tokenizers`` file, for the faster library
+class Encoder:
+    """The byte-level tokenizer in a ``tokenizers`` file, by the faster library
     that gives the same ids. Special strings in texts stay special tokens."""
-    with open(path, encoding="utf-8") as file:
-        definition = json.load(file)
-    special = {t["content"]: t["id"] for t in definition["added_tokens"]}
-    letters = byte_letters()
-    ranks = {bytes(map(letters.__getitem__, s)): n for s, n in definition["model"]["vocab"].items() if s not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as file:
+            definition = json.load(file)
+        special = {t["content"]: t["id"] for t in definition["added_tokens"]}
+        letters = byte_letters()
+        ranks = {bytes(map(letters.__getitem__, s)): n for s, n in definition["model"]["vocab"].items() if s not in special}
+        self.texts, self.words = (
+            tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+            for pattern in (PATTERN, UNSPLIT)
+        )
+        self.special = special
+        self.around_special = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True))) or '(?!)'})")
+
+    def ids(self, text: str) -> list[int]:
+        try:
+            return self.texts.encode(text, allowed_special="all")
+        except ValueError:  # the library can't split about a million blanks in a row
+            parts = self.around_special.split(text)
+            words = chain.from_iterable([part] if part in self.special else pre_tokens(part) for part in parts)
+            return list(chain.from_iterable(self.words.encode(word, allowed_special="all") for word in words))
+
+
+@lru_cache(maxsize=2)
+def encoder(path: str) -> Encoder:
+    """The worker's encoder for a tokenizer file, made once."""
+    return Encoder(path)
 
 
 def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE) -> DataFrame:
@@ -51,11 +72,11 @@ def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE)
     ids`` (little-endian 32-bit numbers). A null text is an empty one."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = encoding(tokenizer)
+        tokens = encoder(tokenizer)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*tokens.encode(text or "", allowed_special="all"), END_OF_DOCUMENT], dtype="<u4")
+                ids = np.array([*tokens.ids(text or ""), END_OF_DOCUMENT], dtype="<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, end in enumerate(ends):
                     start = max(0, end - capacity)

@@ -31,6 +31,8 @@ REMEMBERED = 500_000
 #: The tokenizer's split pattern: contractions, letters, numbers, other marks, white space.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 EXACT = regex.compile(PATTERN)
+#: Leaves a pre-token whole when it is merged.
+UNSPLIT = r"(?s).+"
 #: The same for the standard library, which is three times as fast but has no
 #: Unicode categories.
 PLAIN = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[^\W\d_]+| ?\d+| ?(?:[^\s\w]|_)+|\s+(?!\S)|\s+")
@@ -67,7 +69,7 @@ class TokenCounter:
         letters = byte_letters()
         vocabulary = self.definition["model"]["vocab"]
         self.ranks = {bytes(map(letters.__getitem__, s)): n for s, n in vocabulary.items() if s not in special}
-        self.merger = tiktoken.Encoding("merges", pat_str=PATTERN, mergeable_ranks=self.ranks, special_tokens={})
+        self.merger = tiktoken.Encoding("merges", pat_str=UNSPLIT, mergeable_ranks=self.ranks, special_tokens={})
         self.single = self.single_tokens(path)
         self.counts = dict(self.single)
 

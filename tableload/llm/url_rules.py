@@ -3,8 +3,8 @@
 Every URL is expanded into the (host suffix, path prefix) expressions that a
 rule could name. Expressions meet rules in an equi-join on a short hash prefix;
 full digests then confirm the match, and the longest rule decides. The rule
-list may be of any size: nothing of it but the distinct lengths of its paths
-reaches the driver.
+list may be of any size: nothing of it but the distinct lengths of its paths and
+hosts reaches the driver.
 """
 
 from __future__ import annotations
@@ -43,11 +43,16 @@ def digest(host: Column, path: Column) -> Column:
     return F.sha2(F.concat_ws("\n", host, path), 256)
 
 
-def expressions(host: Column, path: Column, path_lengths: list[int]) -> Column:
-    """All (host suffix, path prefix) pairs that a rule could name: the host and
-    its parent domains, with the path's beginnings of the given lengths."""
-    labels = F.split(host, r"\.", -1)
-    hosts = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
+def labels_in(host: Column) -> Column:
+    """How many labels a host has."""
+    return F.length(host) - F.length(F.replace(host, F.lit("."), F.lit(""))) + 1
+
+
+def expressions(host: Column, path: Column, label_counts: list[int], path_lengths: list[int]) -> Column:
+    """All (host suffix, path prefix) pairs that a rule could name: the last labels
+    of the host and the path's first characters, as many as the numbers given."""
+    suffixes = [F.when(labels_in(host) >= n, F.substring_index(host, ".", -n)) for n in label_counts]
+    hosts = F.array_compact(F.array(*suffixes).cast("array<string>"))
     lengths = F.filter(F.array(*map(F.lit, path_lengths)), lambda n: n <= F.length(path))
     return F.flatten(
         F.transform(hosts, lambda h: F.transform(lengths, lambda n: F.struct(h.alias("host"), F.substring(path, F.lit(1), n).alias("path"))))
@@ -67,6 +72,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, key: str, default: str = DEFAU
     usable = rules.where((F.col("host") != "") & F.col("path").isNotNull() & F.col("verdict").isNotNull())
     usable = usable.groupBy("host", "path").agg(F.max("verdict").alias("verdict"))
     lengths = sorted(row[0] for row in usable.select(F.length("path")).distinct().collect())
+    label_counts = sorted(row[0] for row in usable.select(labels_in(F.col("host"))).distinct().collect())
     parts = urls.select(F.col(key), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
 
     targets = parts.select("host", "path").distinct()
@@ -75,7 +81,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, key: str, default: str = DEFAU
         F.substring(full, 1, 8).alias("prefix"), full.alias("rule_digest"), "verdict",
         F.concat("host", "path").alias("rule"), F.length("host").alias("host_length"),
     )
-    tried = targets.select("host", "path", F.explode(expressions(F.col("host"), F.col("path"), lengths)).alias("tried"))
+    tried = targets.select("host", "path", F.explode(expressions(F.col("host"), F.col("path"), label_counts, lengths)).alias("tried"))
     tried = tried.withColumn("digest", digest(F.col("tried.host"), F.col("tried.path"))).drop("tried")
     fitting = tried.withColumn("prefix", F.substring("digest", 1, 8)).join(listed, "prefix")
     order = F.struct(F.length("rule"), "host_length", "rule", "verdict")

@@ -23,8 +23,9 @@ QUERY_ROWS = 2048
 LEAF_ROWS = 128
 SCALE = 256
 TOP = 5
-#: Components beyond this can't be scored exactly.
-LARGEST = 2**22
+#: Floating-point numbers hold every integer up to this one.
+EXACT = 2**53
+LONG = np.iinfo(np.int64)
 
 
 @dataclass
@@ -77,8 +78,33 @@ def search_tree(tree: Node, vectors: np.ndarray, ids: np.ndarray, query: np.ndar
     return best_ids, best_scores
 
 
+def search_large(vectors: np.ndarray, ids: np.ndarray, query: np.ndarray, own: int, top: int) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`search_tree`, for products too large for floating-point numbers.
+
+    These only rule out rows that can't be among the best, by the greatest error that
+    rounding can make; the others are scored with Python's integers.
+    """
+    others = np.flatnonzero(ids != own)
+    near = vectors[others] @ query
+    error = np.abs(vectors[others]) @ np.abs(query) * (len(query) + 2) * np.finfo(float).eps
+    # A score beyond a long counts as the nearest long.
+    least = np.clip(np.nan_to_num(near - error, nan=LONG.min), LONG.min, LONG.max)
+    most = np.clip(np.nan_to_num(near + error, nan=LONG.max), LONG.min, LONG.max)
+    if len(others) > top:
+        others = others[most >= np.partition(least, -top)[-top]]
+    exact = [int(x) for x in query]
+    scores = [sum(int(a) * b for a, b in zip(vectors[row], exact, strict=True)) for row in others]
+    scores = np.array([min(max(score, LONG.min), LONG.max) for score in scores], dtype=np.int64)
+    order = sorted(range(len(others)), key=lambda i: (-int(scores[i]), ids[others[i]]))[:top]
+    return ids[others[order]], scores[order]
+
+
 def scaled(vector: Column) -> Column:
-    return F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE).cast("double"))
+    def whole(x: Column) -> Column:
+        x = x.cast("double") * SCALE
+        return F.when(F.abs(x) < EXACT, F.floor(x).cast("double")).otherwise(x)
+
+    return F.transform(vector, whole)
 
 
 def search(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
@@ -86,16 +112,16 @@ def search(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
     rank, vec_id, score``. Both have ``vec_id`` and ``embedding``.
 
     Components count as ``floor(256 * x)``. Vectors that are null or hold null,
-    non-finite or very large components (``LARGEST``) take no part, nor do rows
-    without an id. Vectors of different lengths never meet. A query never finds
+    non-finite components take no part, nor do rows without an id. A score beyond a
+    long is given as the nearest long. Vectors of different lengths never meet. A query never finds
     its own id. Where rows share an id, the one with the least vector counts.
     """
     size = vectors.count()
     shards, blocks = max(1, -(-size // SHARD_ROWS)), max(1, -(-queries.count() // QUERY_ROWS))
 
     def usable(df: DataFrame) -> DataFrame:
-        in_range = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < LARGEST // SCALE, F.lit(False)))
-        rows = df.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & in_range)
+        finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
+        rows = df.select("vec_id", "embedding").where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite)
         return rows.select("vec_id", scaled(F.col("embedding")).alias("vector"), F.size("embedding").alias("width"))
 
     def numbers(n: int) -> Column:
@@ -117,9 +143,12 @@ def search(vectors: DataFrame, queries: DataFrame, top: int = TOP) -> DataFrame:
         found = []
         if len(here) and len(asked):
             matrix, ids = np.array(here["vector"].tolist()), here["vec_id"].to_numpy()
-            tree = build_tree(matrix, np.arange(len(ids)))
-            for own, query in zip(asked["vec_id"], asked["vector"], strict=True):
-                near, scores = search_tree(tree, matrix, ids, np.asarray(query), own, top)
+            tree, largest = build_tree(matrix, np.arange(len(ids))), np.abs(matrix).max(initial=0)
+            for own, query in zip(asked["vec_id"], map(np.asarray, asked["vector"]), strict=True):
+                if largest * np.abs(query).sum() < EXACT:
+                    near, scores = search_tree(tree, matrix, ids, query, own, top)
+                else:
+                    near, scores = search_large(matrix, ids, query, own, top)
                 found.append(pd.DataFrame({"query_id": own, "vec_id": near, "score": scores.astype("int64")}))
         return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
 

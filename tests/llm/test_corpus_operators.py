@@ -3,9 +3,11 @@
 import base64
 import collections
 import hashlib
+import math
 import os
 import random
 import re
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -201,7 +203,7 @@ def test_plan_packs_every_piece_near_the_bound(longest):
 
 
 def test_packed_ids_are_those_of_the_tokenizer(spark):
-    texts = [None, "", "a<|endoftext|>b", "word " * 1023, "word " * 1024, " b" * 5000, "same", "same"]
+    texts = [None, "", "a<|endoftext|>b", "word " * 1023, "word " * 1024, " b" * 5000, "same", "same", "a <|endoftext|>" + " " * 1_000_000 + "b  <|endoftext|> c"]
     documents = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], TEXTS + ", length string")
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = packing.packed_sequences(documents, path).collect()
@@ -241,6 +243,22 @@ def test_nearest_vectors_equal_a_full_scan(spark, monkeypatch):
     assert vector_search.search(vectors.limit(0), vectors).count() == 0
 
 
+def test_large_components_are_scored_exactly(spark):
+    rng = random.Random(2)
+    sizes = [1.0, 20_000.0, 2.0**30, 1e20]
+    rows = [(i, [float(np.float32(rng.uniform(-1, 1) * rng.choice(sizes))) for _ in range(3)]) for i in range(200)]
+    rows += [(i, rows[i % 7][1]) for i in range(200, 230)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    whole = {i: [math.floor(Fraction(x) * 256) for x in v] for i, v in rows}
+    expected = set()
+    for query in range(0, 230, 50):
+        scores = {i: sum(a * b for a, b in zip(v, whole[query], strict=True)) for i, v in whole.items() if i != query}
+        scores = {i: min(max(s, -(2**63)), 2**63 - 1) for i, s in scores.items()}
+        best = sorted(scores, key=lambda i: (-scores[i], i))[:5]
+        expected |= {(query, rank, i, scores[i]) for rank, i in enumerate(best, 1)}
+    assert {tuple(r) for r in vector_search.search(vectors, vectors.where("vec_id % 50 = 0")).collect()} == expected
+
+
 def test_loser_tree_merges_runs():
     rng = random.Random(1)
     for k in range(9):

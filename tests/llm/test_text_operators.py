@@ -57,7 +57,7 @@ def test_token_counts_equal_the_tokenizer(spark):
     rng = random.Random(5)
     pool = [chr(c) for c in [*range(32, 127)] * 3 + [*range(0, 0x500), *range(0x2000, 0x2100), *range(0x3000, 0x3100), *range(0x1F600, 0x1F640)]]
     texts = ["".join(rng.choice(pool) for _ in range(60)) for _ in range(2000)]
-    texts += ["", "<|endoftext|>", "a<|endoftext|> b <|endoftext|>  ", "  \n\n x \t", "don't I'll 's", "a" * 5000, " " * 5000 + "x", "a\x1c\x1fb_ __", "½²٣四"]
+    texts += ["", "<|endoftext|>", "a<|endoftext|> b <|endoftext|>  ", "  \n\n x \t", "don't I'll 's", "a" * 5000, " " * 1_000_000 + "x", "a\x1c\x1fb_ __", "½²٣四"]
     expected = [len(e) for e in Tokenizer.from_file(TOKENIZER).encode_batch(texts, add_special_tokens=False)]
     documents = spark.createDataFrame([*enumerate(texts), (-1, None)], "doc_id long, text string")
     got = {r.doc_id: r.n_tokens for r in token_counts.with_token_count(documents, TOKENIZER).collect()}
@@ -137,6 +137,7 @@ def test_url_rules_equal_a_plain_loop(spark):
     urls = [
         None, "", "x", "http://", "http://NET/", "a://b.net", "a://b.net/", "a://b.net?x/", "http://é.Example.net/en/x://y", "http://q.example.net/de/",
         "http://example.com/de/", "http://xexample.com/de/", "h://a.org/fr/\nx?", "h://..net/", "h://net:80/", "h:///x", "http://NET/",
+        "h://" + "a." * 20_000 + "net/",
     ]
     pages = spark.createDataFrame([(i, u, "x", "y") for i, u in enumerate(urls)], "page_id long, url string, host string, rule string")
     rules = spark.createDataFrame([*url_rules.RULES, (None, "/", "block"), ("com", None, "block")], "host string, path string, verdict string")
