@@ -6,15 +6,16 @@ how much more often it occurs than its parts would meet by chance, at its weakes
 
 1. **Pairs.** Each task hashes all words and pairs of neighbouring words with prefix
    polynomials and counts equal hashes; a shuffle adds the counts up. Frequent ones set
-   bits in a filter of fixed size. A longer phrase can only be frequent if all its pairs are.
-2. **Phrases.** Each task hashes all phrases of up to five words, keeps those whose pairs
-   pass the filter, and sends their counts with a pointer to one occurrence. They are
-   added up by two independent hashes, 128 bits in all.
-3. **Words.** Only frequent phrases are read back from the texts, each at its first and
+   bits in a filter of fixed size.
+2. **Longer phrases.** A longer phrase can only be frequent if all its pairs are. The
+   hashes of those that pass the filter are counted alike and make a second filter.
+3. **Pointers.** Each task sends the counts of phrases that pass the filters, with a
+   pointer to one occurrence. They are added up by two independent hashes, 128 bits in all.
+4. **Words.** Only frequent phrases are read back from the texts, each at its first and
    its last pointer, which must hold the same words.
-4. **Scores.** The rest joins the phrases to their parts, with exact decimals.
+5. **Scores.** The rest joins the phrases to their parts, with exact decimals.
 
-The filter only saves work: where it fills up, more phrases are sent, and none is lost.
+The filters only save work: where they fill up, more phrases are sent, and none is lost.
 A language without a name is ``und``, a missing text empty. Repeated rows count each
 time. Words are compared with A to Z in lower case.
 """
@@ -45,12 +46,13 @@ FILTER_BITS = 26
 ROW_BITS = 15
 # Tasks count hashes in lots of about this many, which bounds their memory.
 HELD = 1 << 19
+HASH_COUNTS = "hash long, n long"
 POINTER = "origin long, start int, length int"
 PHRASE_COUNTS = f"hash long, check long, words int, n long, {POINTER}"
 
 
-class PairFilter:
-    """A fixed number of bits, set where the hash of a frequent word or pair falls."""
+class HashFilter:
+    """A fixed number of bits, set where the hash of something frequent falls."""
 
     def __init__(self, rows: list[tuple[int, bytes]]):
         self.bits = np.zeros(2 ** (FILTER_BITS - 3), np.uint8)
@@ -79,95 +81,158 @@ def _words_of(texts: pd.Series, hashes: RangeHashes):
             yield data, starts, ends, hashes.of_words(data, starts, ends), pieces, numbers[part], offsets[part] - firsts[part]
 
 
-def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Count the hashes of all words and pairs of neighbouring words: ``hash``, ``n``."""
-    hashes, held, size = RangeHashes(seed=1), [], 0
+class Tally:
+    """Adds up the counts of equal hashes in a task.
+
+    What repeats stays until the task's end, as far as there is room; the rest is sent on
+    after each lot.
+    """
+
+    def __init__(self):
+        self.hashes, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.waiting: list[np.ndarray] = []
+        self.size = 0
+
+    def add(self, hashes: np.ndarray) -> Iterator[pd.DataFrame]:
+        self.waiting.append(hashes)
+        self.size += len(hashes)
+        if self.size >= HELD:
+            yield self.settled()
 
-    def counted():
-        found, n = np.unique(np.concatenate(held), return_counts=True)
-        return pd.DataFrame({"hash": found.view(np.int64), "n": n})
+    def settled(self, last: bool = False) -> pd.DataFrame:
+        """Rows to send: ``hash``, ``n``."""
+        fresh, n = np.unique(np.concatenate([self.hashes[:0], *self.waiting]), return_counts=True)
+        self.waiting, self.size = [], 0
+        hashes, counts = np.concatenate([self.hashes, fresh]), np.concatenate([self.counts, n])
+        order = np.argsort(hashes, kind="stable")  # two sorted runs
+        firsts = _firsts(hashes[order])
+        hashes, counts = hashes[order[firsts]], np.add.reduceat(counts[order], firsts) if len(order) else counts
+        stays = _repeated(counts) & (not last)
+        self.hashes, self.counts = hashes[stays], counts[stays]
+        return pd.DataFrame({"hash": hashes[~stays].view(np.int64), "n": counts[~stays]})
 
+
+def _firsts(*keys: np.ndarray) -> np.ndarray:
+    """Where a new value begins in sorted keys."""
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return np.flatnonzero(new)
+
+
+def _repeated(counts: np.ndarray) -> np.ndarray:
+    """Which entries stay in a task: counted more than once, and at most ``HELD``."""
+    least = np.partition(counts, -HELD)[-HELD] if len(counts) > HELD else 1
+    return counts > least
+
+
+def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Count the hashes of all words and pairs of neighbouring words: ``hash``, ``n``."""
+    hashes, tally = RangeHashes(seed=1), Tally()
     for batch in batches:
         languages = _language_values(batch["lang"])
         for _, starts, _, words, pieces, owners, _ in _words_of(batch["text"], hashes):
             own = languages[owners]
-            held.append(mixed(hashes.of_phrases(words, 1) ^ own))
+            yield from tally.add(mixed(hashes.of_phrases(words, 1) ^ own))
             if len(starts) > 1:
                 pairs = mixed(hashes.of_phrases(words, 2) ^ own[:-1])
-                held.append(pairs[pieces[1:] == pieces[:-1]])
-            size += 2 * len(starts)
-            if size >= HELD:
-                yield counted()
-                held, size = [], 0
+                yield from tally.add(pairs[pieces[1:] == pieces[:-1]])
         del batch  # before the next one is read
-    if held:
-        yield counted()
+    yield tally.settled(last=True)
+
+
+def _possible(words: np.ndarray, own: np.ndarray, pieces: np.ndarray, hashes: RangeHashes, frequent: HashFilter) -> Iterator[tuple]:
+    """Yield each length with the hashes of all its phrases, and which of them lie in one
+    piece and have only frequent pairs."""
+    possible = np.ones(len(words), bool)
+    for length in range(1, min(LONGEST, len(words)) + 1):
+        count = len(words) - length + 1
+        found = mixed(hashes.of_phrases(words, length) ^ own[:count])
+        if length == 2:
+            paired = (pieces[1:] == pieces[:-1]) & frequent.holds(found)
+        if length > 1:
+            possible = possible[:count] & paired[length - 2 :]
+        yield length, found, possible
+
+
+def count_longer(pairs: HashFilter):
+    """Count the hashes of phrases of three words or more whose pairs are frequent."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        hashes, tally = RangeHashes(seed=1), Tally()
+        for batch in batches:
+            languages = _language_values(batch["lang"])
+            for _, _, _, words, pieces, owners, _ in _words_of(batch["text"], hashes):
+                for length, found, possible in _possible(words, languages[owners], pieces, hashes, pairs):
+                    if length > 2:
+                        yield from tally.add(found[possible])
+            del batch
+        yield tally.settled(last=True)
+
+    return count
 
 
-def _phrases_in(batch: pd.DataFrame, hashes: RangeHashes, checks: RangeHashes, frequent: PairFilter) -> Iterator[list]:
-    """Yield columns of occurrences: hash, check, number of words, origin, start, length."""
+def _phrases_in(batch: pd.DataFrame, hashes: RangeHashes, checks: RangeHashes, pairs: HashFilter, longer: HashFilter) -> Iterator[list]:
+    """Yield columns of occurrences: hash, check, number of words, count, origin, start, length."""
     languages = _language_values(batch["lang"])
     origins = batch["origin"].to_numpy()
     for data, starts, ends, words, pieces, owners, shift in _words_of(batch["text"], hashes):
         others = checks.of_words(data, starts, ends)
         own = languages[owners]
-        possible = np.ones(len(words), bool)
-        for length in range(1, min(LONGEST, len(words)) + 1):
-            count = len(words) - length + 1
-            found = mixed(hashes.of_phrases(words, length) ^ own[:count])
-            if length == 2:
-                paired = (pieces[1:] == pieces[:-1]) & frequent.holds(found)
-            if length > 1:
-                possible = possible[:count] & paired[length - 2 :]
-            chosen = np.flatnonzero(possible if length > 1 else frequent.holds(found))
+        for length, found, possible in _possible(words, own, pieces, hashes, pairs):
+            chosen = np.flatnonzero(possible)
+            if length != 2:
+                chosen = chosen[(longer if length > 2 else pairs).holds(found[chosen])]
             last = chosen + length - 1
             yield [
                 found[chosen],
                 mixed(checks.of_phrases(others, length)[chosen] ^ own[chosen]),
                 np.full(len(chosen), length, np.int8),
+                np.ones(len(chosen), np.int64),
                 origins[owners[chosen]],
                 (starts[chosen] + shift[chosen]).astype(np.int32),
                 (ends[last] - starts[chosen]).astype(np.int32),
             ]
 
 
-def count_phrases(frequent: PairFilter):
-    """Count the phrases that can be frequent, each with a pointer to one occurrence."""
+def count_phrases(pairs: HashFilter, longer: HashFilter):
+    """Count the phrases that pass the filters, each with a pointer to one occurrence."""
+
+    def added_up(held: list) -> list[np.ndarray]:
+        columns = [np.concatenate(c) for c in zip(*held, strict=True)]
+        order = np.lexsort((columns[1], columns[0]))
+        firsts = _firsts(columns[0][order], columns[1][order])
+        counts = np.add.reduceat(columns[3][order], firsts) if len(order) else columns[3]
+        columns = [c[order[firsts]] for c in columns]
+        return [*columns[:3], counts, *columns[4:]]
 
-    def counted(held: list) -> pd.DataFrame:
-        found, check, words, origin, start, length = (np.concatenate(c) for c in zip(*held))
-        order = np.lexsort((check, found))
-        new = np.ones(len(order), bool)
-        new[1:] = (np.diff(found[order]) != 0) | (np.diff(check[order]) != 0)
-        firsts = np.flatnonzero(new)
-        first = order[firsts]
-        columns = [found[first].view(np.int64), check[first].view(np.int64), words[first], np.diff(np.r_[firsts, len(order)])]
-        return pd.DataFrame(dict(enumerate([*columns, origin[first], start[first], length[first]])))
+    def rows(columns: list[np.ndarray]) -> pd.DataFrame:
+        return pd.DataFrame(dict(enumerate([columns[0].view(np.int64), columns[1].view(np.int64), *columns[2:]])))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes, checks = RangeHashes(seed=1), RangeHashes(seed=2)
         held, size = [], 0
         for batch in batches:
-            for columns in _phrases_in(batch, hashes, checks, frequent):
+            for columns in _phrases_in(batch, hashes, checks, pairs, longer):
                 held.append(columns)
                 size += len(columns[0])
                 if size >= HELD:
-                    yield counted(held)
-                    held, size = [], 0
+                    columns = added_up(held)
+                    stays = _repeated(columns[3])
+                    yield rows([c[~stays] for c in columns])
+                    held, size = [[c[stays] for c in columns]], 0
             del batch
         if held:
-            yield counted(held)
+            yield rows(added_up(held))
 
     return count
 
 
-def frequent_pairs(texts: DataFrame, least: int) -> PairFilter:
-    """The filter of words and pairs that occur at least ``least`` times. Its 8 MB pass the
-    driver."""
-    pairs = texts.select("lang", "text").mapInPandas(count_pairs, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+def filter_of(counts: DataFrame, least: int) -> HashFilter:
+    """The filter of the hashes counted at least ``least`` times. Its 8 MB pass the driver."""
     place = F.shiftrightunsigned("hash", 64 - FILTER_BITS)
-    bits = pairs.where(F.col("n") >= least).select(F.shiftright(place, ROW_BITS).alias("row"), place.bitwiseAND(2**ROW_BITS - 1).alias("bit"))
-    return PairFilter([tuple(r) for r in bits.groupBy("row").agg(F.bitmap_construct_agg("bit")).collect()])
+    frequent = counts.groupBy("hash").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    bits = frequent.select(F.shiftright(place, ROW_BITS).alias("row"), place.bitwiseAND(2**ROW_BITS - 1).alias("bit"))
+    return HashFilter([tuple(r) for r in bits.groupBy("row").agg(F.bitmap_construct_agg("bit")).collect()])
 
 
 def frequent_phrases(documents: DataFrame, least: int) -> DataFrame:
@@ -177,7 +242,9 @@ def frequent_phrases(documents: DataFrame, least: int) -> DataFrame:
         F.coalesce("lang", F.lit("und")).alias("lang"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
     ).withColumn("origin", F.xxhash64("lang", "text"))
-    counts = texts.mapInPandas(count_phrases(frequent_pairs(texts, least)), PHRASE_COUNTS)
+    pairs = filter_of(texts.select("lang", "text").mapInPandas(count_pairs, HASH_COUNTS), least)
+    longer = filter_of(texts.select("lang", "text").mapInPandas(count_longer(pairs), HASH_COUNTS), least)
+    counts = texts.mapInPandas(count_phrases(pairs, longer), PHRASE_COUNTS)
     pointer = F.struct("origin", "start", "length")
     found = counts.groupBy("hash", "check").agg(
         F.sum("n").alias("n"), F.first("words").alias("words"), F.min(pointer).alias("first"), F.max(pointer).alias("last")

@@ -101,13 +101,30 @@ def test_phrases_equal_plain_counting(spark, least):
 
 
 def test_a_full_filter_loses_no_phrase(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "frequent_pairs", lambda *_: phrases.PairFilter([(i, b"\xff" * 4096) for i in range(2048)]))
+    monkeypatch.setattr(phrases, "filter_of", lambda *_: phrases.HashFilter([(i, b"\xff" * 4096) for i in range(2048)]))
     rows = [("en", "the cat sat on the mat")] * 5 + [("en", "on the mat the cat sat"), ("fr", "le chat")]
     found = phrases.collocations(spark.createDataFrame(rows, "lang string, text string"), 5)
     assert {tuple(r) for r in found.collect()} == plain_collocations(rows, 5, 2000)
     assert phrases.collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
 
 
+def test_tallies_add_up_whatever_stays(monkeypatch):
+    monkeypatch.setattr(phrases, "HELD", 50)
+    rng = random.Random(8)
+    values = [min(rng.randrange(1, 2000), rng.randrange(1, 2000)) for _ in range(5000)] + [7] * 500
+    tally, sent = phrases.Tally(), []
+    for i in range(0, len(values), 11):
+        sent += tally.add(np.array(values[i : i + 11], np.uint64))
+        assert len(tally.hashes) <= 50
+    sent.append(tally.settled(last=True))
+    total = collections.Counter()
+    for rows in sent:
+        for value, n in rows.itertuples(index=False):
+            total[value] += n
+    assert total == collections.Counter(values)
+    assert sum((rows["hash"] == 7).sum() for rows in sent[-40:]) == 1
+
+
 def test_range_hashes_depend_only_on_the_values():
     values = np.random.default_rng(1).integers(0, 3, 3000).astype(np.uint64)
     hashes, seen = RangeHashes(seed=1), {}
