@@ -17,6 +17,7 @@ from test_job import log_rows, make_job, target_rows, write
 from tableload.errors import ColumnAdded, ColumnChanged
 from tableload.operators.versions import newest_versions
 from tableload.plans.job import run_job
+from tableload.plans.recovery import rebuild_target
 from tableload.plans.sinks import TableRef, move_files, rename_table
 from tableload.streaming import stream_once
 
@@ -185,3 +186,44 @@ def test_newest_versions_replace_older_ones(spark):
     table = spark.createDataFrame(rows, "doc string, line int, file string, value string")
     found = newest_versions(table, ["doc", "line"], "file").select(F.struct("*")).collect()
     assert sorted((tuple(r[0]) for r in found), key=repr) == sorted(rows[3:] + rows[2:3], key=repr)
+
+
+def test_lost_target_is_rebuilt_from_its_log(spark, workdir):
+    land, doc = make_job(workdir, spark)
+    write(land, f"{FIRST}.parquet", [(1, " a", "20240501"), (1, " a", "20240501")], {"n": pa.array([1, 2], pa.int32()), "Note": pa.array(["x", None])})
+    run_job(spark, doc)
+    spark.sql(f"DROP TABLE {target_of(doc)}")
+    write(land, f"{SECOND}/", [(2, "b", "20240502")], {"note": pa.array(["y"]), "n": pa.array([2**40]), "share": pa.array([0.5], pa.float32())})
+    write(land, "t_2024-05-03.parquet", [(3, "not logged", "20240503")], {"n": pa.array(["text"])})
+    log = f"spark_catalog.{doc['extracts']['checkpoint_info']['schema']}.ingestion_log"
+    # Made-up log rows: a delivery logged twice, by path and under another table, and one that is gone.
+    more = [("T", f"{land}/{SECOND}/"), ("OTHER", f"{SECOND}/"), ("T", "t_2024-04-01.parquet"), ("T", None)]
+    spark.createDataFrame(more, "table_name string, file_name string").selectExpr(
+        "table_name", "file_name", "1L as row_count", "now() as loaded_at", "1L as run_id"
+    ).write.insertInto(log)
+    before = spark.table(log).count()
+    for _ in range(2):
+        done = rebuild_target(spark, doc)
+        assert (done.files, done.rows) == (2, 3)
+        assert [r[0] for r in done.missing.collect()] == ["t_2024-04-01.parquet"]
+        rows = spark.table(target_of(doc)).select("id", "code", "day", "n", "note", "share", "source_file").collect()
+        assert sorted(map(tuple, rows), key=str) == [
+            (1, "a", "2024-05-01", 1, "x", None, f"{FIRST}.parquet"),
+            (1, "a", "2024-05-01", 2, None, None, f"{FIRST}.parquet"),
+            (2, "b", "2024-05-02", 2**40, "y", 0.5, SECOND),
+        ]
+    assert spark.table(log).count() == before
+    # A logged delivery whose column has another type stops the rebuild; the table stays.
+    spark.sql(f"INSERT INTO {log} VALUES ('T', 't_2024-05-03.parquet', 1, now(), 1)")
+    with pytest.raises(ColumnChanged):
+        rebuild_target(spark, doc)
+    assert spark.table(target_of(doc)).count() == 3
+
+
+def test_target_without_logged_deliveries_is_left_alone_or_empty(spark, workdir):
+    _, doc = make_job(workdir, spark)
+    log = f"spark_catalog.{doc['extracts']['checkpoint_info']['schema']}.ingestion_log"
+    spark.sql(f"CREATE TABLE {log} (table_name string, file_name string) USING parquet")
+    assert rebuild_target(spark, doc).files == 0 and not spark.catalog.tableExists(target_of(doc))
+    rebuild_target(spark, doc, spark.createDataFrame([], SCHEMA).schema)
+    assert spark.table(target_of(doc)).columns == ["id", "code", "day", "source_file"]
