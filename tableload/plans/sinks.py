@@ -208,6 +208,20 @@ def add_file(df: DataFrame, target: TableRef) -> None:
     spark.sql(f"REFRESH TABLE {target.name}")
 
 
+def replace_rows(df: DataFrame, target: TableRef) -> None:
+    """Replace all rows of an unpartitioned table, which is never missing or half written.
+
+    The rows go to a new folder beside the table's, and then the table is pointed to it. The
+    old folder stays, as a copy of the table before the change.
+    """
+    spark = df.sparkSession
+    parent = table_location(spark, target).rstrip("/").rsplit("/", 1)[0]
+    folder = f"{parent}/{target.table.lower()}-{uuid.uuid4().hex}"
+    rows_for(df, target).write.format(table_format(spark, target)).save(folder)
+    spark.sql(f"ALTER TABLE {target.name} SET LOCATION '{folder}'")
+    spark.sql(f"REFRESH TABLE {target.name}")
+
+
 def publish(
     spark: SparkSession,
     staging: TableRef,
