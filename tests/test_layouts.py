@@ -44,3 +44,35 @@ def test_compare_layouts_frame(spark):
     got = {(r["f"], r["column_name"], r["change"]) for r in compare_layouts(inc, ref, ["f"]).collect()}
     assert got == {("f1", "name", "moved"), ("f1", "id", "moved"), ("f2", "id", "type_changed"),
                    ("f2", "name", "dropped")}
+
+
+def test_batch_check_broadcasts_no_layouts_of_files(spark, workdir):
+    from tableload.plans.layouts import batch_schema_consistency
+
+    tables = {
+        "job_configs": (
+            [(1, '{"extracts": {"src_table": "t", "src_path": "/t"}}')],
+            "config_id bigint, config_text string",
+        ),
+        "landing_files": (
+            [(f"/t/t_202{n}", f"t_202{n}", 9) for n in (4, 5)],
+            "path string, name string, size bigint",
+        ),
+        "ingestion_log": ([("T", "t_2023")], "table_name string, file_name string"),
+        "file_columns": (
+            [("t_2024", 1, "id", "int"), ("t_2025", 1, "id", "bigint")],
+            "source_file string, position int, column_name string, data_type string",
+        ),
+    }
+    for name, (rows, columns) in tables.items():
+        frame = spark.createDataFrame(rows, columns)
+        if name == "landing_files":
+            frame = frame.selectExpr("*", "timestamp'2024-01-01' AS modified_at")
+        frame.write.parquet(f"{workdir}/{name}.parquet")
+    found = batch_schema_consistency(spark, workdir)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan
+    for part in plan.split("BroadcastExchange")[1:]:
+        below = part.split("Sort ", 1)[0].split("SortMergeJoin", 1)[0]
+        assert "data_type" not in below
+    assert [tuple(r) for r in found.collect()] == [(1, "t_2025", "id", "type_changed")]
