@@ -392,3 +392,18 @@ def test_clone_has_the_columns_of_all_files(spark, workdir):
     clone = TableRef("spark_catalog", doc["loads"]["tgt_schema"], "copy")
     assert deep_clone(spark, doc, clone) == 2
     assert {r["note"] for r in spark.table(clone.name).collect()} == {None, "x"}
+
+
+def test_clone_passes_over_empty_files_but_not_damaged_ones(spark, workdir):
+    from tableload.plans.job import deep_clone
+    from tableload.plans.sinks import TableRef
+
+    land, doc = make_job(workdir, spark)
+    write(land, OLD, [(1, "a", "20220501")])
+    open(os.path.join(land, NEW), "wb").close()
+    database = doc["loads"]["tgt_schema"]
+    assert deep_clone(spark, doc, TableRef("spark_catalog", database, "copy")) == 1
+    with open(os.path.join(land, NEW), "wb") as file:
+        file.write(b"made-up damage for the test, not Parquet")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        deep_clone(spark, doc, TableRef("spark_catalog", database, "other_copy"))
