@@ -407,3 +407,21 @@ def test_clone_passes_over_empty_files_but_not_damaged_ones(spark, workdir):
         file.write(b"made-up damage for the test, not Parquet")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         deep_clone(spark, doc, TableRef("spark_catalog", database, "other_copy"))
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+def test_footers_behind_hadoop_only_storage_are_read_in_tasks(spark, workdir, monkeypatch, fmt):
+    from tableload.sources import footers
+
+    store = f"store{uuid.uuid4().hex[:8]}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{store}.link./landing", f"file:{workdir}")
+    for name, rows in (("a", 2), ("b", 3), ("other", 1)):
+        spark.range(rows).coalesce(1).write.format(fmt).save(f"{workdir}/{name}")
+    os.mkdir(f"{workdir}/skipped")
+    with open(f"{workdir}/skipped/part-0", "wb") as file:
+        file.write(b"made-up damage for the test")
+    monkeypatch.setattr(footers, "_schema_of", lambda *_: pytest.fail("a file was looked at from the driver"))
+    chosen = spark.createDataFrame([("a/",), ("b/",)], "name string")
+    found = footers.stored_files(spark, fmt, f"viewfs://{store}/landing", chosen, {}).collect()
+    assert sorted((r["name"], r["num_rows"]) for r in found) == [("a/", 2), ("b/", 3)]
+    assert len({r["layout"] for r in found}) == 1
