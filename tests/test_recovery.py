@@ -70,6 +70,27 @@ def test_subfolders_of_a_delivery_hold_a_column(spark, workdir):
     assert run_job(spark, doc).files_loaded == 0
 
 
+def test_rebuild_keeps_names_off_the_driver_and_passes_over_damaged_files(spark, workdir, monkeypatch):
+    land, doc = make_job(workdir, spark)
+    names = [f"t_2024-05-{day:02}T00:00:00.0000000Z.parquet" for day in range(1, 13)]
+    for i, name in enumerate(names):
+        write(land, name, [(i, "a", "20240501")])
+    run_job(spark, doc)
+    # Made-up damage: a file that was never loaded and isn't Parquet.
+    with open(os.path.join(land, "t_2024-05-05T12:00:00.0000000Z.parquet"), "wb") as file:
+        file.write(b"not a parquet file")
+    collected, collect = [], type(spark.range(1)).collect
+
+    def counted(frame):
+        rows = collect(frame)
+        collected.extend(row for row in rows if "name" in row)
+        return rows
+
+    monkeypatch.setattr(type(spark.range(1)), "collect", counted)
+    assert rebuild_target(spark, doc).rows == len(names)
+    assert len(collected) < len(names)
+
+
 def test_reordered_text_columns_are_refused(spark, workdir):
     land, doc = make_job(workdir, spark)
     doc["extracts"].update(src_format="csv", read_options={"sep": ";", "header": "true"})
