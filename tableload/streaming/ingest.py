@@ -37,7 +37,7 @@ from tableload.plans.sinks import (
     table_location,
 )
 from tableload.sources.listing import filesystem, qualified
-from tableload.sources.scans import entry_name_from_file_path, reader_options
+from tableload.sources.scans import entry_name_from_file_path, few_listing_tasks, reader_options
 
 
 def stream_frame(
@@ -162,8 +162,9 @@ def stream_once(
     **kwargs,
 ) -> dict:
     """Run the stream until it has caught up with the folder, then stop."""
-    q = start_stream(spark, config, schema, checkpoint_location, available_now=True, **kwargs)
-    q.awaitTermination()
+    with few_listing_tasks(spark):
+        q = start_stream(spark, config, schema, checkpoint_location, available_now=True, **kwargs)
+        q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
     progress = q.recentProgress

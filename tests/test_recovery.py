@@ -91,6 +91,22 @@ def test_rebuild_keeps_names_off_the_driver_and_passes_over_damaged_files(spark,
     assert len(collected) < len(names)
 
 
+def test_a_stream_lists_its_files_with_few_tasks(spark, workdir, monkeypatch):
+    land, doc = make_job(workdir, spark)
+    write(land, f"{FIRST}.parquet", [(1, "a", "20240501")])
+    setting, seen = "spark.sql.sources.parallelPartitionDiscovery.parallelism", []
+    before = spark.conf.get(setting)
+
+    def move(session, source, target):
+        seen.append(int(spark.conf.get(setting)))
+        move_files(session, source, target)
+
+    monkeypatch.setattr("tableload.streaming.ingest.move_files", move)
+    assert stream_once(spark, doc, SCHEMA, os.path.join(workdir, "checkpoint"))["rows"] == 1
+    assert seen == [4 * spark.sparkContext.defaultParallelism]
+    assert spark.conf.get(setting) == before
+
+
 def test_reordered_text_columns_are_refused(spark, workdir):
     land, doc = make_job(workdir, spark)
     doc["extracts"].update(src_format="csv", read_options={"sep": ";", "header": "true"})
