@@ -37,7 +37,7 @@ from tableload.plans.sinks import (
     table_location,
 )
 from tableload.sources.listing import filesystem, qualified
-from tableload.sources.scans import entry_name_from_file_path, few_listing_tasks, reader_options
+from tableload.sources.scans import entry_name_from_file_path, many_small_files, reader_options
 
 
 def stream_frame(
@@ -162,7 +162,7 @@ def stream_once(
     **kwargs,
 ) -> dict:
     """Run the stream until it has caught up with the folder, then stop."""
-    with few_listing_tasks(spark):
+    with many_small_files(spark):
         q = start_stream(spark, config, schema, checkpoint_location, available_now=True, **kwargs)
         q.awaitTermination()
     if q.exception() is not None:

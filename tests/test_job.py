@@ -425,3 +425,13 @@ def test_footers_behind_hadoop_only_storage_are_read_in_tasks(spark, workdir, mo
     found = footers.stored_files(spark, fmt, f"viewfs://{store}/landing", chosen, {}).collect()
     assert sorted((r["name"], r["num_rows"]) for r in found) == [("a/", 2), ("b/", 3)]
     assert len({r["layout"] for r in found}) == 1
+
+
+def test_many_small_files_become_few_target_files(spark, workdir):
+    land, doc = make_job(workdir, spark)
+    for i in range(300):
+        write(land, f"t_2024-01-01T{i:05d}.parquet", [(i, "a", "20240101")])
+    assert run_job(spark, doc, initial_mark="t_2023").rows_loaded == 300
+    files = spark.table(f"spark_catalog.{doc['loads']['tgt_schema']}.t").inputFiles()
+    assert len(files) <= spark.sparkContext.defaultParallelism + 1
+    assert [r[0] for r in target_rows(spark, doc)] == [*range(300)]
