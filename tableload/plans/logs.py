@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableload.functions.names import DEFAULT_MARK_SUFFIX
 from tableload.operators.entries import rows_per_file
@@ -299,6 +300,7 @@ def load_audit_by_run(spark: SparkSession, root: str) -> DataFrame:
     differ from its target's.
 
     A run's files are those its log rows name, by base name; repeated log rows count once.
+    Files stored alike are compared with their target once.
     """
     t = LoaderTables(spark, root)
     logged = t.ingestion_log.where(F.col("run_id").isNotNull()).distinct()
@@ -308,16 +310,22 @@ def load_audit_by_run(spark: SparkSession, root: str) -> DataFrame:
     files = files.join(t.job_runs.select("run_id", "config_id"), "run_id")
 
     columns = ["position", "column_name", "data_type"]
-    pairs = files.select("config_id", "source_file").distinct()
-    pairs = pairs.join(t.file_columns.select("source_file").distinct(), "source_file", "left_semi")
+    layout = F.to_json(F.array_sort(F.collect_list(F.struct(*columns))))
+    layouts = t.file_columns.groupBy("source_file").agg(layout.alias("layout"))
+    pairs = files.select("config_id", "source_file").distinct().join(layouts, "source_file")
     target = t.target_columns.where(F.col("column_name") != "source_file").select("config_id", *columns)
     pairs = pairs.join(target.select("config_id").distinct(), "config_id", "left_semi")
-    stored = pairs.join(t.file_columns.select("source_file", *columns), "source_file")
-    keys = ["config_id", "source_file"]
-    drift = compare_layouts(stored, pairs.join(target, "config_id"), keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("drift"))
+    pairs = pairs.withColumn("layout_id", F.sha2("layout", 256))
+    keys = ["config_id", "layout_id"]
+    variants = pairs.select(*keys, "layout").distinct()
+    stored = variants.select(*keys, F.inline(F.from_json("layout", T.ArrayType(t.file_columns.select(*columns).schema))))
+    expected = variants.select(*keys).join(target, "config_id")
+    findings = compare_layouts(stored, expected, keys)
+    drift = findings.groupBy(*keys).agg(F.count(F.lit(1)).alias("drift"))
+    drift = pairs.select("config_id", "source_file", "layout_id").join(drift, keys)
 
     rows = rows_per_file(t.delivered_records)
-    measured = files.join(rows, "source_file", "left").join(drift, keys, "left")
+    measured = files.join(rows, "source_file", "left").join(drift, ["config_id", "source_file"], "left")
     selected = measured.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("files_selected"), F.sum("n_rows").alias("rows_read"), F.sum("drift").alias("drift_findings")
     )

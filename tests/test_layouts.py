@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import types as T
 
 from tableload.operators.layouts import compare_layouts, compare_schemas
+from tableload.plans import logs
 
 
 def struct(ddl):
@@ -76,3 +77,25 @@ def test_batch_check_broadcasts_no_layouts_of_files(spark, workdir):
         below = part.split("Sort ", 1)[0].split("SortMergeJoin", 1)[0]
         assert "data_type" not in below
     assert [tuple(r) for r in found.collect()] == [(1, "t_2025", "id", "type_changed")]
+
+
+def test_audit_compares_files_stored_alike_once(spark, workdir, monkeypatch):
+    names = [f"t_{i:02d}.parquet" for i in range(30)]
+    tables = {
+        "job_runs": ([(1, 7, "SUCCEEDED")], "run_id long, config_id long, status string"),
+        "ingestion_log": ([("T", n, 2, 1) for n in names], "table_name string, file_name string, row_count long, run_id long"),
+        "file_columns": ([(n, *c) for n in names for c in ((1, "id", "int"), (2, "note", "string"))], "source_file string, position int, column_name string, data_type string"),
+        "target_columns": ([(7, 1, "id", "bigint")], "config_id long, position int, column_name string, data_type string"),
+        "delivered_records": ([(n,) for n in names * 2], "source_file string"),
+    }
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{workdir}/{name}.parquet")
+    compared = []
+
+    def compare(incoming, reference, keys):
+        compared.append(incoming.count())
+        return compare_layouts(incoming, reference, keys)
+
+    monkeypatch.setattr(logs, "compare_layouts", compare)
+    assert [tuple(r) for r in logs.load_audit_by_run(spark, workdir).collect()] == [(1, 7, "SUCCEEDED", 30, 60, 60, 60)]
+    assert compared == [2]
