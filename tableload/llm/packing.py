@@ -21,9 +21,12 @@ from itertools import chain, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tableload.llm.storage import read_table, saved, unused_name
 from tableload.llm.token_counts import PATTERN, UNSPLIT, byte_letters, pre_tokens
@@ -177,16 +180,37 @@ class Places:
         return self.sequence[at] + rank - self.rank[at], self.offset[at]
 
 
+def ranked_in_task(pieces: DataFrame, group: str, rank: str, capacity: int) -> DataFrame:
+    """Add the number of the task that holds a piece as ``group``, and as ``rank`` how
+    many pieces of the same length come before it there."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task = TaskContext.get().partitionId()
+        seen = np.zeros(capacity + 1, dtype=np.int64)
+        for batch in batches:
+            length = batch.column("length").to_numpy()
+            order = np.argsort(length, kind="stable")
+            ordered = length[order]
+            ranks = np.empty(len(length), dtype=np.int64)
+            ranks[order] = np.arange(len(length)) - np.searchsorted(ordered, ordered) + seen[ordered]
+            seen += np.bincount(length, minlength=capacity + 1)
+            added = [pa.array(np.full(len(length), task, dtype=np.int32)), pa.array(ranks)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, group, rank])
+
+    fields = [*pieces.schema.fields, T.StructField(group, T.IntegerType()), T.StructField(rank, T.LongType())]
+    return pieces.mapInArrow(number, T.StructType(fields))
+
+
 def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` from 1 to
     ``capacity``; all other columns stay.
 
-    Pieces are stored once with the number of the task that wrote them. They are
-    ranked by length within each task's rows, and the counts of earlier tasks are
-    added, so a length that most pieces share doesn't end up in one task.
+    Pieces are stored once, each with the number of the task that wrote it and its
+    rank among that task's pieces of its length. The counts of earlier tasks are added
+    to the rank, so the pieces themselves are never shuffled.
     """
     group, row, before = (unused_name(pieces, name) for name in ("group", "row", "before"))
-    stored = saved(pieces.withColumns({group: F.spark_partition_id(), row: F.monotonically_increasing_id()}))
+    stored = saved(ranked_in_task(pieces, group, row, capacity))
     sizes = stored.groupBy("length", group).agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
     sizes = saved(sizes.withColumn(before, F.coalesce(F.sum("n").over(earlier), F.lit(0))))
@@ -198,9 +222,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
         sequence, offset = places.find(length.to_numpy(), rank.to_numpy())
         return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
-    rank = F.row_number().over(Window.partitionBy("length", group).orderBy(row)) - 1
-    ranked = stored.withColumn(row, rank).join(sizes.drop("n"), ["length", group])
-    placed = ranked.withColumn(row, place("length", (F.col(row) + F.col(before)).cast("long")))
+    # One row for each task, which maps lengths to the counts of earlier tasks.
+    starts = sizes.groupBy(group).agg(F.map_from_entries(F.collect_list(F.struct("length", before))).alias(before))
+    ranked = stored.join(F.broadcast(starts), group)
+    placed = ranked.withColumn(row, place("length", F.col(row) + F.col(before)[F.col("length")]))
     return placed.select(*pieces.columns, F.col(row)["sequence_id"].alias("sequence_id"), F.col(row)["offset"].alias("offset"))
 
 

@@ -225,6 +225,23 @@ def test_packed_ids_are_those_of_the_tokenizer(spark):
     assert packing.packed_sequences(documents.limit(0), path).count() == 0
 
 
+def test_packing_leaves_pieces_where_they_are(spark, capsys):
+    lengths = np.random.default_rng(2).integers(1, 1025, 3000).tolist() + [7] * 3000
+    pieces = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "piece long, length long").repartition(5)
+    packed = packing.pack(pieces)
+    sequences = collections.defaultdict(list)
+    for r in packed.collect():
+        assert r.length == lengths[r.piece]
+        sequences[r.sequence_id].append((r.offset, r.length))
+    assert sum(map(len, sequences.values())) == len(lengths)
+    for places in sequences.values():
+        starts, sizes = zip(*sorted(places))
+        assert [*starts] == [sum(sizes[:i]) for i in range(len(sizes))] and sum(sizes) <= 1024
+    packed.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Window" not in plan
+
+
 def test_nearest_vectors_equal_a_full_scan(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 120)
     monkeypatch.setattr(vector_search, "LEAF_ROWS", 8)
