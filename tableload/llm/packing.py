@@ -34,7 +34,12 @@ from tableload.llm.token_counts import PATTERN, UNSPLIT, byte_letters, pre_token
 SEQUENCE = 1024
 END_OF_DOCUMENT = 2
 
+#: Documents that a worker encodes before it passes their pieces on.
+AT_ONCE = 256
+
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
+#: Columns for the task that made a piece and the piece's rank in it.
+RANKS = ("task", "rank_in_task")
 
 
 class Encoder:
@@ -69,24 +74,56 @@ def encoder(path: str) -> Encoder:
     return Encoder(path)
 
 
-def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE) -> DataFrame:
+class TaskRanks:
+    """Ranks each piece that a task makes or reads among the task's pieces of its length."""
+
+    def __init__(self, capacity: int):
+        self.task = TaskContext.get().partitionId()
+        self.seen = np.zeros(capacity + 1, dtype=np.int64)
+
+    def columns(self, length: np.ndarray) -> list[pa.Array]:
+        """The task's number and the rank, for the next pieces."""
+        order = np.argsort(length, kind="stable")
+        ordered = length[order]
+        ranks = np.empty(len(length), dtype=np.int64)
+        ranks[order] = np.arange(len(length)) - np.searchsorted(ordered, ordered) + self.seen[ordered]
+        self.seen += np.bincount(length, minlength=len(self.seen))
+        return [pa.array(np.full(len(length), self.task, dtype=np.int32)), pa.array(ranks)]
+
+
+def token_pieces(documents: DataFrame, tokenizer: str, capacity: int = SEQUENCE, ranks: tuple[str, str] | None = None) -> DataFrame:
     """Each document's ids with its end mark, cut into pieces of ``capacity``
     tokens of which only the first may be shorter: ``doc_id, piece, start, length,
-    ids`` (little-endian 32-bit numbers). A null text is an empty one."""
+    ids`` (little-endian 32-bit numbers). A null text is an empty one.
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokens = encoder(tokenizer)
-        for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"], strict=True):
+    With ``ranks``, two more columns of these names hold what :func:`ranked_in_task` adds.
+    """
+    schema = T.StructType.fromDDL(PIECES)
+    for name, kind in zip(ranks or (), (T.IntegerType(), T.LongType())):
+        schema = schema.add(name, kind)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens, ranked = encoder(tokenizer), TaskRanks(capacity)
+        # Few documents at a time, so that a worker never holds the ids of a whole batch.
+        for part in (batch.slice(first, AT_ONCE) for batch in batches for first in range(0, batch.num_rows, AT_ONCE)):
+            docs, pieces, starts, lengths, contents = [], [], [], [], []
+            for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
                 ids = np.array([*tokens.ids(text or ""), END_OF_DOCUMENT], dtype="<u4")
                 ends = range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)
                 for piece, end in enumerate(ends):
                     start = max(0, end - capacity)
-                    rows.append((doc, piece, start, end - start, ids[start:end].tobytes()))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids"])
+                    docs.append(doc)
+                    pieces.append(piece)
+                    starts.append(start)
+                    lengths.append(end - start)
+                    contents.append(ids[start:end].tobytes())
+            columns = [pa.array(docs, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64())]
+            columns += [pa.array(lengths, pa.int64()), pa.array(contents, pa.binary())]
+            if ranks:
+                columns += ranked.columns(np.array(lengths, dtype=np.int64))
+            yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 
-    return documents.select("doc_id", "text").mapInPandas(cut, PIECES)
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, schema)
 
 
 class LengthSums:
@@ -185,32 +222,27 @@ def ranked_in_task(pieces: DataFrame, group: str, rank: str, capacity: int) -> D
     many pieces of the same length come before it there."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        seen = np.zeros(capacity + 1, dtype=np.int64)
+        ranked = TaskRanks(capacity)
         for batch in batches:
-            length = batch.column("length").to_numpy()
-            order = np.argsort(length, kind="stable")
-            ordered = length[order]
-            ranks = np.empty(len(length), dtype=np.int64)
-            ranks[order] = np.arange(len(length)) - np.searchsorted(ordered, ordered) + seen[ordered]
-            seen += np.bincount(length, minlength=capacity + 1)
-            added = [pa.array(np.full(len(length), task, dtype=np.int32)), pa.array(ranks)]
+            added = ranked.columns(batch.column("length").to_numpy())
             yield pa.RecordBatch.from_arrays([*batch.columns, *added], names=[*batch.schema.names, group, rank])
 
     fields = [*pieces.schema.fields, T.StructField(group, T.IntegerType()), T.StructField(rank, T.LongType())]
     return pieces.mapInArrow(number, T.StructType(fields))
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = SEQUENCE, ranks: tuple[str, str] | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` from 1 to
     ``capacity``; all other columns stay.
 
     Pieces are stored once, each with the number of the task that wrote it and its
     rank among that task's pieces of its length. The counts of earlier tasks are added
-    to the rank, so the pieces themselves are never shuffled.
+    to the rank, so the pieces themselves are never shuffled. ``ranks`` names the columns
+    that hold both already; they are left out of the result.
     """
-    group, row, before = (unused_name(pieces, name) for name in ("group", "row", "before"))
-    stored = saved(ranked_in_task(pieces, group, row, capacity))
+    group, row = ranks or (unused_name(pieces, name) for name in ("group", "row"))
+    before, key = unused_name(pieces, "before"), unused_name(pieces, "key")
+    stored = saved(pieces if ranks else ranked_in_task(pieces, group, row, capacity))
     sizes = stored.groupBy("length", group).agg(F.count("*").alias("n"))
     earlier = Window.partitionBy("length").orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
     sizes = saved(sizes.withColumn(before, F.coalesce(F.sum("n").over(earlier), F.lit(0))))
@@ -222,11 +254,14 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE) -> DataFrame:
         sequence, offset = places.find(length.to_numpy(), rank.to_numpy())
         return pd.DataFrame({"sequence_id": sequence, "offset": offset})
 
-    # One row for each task, which maps lengths to the counts of earlier tasks.
-    starts = sizes.groupBy(group).agg(F.map_from_entries(F.collect_list(F.struct("length", before))).alias(before))
-    ranked = stored.join(F.broadcast(starts), group)
-    placed = ranked.withColumn(row, place("length", F.col(row) + F.col(before)[F.col("length")]))
-    return placed.select(*pieces.columns, F.col(row)["sequence_id"].alias("sequence_id"), F.col(row)["offset"].alias("offset"))
+    # One row for each task and length. Rows wait for Python with all their columns, so
+    # a piece is joined to its own count only.
+    slot = F.col(group).cast("long") * (capacity + 1) + F.col("length")
+    starts = sizes.select(slot.alias(key), before)
+    ranked = stored.withColumn(key, slot).join(F.broadcast(starts), key)
+    placed = ranked.withColumn(row, place("length", F.col(row) + F.col(before)))
+    kept = [c for c in pieces.columns if c not in (group, row)]
+    return placed.select(*kept, F.col(row)["sequence_id"].alias("sequence_id"), F.col(row)["offset"].alias("offset"))
 
 
 def default_tokenizer() -> str:
@@ -235,12 +270,12 @@ def default_tokenizer() -> str:
 
 def packed_sequences(documents: DataFrame, tokenizer: str | None = None, capacity: int = SEQUENCE) -> DataFrame:
     """Training sequences with their tokens, as placed pieces."""
-    return pack(token_pieces(documents, tokenizer or default_tokenizer(), capacity), capacity)
+    return pack(token_pieces(documents, tokenizer or default_tokenizer(), capacity, RANKS), capacity, RANKS)
 
 
 def pack_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Where each piece of every document goes, with a checksum of its ids.
     ``tokenizer`` defaults to ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``."""
-    pieces = token_pieces(read_table(spark, root, "documents"), tokenizer or default_tokenizer())
-    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return pack(digests)
+    pieces = token_pieces(read_table(spark, root, "documents"), tokenizer or default_tokenizer(), ranks=RANKS)
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *RANKS)
+    return pack(digests, ranks=RANKS)

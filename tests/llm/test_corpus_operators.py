@@ -225,6 +225,13 @@ def test_packed_ids_are_those_of_the_tokenizer(spark):
     assert packing.packed_sequences(documents.limit(0), path).count() == 0
 
 
+def test_documents_are_encoded_and_ranked_by_the_same_workers(spark, monkeypatch):
+    monkeypatch.setattr(packing, "ranked_in_task", None)
+    documents = spark.range(600, numPartitions=2).selectExpr("id AS doc_id", "repeat('word ', int(id % 7)) AS text")
+    rows = packing.packed_sequences(documents).collect()
+    assert len(rows) == len({(r.sequence_id, r.offset) for r in rows}) == 600
+
+
 def test_packing_leaves_pieces_where_they_are(spark, capsys):
     lengths = np.random.default_rng(2).integers(1, 1025, 3000).tolist() + [7] * 3000
     pieces = spark.createDataFrame([(i, n) for i, n in enumerate(lengths)], "piece long, length long").repartition(5)
@@ -242,6 +249,12 @@ def test_packing_leaves_pieces_where_they_are(spark, capsys):
     assert "BroadcastHashJoin" in plan and "Window" not in plan
 
 
+def test_placed_pieces_carry_one_count_each(spark, capsys):
+    packing.pack(spark.createDataFrame([(0, 5), (1, 9)], "piece long, length long")).explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" in plan and "map_from_entries" not in plan
+
+
 def test_nearest_vectors_equal_a_full_scan(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 120)
     monkeypatch.setattr(vector_search, "LEAF_ROWS", 8)
